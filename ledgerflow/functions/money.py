@@ -18,7 +18,9 @@ ROUBLE_CODES = ("643", "810")  # currency codes of the rouble, old and new
 PRODUCT = "decimal(38,16)"
 COUNT = "decimal(10,0)"
 
-_ONE = F.lit(1).cast(RATE)
+
+def _one() -> Column:
+    return F.lit(1).cast(RATE)
 
 
 def money(c: Column) -> Column:
@@ -28,12 +30,12 @@ def money(c: Column) -> Column:
 
 def rate_or_one(rate: Column) -> Column:
     """``coalesce(rate, 1)``: credits and balances without a rate stay in their amount."""
-    return F.coalesce(rate, _ONE)
+    return F.coalesce(rate, _one())
 
 
 def rate_unless_one(rate: Column) -> Column:
     """``nullif(rate, 1)``: the debit rule, giving NULL without a rate or at a rate of exactly 1."""
-    return F.when(rate != _ONE, rate)
+    return F.when(rate != _one(), rate)
 
 
 def times_rate(amount: Column, rate: Column) -> Column:

@@ -34,7 +34,9 @@ from ledgerflow.functions.money import MONEY, money, rate_or_one, rate_unless_on
 from ledgerflow.functions.validity import expand_daily, opened_in_month_col, overlapping, valid_on_col
 from ledgerflow.sources.schemas import TURNOVER
 
-_NULL_MONEY = F.lit(None).cast(MONEY)
+
+def _null_money():
+    return F.lit(None).cast(MONEY)
 
 
 def posting_legs(postings: DataFrame) -> DataFrame:
@@ -51,12 +53,12 @@ def posting_legs(postings: DataFrame) -> DataFrame:
                     F.lit("credit").alias("side"),
                     F.col("credit_account_rk").alias("account_rk"),
                     F.col("credit_amount").alias("credit_amount"),
-                    _NULL_MONEY.alias("debet_amount"),
+                    _null_money().alias("debet_amount"),
                 ),
                 F.struct(
                     F.lit("debit").alias("side"),
                     F.col("debet_account_rk").alias("account_rk"),
-                    _NULL_MONEY.alias("credit_amount"),
+                    _null_money().alias("credit_amount"),
                     F.col("debet_amount").alias("debet_amount"),
                 ),
             )
