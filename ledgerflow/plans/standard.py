@@ -19,13 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import month_end, month_start, next_month_start
+from ledgerflow.operators import accounts as acc
+from ledgerflow.operators import analytics as an
+from ledgerflow.operators import audit as au
+from ledgerflow.operators import extremes as ex
+from ledgerflow.operators import quality as qa
+from ledgerflow.operators import rates as rt
 from ledgerflow.operators import trial_balance as tb
 from ledgerflow.operators import turnover as to
+from ledgerflow.operators import upload as up
 from ledgerflow.operators.audit import fill_messages
-from ledgerflow.plans import jobs
+from ledgerflow.plans import jobs, transfer
 from ledgerflow.session import checkpoint_root
+from ledgerflow.sources import schemas
 from ledgerflow.sources.marts import Warehouse
-from ledgerflow.sources.tables import LedgerSources, read_sources
+from ledgerflow.sources.tables import LedgerSources, read_sources, read_table
 
 REPORT_DATE = dt.date(2018, 1, 15)
 NEXT_REPORT_DATE = dt.date(2018, 2, 15)
@@ -165,3 +173,277 @@ def report_month_continuity(spark: SparkSession, source_dir: str) -> DataFrame:
     return tb.report_month_continuity(
         _report(spark, source_dir, REPORT_DATE), _report(spark, source_dir, NEXT_REPORT_DATE)
     )
+
+
+# -- extremes ---------------------------------------------------------------
+
+
+def posting_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Smallest and largest credit and debit amounts of 2018-01-16."""
+    return ex.posting_extremes(_src(spark, source_dir).postings, EXTREMES_DATE)
+
+
+def extremes_all_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Posting extremes of every date that has postings."""
+    return ex.extremes_all_dates(_src(spark, source_dir).postings)
+
+
+def posting_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct operation dates of the postings."""
+    return ex.posting_dates(_src(spark, source_dir).postings)
+
+
+def extremes_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extremes of the date given as text, written as CSV and read back from the file."""
+    wh = run_warehouse(spark, "extremes-export")
+    return transfer.extremes_export(
+        wh, _src(spark, source_dir).postings, EXTREMES_DATE.isoformat(), wh.path("export/project_1_4.csv")
+    )
+
+
+def extremes_sql_function(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The extremes through the SQL table function ``min_max_info``."""
+    ex.register_min_max_info(spark, _src(spark, source_dir).postings)
+    return ex.min_max_info(spark, EXTREMES_DATE)
+
+
+# -- account versions --------------------------------------------------------
+
+
+def account_snapshot_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    return acc.account_snapshot_as_of(_src(spark, source_dir).accounts, REPORT_DATE)
+
+
+def accounts_opened_in_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return acc.accounts_opened_in_month(_src(spark, source_dir).accounts, REPORT_DATE)
+
+
+def account_currency_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    return acc.account_currency_class(src.accounts, src.currencies, REPORT_DATE)
+
+
+def account_ledger_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    return acc.account_ledger_map(src.accounts, src.ledger, REPORT_DATE)
+
+
+def opening_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    return acc.opening_balances(src.accounts, src.balances, REPORT_DATE)
+
+
+def unmapped_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return acc.unmapped_accounts(_src(spark, source_dir), REPORT_DATE)
+
+
+def missing_opening_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    return acc.missing_opening_balances(_src(spark, source_dir), REPORT_DATE)
+
+
+def account_version_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return acc.account_version_overlaps(_src(spark, source_dir).accounts)
+
+
+def account_number_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    return acc.account_number_check(src.accounts, src.currencies)
+
+
+# -- rates -------------------------------------------------------------------
+
+
+def rate_as_of_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rt.rate_as_of_daily(_src(spark, source_dir).rates, HISTORY_FIRST, HISTORY_LAST)
+
+
+def rate_daily_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rt.rate_daily_changes(_src(spark, source_dir).rates, HISTORY_FIRST, HISTORY_LAST)
+
+
+def rate_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rt.rate_coverage_gaps(_src(spark, source_dir).rates, HISTORY_FIRST, HISTORY_LAST)
+
+
+def rate_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rt.rate_overlaps(_src(spark, source_dir).rates, HISTORY_FIRST, HISTORY_LAST)
+
+
+# -- data quality --------------------------------------------------------------
+
+
+def posting_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write invalid postings to the quarantine table, pass the rest on, return the quarantine."""
+    wh = run_warehouse(spark, "posting-quarantine")
+    quarantined, passed = qa.split_quarantine(_src(spark, source_dir).postings)
+    quarantined.write.mode("overwrite").parquet(wh.path("dds/ft_posting_f_quarantine"))
+    passed.write.mode("overwrite").parquet(wh.path("dds/ft_posting_f_valid"))
+    return spark.read.parquet(wh.path("dds/ft_posting_f_quarantine"))
+
+
+def duplicate_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.duplicate_postings(_src(spark, source_dir).postings)
+
+
+def late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.late_postings(_src(spark, source_dir).postings)
+
+
+def source_load_validate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row, repeat and NULL counts of the six sources, read with their declared schemas."""
+    return qa.source_profiles(_src(spark, source_dir))
+
+
+# -- analytics -------------------------------------------------------------------
+
+
+def account_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.account_activity_span(_src(spark, source_dir).postings)
+
+
+def dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    return an.dormant_accounts(src.postings, src.accounts, REPORT_DATE)
+
+
+def daily_posting_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.daily_posting_stats(_src(spark, source_dir).postings)
+
+
+def posting_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.posting_amount_quantiles(_src(spark, source_dir).postings)
+
+
+def approx_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.approx_active_accounts(_src(spark, source_dir).postings)
+
+
+def counterparty_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.counterparty_flows(_src(spark, source_dir).postings)
+
+
+def hot_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.hot_accounts(_src(spark, source_dir).postings)
+
+
+def _posting_span(src: LedgerSources) -> tuple[dt.date, dt.date] | None:
+    first, last = src.postings.agg(F.min("oper_date"), F.max("oper_date")).first()
+    return (first, last + dt.timedelta(days=1)) if first is not None else None
+
+
+def top_accounts_by_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten accounts with the largest rouble turnover per month, over every posting day."""
+    src = _src(spark, source_dir)
+    span = _posting_span(src)
+    start, end = span if span else (BACKFILL_START, BACKFILL_START)
+    return an.top_accounts_by_turnover(to.account_turnover(src.postings, src.accounts, src.rates, start, end))
+
+
+def currency_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.currency_exposure(_src(spark, source_dir), SNAPSHOT_DATE)
+
+
+def fx_revaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.fx_revaluation(_src(spark, source_dir), REPORT_DATE)
+
+
+def ledger_turnover_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    t = to.account_turnover(src.postings, src.accounts, src.rates, BACKFILL_START, BACKFILL_END)
+    return an.ledger_turnover_daily(src, t)
+
+
+def turnover_trend_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    t = to.account_turnover(src.postings, src.accounts, src.rates, BACKFILL_START, BACKFILL_END)
+    return an.turnover_trend_fit(an.ledger_turnover_daily(src, t), BACKFILL_START, BACKFILL_END)
+
+
+def balance_rollforward_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.balance_rollforward_check(_src(spark, source_dir), REPORT_DATE)
+
+
+def daily_balance_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
+    return an.daily_balance_rollforward(_src(spark, source_dir), REPORT_DATE)
+
+
+# -- CSV transfers and uploads ------------------------------------------------------
+
+
+def _upload(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "f101_upload")
+
+
+def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the stored report month to CSV and import it into a fresh copy table."""
+    wh = run_warehouse(spark, "csv-round-trip")
+    jobs.fill_report(_src(spark, source_dir), wh, REPORT_DATE)
+    original = jobs.report_month(wh, REPORT_DATE)
+    return transfer.csv_round_trip(
+        wh, original, wh.path("export/dm_f101_round_f.csv"), wh.path("dma/dm_f101_round_f_v2")
+    )
+
+
+def transfer_log_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The transfer log after one export-then-import round trip on an empty log."""
+    wh = run_warehouse(spark, "transfer-log")
+    jobs.fill_report(_src(spark, source_dir), wh, REPORT_DATE)
+    transfer.csv_round_trip(
+        wh, jobs.report_month(wh, REPORT_DATE), wh.path("export/dm_f101_round_f.csv"), wh.path("dma/dm_f101_round_f_v2")
+    )
+    return wh.transfer_log()
+
+
+def f101_upload_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the edited upload that differ from the computed report month."""
+    wh = run_warehouse(spark, "upload-reconcile")
+    src = _src(spark, source_dir)
+    jobs.fill_report(src, wh, REPORT_DATE)
+    return transfer.reconcile_upload(
+        wh,
+        _upload(spark, source_dir),
+        jobs.report_month(wh, REPORT_DATE),
+        wh.path("dma/dm_f101_round_f_v2"),
+        wh.path("dma/dm_f101_round_f_v2_quarantine"),
+    )
+
+
+def upload_conform(spark: SparkSession, source_dir: str) -> DataFrame:
+    return up.upload_conform(_upload(spark, source_dir))[0]
+
+
+def upload_value_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return up.upload_value_errors(_upload(spark, source_dir))
+
+
+def closing_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return up.closing_mismatches(up.parse_upload(_upload(spark, source_dir))[0])
+
+
+# -- audit ---------------------------------------------------------------------------
+
+
+def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "log_requests", schemas.LOG_REQUEST)
+
+
+def _stored_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "lg_messages", schemas.AUDIT_LOG)
+
+
+def message_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return au.chunk_messages(_requests(spark, source_dir))
+
+
+def audit_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the requested messages' chunks to a copy of the stored audit log; return the new rows."""
+    wh = run_warehouse(spark, "audit-append")
+    wh.append(_stored_log(spark, source_dir), wh.audit_path, schemas.AUDIT_LOG)
+    new_rows = au.request_chunks_for_log(_requests(spark, source_dir), wh.audit_log())
+    staged = wh.stage(new_rows.select(*schemas.AUDIT_LOG.names), "audit")
+    wh.append(staged, wh.audit_path, schemas.AUDIT_LOG)
+    return staged
+
+
+def message_reassembly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return au.reassemble_messages(_stored_log(spark, source_dir))

@@ -36,15 +36,28 @@ def _norm(v):
 
 
 def rows_key(rows) -> list:
-    return sorted(tuple(_norm(v) for v in r) for r in rows)
+    """Rows as sortable keys; floats are left out of the key and compared with a tolerance."""
+    return sorted(
+        (tuple(_norm(v) for v in r if not isinstance(v, float)), tuple(v for v in r if isinstance(v, float)))
+        for r in rows
+    )
+
+
+def _floats_close(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(
+        (x is None and y is None) or (x is not None and y is not None and math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-6))
+        for x, y in zip(a, b)
+    )
 
 
 def assert_same_rows(spark_rows, duck_rows, columns=None):
     a, b = rows_key(spark_rows), rows_key(duck_rows)
-    if a != b:
-        sa, sb = set(a), set(b)
-        only_spark = [r for r in a if r not in sb][:5]
-        only_duck = [r for r in b if r not in sa][:5]
+    same = len(a) == len(b) and all(ka == kb and _floats_close(fa, fb) for (ka, fa), (kb, fb) in zip(a, b))
+    if not same:
+        sb = set(k for k, _ in b)
+        sa = set(k for k, _ in a)
+        only_spark = [r for r in a if r[0] not in sb][:5]
+        only_duck = [r for r in b if r[0] not in sa][:5]
         raise AssertionError(
             f"{len(a)} Spark rows vs {len(b)} DuckDB rows; columns {columns}\n"
             f"only in Spark: {only_spark}\nonly in DuckDB: {only_duck}"
