@@ -649,9 +649,9 @@ def _fill_columns() -> list[str]:
 
 
 UPLOAD_CONFORM_SQL = _upload_sql(_fill_columns())
-_PARSED_UPLOAD = _upload_sql(_report_columns())
+UPLOAD_PARSED_SQL = _upload_sql(_report_columns())
 
-F101_UPLOAD_RECONCILE_SQL = f"SELECT * FROM ({_PARSED_UPLOAD}) EXCEPT SELECT * FROM ({TRIAL_BALANCE_F101_SQL})"
+F101_UPLOAD_RECONCILE_SQL = f"SELECT * FROM ({UPLOAD_PARSED_SQL}) EXCEPT SELECT * FROM ({TRIAL_BALANCE_F101_SQL})"
 
 UPLOAD_VALUE_ERRORS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, {c} AS bad_value, COUNT(*) AS occurrences FROM f101_upload WHERE {_fails(c)} GROUP BY {c}"
@@ -667,7 +667,7 @@ def _closing(cls: str) -> str:
 
 
 CLOSING_MISMATCHES_SQL = f"""
-WITH p AS ({_PARSED_UPLOAD}),
+WITH p AS ({UPLOAD_PARSED_SQL}),
 c AS (SELECT *, {_closing('rub')} AS computed_out_rub, {_closing('val')} AS computed_out_val FROM p),
 t AS (SELECT *, CAST(COALESCE(computed_out_rub, 0) + COALESCE(computed_out_val, 0) AS DECIMAL(23,8)) AS computed_out_total FROM c)
 SELECT from_date, to_date, chapter, ledger_account, characteristic, balance_out_rub, balance_out_val, balance_out_total,
@@ -705,5 +705,5 @@ def all_sql() -> dict[str, str]:
     return {
         name[: -len("_SQL")].lower(): value
         for name, value in globals().items()
-        if name.endswith("_SQL") and isinstance(value, str)
+        if name.endswith("_SQL") and isinstance(value, str) and hasattr(std, name[: -len("_SQL")].lower())
     }
