@@ -76,9 +76,18 @@ def session_columns(spark: SparkSession) -> dict[str, object]:
     }
 
 
-def audit_rows(messages: DataFrame, order_cols: list[str], first_id: int, spark: SparkSession) -> DataFrame:
-    """Log rows for ``messages`` (a ``message`` column) numbered from ``first_id`` in ``order_cols`` order."""
-    numbered = number_rows(messages, order_cols, "record_id", first_id)
+def audit_rows(
+    messages: DataFrame, order_cols: list[str], first_id: int, spark: SparkSession, *, offset: str | None = None
+) -> DataFrame:
+    """Log rows for ``messages`` (a ``message`` column) numbered from ``first_id`` in ``order_cols`` order.
+
+    When the messages already carry their 0-based position in that order in
+    column ``offset``, the ids are computed from it directly.
+    """
+    if offset is not None:
+        numbered = messages.withColumn("record_id", (F.lit(first_id) + F.col(offset)).cast("bigint")).drop(offset)
+    else:
+        numbered = number_rows(messages, order_cols, "record_id", first_id)
     session = session_columns(spark)
     return numbered.select(
         "record_id",
@@ -91,7 +100,7 @@ def audit_rows(messages: DataFrame, order_cols: list[str], first_id: int, spark:
         session["client_addr"].alias("client_addr"),
         session["application_name"].alias("application_name"),
         session["backend_start"].alias("backend_start"),
-        *[c for c in messages.columns if c not in AUDIT_LOG.names and c != "message"],
+        *[c for c in numbered.columns if c not in AUDIT_LOG.names and c != "message"],
     )
 
 
@@ -110,8 +119,10 @@ def fill_messages(day_counts: DataFrame, day: str = "run_date", count: str = "ro
     """The four messages of each daily fill: begin, delete, insert, end with the row count."""
     d = date_text(F.col(day))
     n = F.col(count).cast("bigint").cast("string")
-    return day_counts.select(
+    keep = [F.col("pos")] if "pos" in day_counts.columns else []
+    out = day_counts.select(
         F.col(day).alias("run_date"),
+        *keep,
         F.inline(
             F.array(
                 F.struct(F.lit(1).alias("seq"), F.concat(F.lit("[BEGIN] fill(i_OnDate => date '"), d, F.lit("');")).alias("message")),
@@ -120,7 +131,11 @@ def fill_messages(day_counts: DataFrame, day: str = "run_date", count: str = "ro
                 F.struct(F.lit(4).alias("seq"), F.concat(F.lit("[END] inserted "), n, F.lit(" rows.")).alias("message")),
             )
         ),
-    ).select("run_date", F.col("seq").cast("int").alias("seq"), "message", F.lit(STORED_MESSAGE_TYPE).alias("message_type"))
+    )
+    cols = ["run_date", F.col("seq").cast("int").alias("seq"), "message", F.lit(STORED_MESSAGE_TYPE).alias("message_type")]
+    if keep:
+        cols.append(((F.col("pos") * F.lit(4)) + F.col("seq") - F.lit(1)).cast("bigint").alias("position"))
+    return out.select(*cols)
 
 
 def transfer_rows(spark: SparkSession, messages: list[str], first_id: int) -> DataFrame:

@@ -18,6 +18,7 @@ One writer per table is assumed; Parquet folders have no transactions.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,9 @@ from pyspark.sql.types import StructType
 from ledgerflow.sources import schemas
 
 
+ROWS_PER_FILE = 2_000_000
+
+
 class Warehouse:
     """Locations of the marts and logs under ``root``."""
 
@@ -95,12 +99,25 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def replace_partitions(
-        self, df: DataFrame, path: str, schema: StructType, column: str, periods: list[dt.date], label: str
+        self,
+        df: DataFrame,
+        path: str,
+        schema: StructType,
+        column: str,
+        periods: list[dt.date],
+        label: str,
+        spread: str | None = None,
     ) -> dict[dt.date, int]:
         """Replace every period in ``periods`` of the table at ``path`` with the rows of ``df``.
 
         Rows of ``df`` outside ``periods`` are rejected.  Returns the number of
         rows written per period (0 for periods cleared).
+
+        Before the write the rows are range-partitioned on ``(column, spread)``
+        into about one task per ``ROWS_PER_FILE`` rows (at least one per core,
+        at most one per period unless periods are heavy), so each task writes the
+        files of a contiguous run of periods and a heavy period is still split
+        across several tasks, instead of every task writing into every period.
         """
         wanted = set(periods)
         staged = self.stage(df.select(*schema.names), label)
@@ -109,8 +126,12 @@ class Warehouse:
         if stray:
             raise ValueError(f"rows outside the periods being replaced: {sorted(stray)[:5]}")
         if counts:
+            by_size = math.ceil(sum(counts.values()) / ROWS_PER_FILE)
+            tasks = max(1, by_size, min(len(counts), self.spark.sparkContext.defaultParallelism))
+            keys = [column] + ([spread] if spread else [])
             (
-                staged.write.mode("overwrite")
+                staged.repartitionByRange(tasks, *keys)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(column)
                 .parquet(path)
@@ -122,11 +143,15 @@ class Warehouse:
 
     def replace_days(self, df: DataFrame, days: list[dt.date]) -> dict[dt.date, int]:
         self.create_marts()
-        return self.replace_partitions(df, self.turnover_path, schemas.TURNOVER, "on_date", days, "turnover")
+        return self.replace_partitions(
+            df, self.turnover_path, schemas.TURNOVER, "on_date", days, "turnover", spread="account_rk"
+        )
 
     def replace_months(self, df: DataFrame, months: list[dt.date]) -> dict[dt.date, int]:
         self.create_marts()
-        return self.replace_partitions(df, self.report_path, schemas.REPORT, "from_date", months, "report")
+        return self.replace_partitions(
+            df, self.report_path, schemas.REPORT, "from_date", months, "report", spread="ledger_account"
+        )
 
     def append(self, df: DataFrame, path: str, schema: StructType) -> None:
         df.select(*schema.names).write.mode("append").parquet(path)

@@ -85,7 +85,7 @@ def refresh_days(src: LedgerSources, warehouse: Warehouse, postings: DataFrame,
     wanted = postings.where(F.col("oper_date").isin(days))
     result = account_turnover(wanted, src.accounts, src.rates, days[0], days[-1] + dt.timedelta(days=1))
     counts = warehouse.replace_days(result, days)
-    append_audit(warehouse, fill_messages(period_counts_frame(warehouse.spark, counts)), ["run_date", "seq"])
+    append_audit(warehouse, fill_messages(period_counts_frame(warehouse.spark, counts)), ["run_date", "seq"], offset="position")
     return counts
 
 
@@ -119,7 +119,7 @@ def rebuild_report(src: LedgerSources, warehouse: Warehouse, d: dt.date) -> int:
     """Rebuild the report month of ``d`` from the stored turnover mart and log it."""
     report = trial_balance(src, warehouse.turnover(), d)
     n = warehouse.replace_months(report, [month_start(d)])[month_start(d)]
-    append_audit(warehouse, fill_messages(period_counts_frame(warehouse.spark, {d: n})), ["run_date", "seq"])
+    append_audit(warehouse, fill_messages(period_counts_frame(warehouse.spark, {d: n})), ["run_date", "seq"], offset="position")
     return n
 
 
