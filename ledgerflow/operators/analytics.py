@@ -349,3 +349,81 @@ def daily_balance_rollforward(src: LedgerSources, d: dt.date) -> DataFrame:
         per_day, (F.col("account_rk") == F.col("m_account_rk")) & (F.col("day") == F.col("m_day")), "left"
     ).withColumn("moved", F.sum(F.coalesce(F.col("movement"), F.lit(0))).over(w))
     return rolled.select("account_rk", "day", money(F.col("opening") + F.col("moved")).alias("balance"))
+
+
+def posting_anomaly_scores(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Score every posting for review: unusual amount, rare account pair, unknown accounts.
+
+    * ``amount_z``: z-score of ``ln(1 + |credit_amount|)`` against all postings
+      of the same credit account (0 when the account has one posting or no spread);
+    * ``pair_share``: share of the credit account's postings that go to this
+      debit account (rare pairs score high through ``-ln(pair_share)``);
+    * ``unknown_accounts``: legs (0 to 2) whose account has no version in force
+      on the operation day.
+
+    ``score = |amount_z| + -ln(pair_share) + 3 * unknown_accounts``.  The
+    per-account and per-pair statistics are mergeable sums, so heavy accounts
+    reduce map-side; the joins back to the postings are split by adaptive
+    execution where a key is skewed.
+    """
+    amount = F.log1p(F.abs(F.col("credit_amount").cast("double")))
+    base = postings.withColumn("_amount", amount)
+    per_account = base.groupBy(F.col("credit_account_rk").alias("s_account")).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg("_amount").alias("_mean"), F.stddev_pop("_amount").alias("_sd")
+    )
+    per_pair = base.groupBy(
+        F.col("credit_account_rk").alias("p_credit"), F.col("debet_account_rk").alias("p_debit")
+    ).agg(F.count(F.lit(1)).alias("_pair_n"))
+    legs = _legs(postings.where(F.col("oper_date").isNotNull())).select("oper_date", "account_rk").distinct()
+    known = (
+        legs.join(
+            accounts.select(F.col("account_rk").alias("v_account"), "data_actual_date", "data_actual_end_date"),
+            (F.col("account_rk") == F.col("v_account"))
+            & valid_on_col(F.col("oper_date"), "data_actual_date", "data_actual_end_date"),
+            "left_semi",
+        )
+        .select(F.col("oper_date").alias("k_day"), F.col("account_rk").alias("k_account"), F.lit(1).alias("_known"))
+    )
+    credit_known = known.select(
+        F.col("k_day").alias("c_day"), F.col("k_account").alias("c_account"), F.col("_known").alias("_c_known")
+    )
+    debit_known = known.select(
+        F.col("k_day").alias("d_day"), F.col("k_account").alias("d_account"), F.col("_known").alias("_d_known")
+    )
+    scored = (
+        base.join(per_account, F.col("credit_account_rk").eqNullSafe(F.col("s_account")), "left")
+        .join(
+            per_pair,
+            F.col("credit_account_rk").eqNullSafe(F.col("p_credit")) & F.col("debet_account_rk").eqNullSafe(F.col("p_debit")),
+            "left",
+        )
+        .join(
+            credit_known,
+            (F.col("oper_date") == F.col("c_day")) & (F.col("credit_account_rk") == F.col("c_account")),
+            "left",
+        )
+        .join(
+            debit_known,
+            (F.col("oper_date") == F.col("d_day")) & (F.col("debet_account_rk") == F.col("d_account")),
+            "left",
+        )
+    )
+    z = F.when((F.col("_sd") > 0) & F.col("_amount").isNotNull(), (F.col("_amount") - F.col("_mean")) / F.col("_sd")).otherwise(
+        F.lit(0.0)
+    )
+    share = (F.col("_pair_n") / F.col("_n")).cast("double")
+    unknown = (F.when(F.col("_c_known").isNull(), 1).otherwise(0) + F.when(F.col("_d_known").isNull(), 1).otherwise(0)).cast(
+        "int"
+    )
+    return scored.select(
+        "oper_date",
+        "credit_account_rk",
+        "debet_account_rk",
+        "credit_amount",
+        "debet_amount",
+        "loaded_at",
+        z.alias("amount_z"),
+        share.alias("pair_share"),
+        unknown.alias("unknown_accounts"),
+        (F.abs(z) - F.log(share) + F.lit(3.0) * unknown).alias("score"),
+    )

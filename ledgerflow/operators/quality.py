@@ -77,3 +77,21 @@ def source_profiles(src: LedgerSources) -> DataFrame:
     frames = src.by_name()
     profiles = [table_profile(frames[name], name) for name in SOURCE_SCHEMAS]
     return reduce(DataFrame.unionByName, profiles)
+
+
+def balance_snapshot_conflicts(balances: DataFrame) -> DataFrame:
+    """Account and date pairs with more than one balance snapshot.
+
+    Such pairs are summed by the Form 101 opening balance, so they inflate it;
+    the check lists them with their row count and balance spread.
+    """
+    return (
+        balances.groupBy("account_rk", "on_date")
+        .agg(
+            F.count(F.lit(1)).alias("snapshots"),
+            F.countDistinct("balance_out").alias("distinct_balances"),
+            F.min("balance_out").alias("min_balance"),
+            F.max("balance_out").alias("max_balance"),
+        )
+        .where(F.col("snapshots") >= 2)
+    )

@@ -190,3 +190,31 @@ def report_month_continuity(earlier: DataFrame, later: DataFrame) -> DataFrame:
         money(F.col("next_in_total")).alias("next_in_total"),
         money(F.coalesce(F.col("next_in_total"), F.lit(0)) - F.coalesce(F.col("prev_out_total"), F.lit(0))).alias("gap"),
     )
+
+
+def opening_weights(src: LedgerSources, turnover: DataFrame, d: dt.date) -> DataFrame:
+    """How many times each account's opening balance enters the Form 101 for ``d``.
+
+    An opening balance is repeated once per turnover row of the month and per
+    rate version in force (each at least once); this lists the factors per
+    account version in the report so that inflated lines can be explained.
+    """
+    rates = (
+        valid_on(src.rates, d)
+        .groupBy(F.col("currency_rk").alias("r_currency_rk"))
+        .agg(F.count(F.lit(1)).alias("rate_versions"))
+    )
+    joined = (
+        mapped_accounts(src, d)
+        .join(_month_turnover(turnover, d), F.col("account_rk") == F.col("t_account_rk"), "left")
+        .join(rates, F.col("currency_rk") == F.col("r_currency_rk"), "left")
+    )
+    n_turn = F.coalesce(F.col("n_turn"), F.lit(0))
+    n_rate = F.coalesce(F.col("rate_versions"), F.lit(0))
+    return joined.select(
+        "account_rk",
+        "ledger_account",
+        n_turn.alias("turnover_rows"),
+        n_rate.alias("rate_versions"),
+        (F.greatest(n_turn, F.lit(1)) * F.greatest(n_rate, F.lit(1))).alias("opening_weight"),
+    )

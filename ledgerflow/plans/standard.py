@@ -447,3 +447,21 @@ def audit_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def message_reassembly(spark: SparkSession, source_dir: str) -> DataFrame:
     return au.reassemble_messages(_stored_log(spark, source_dir))
+
+
+def posting_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every posting scored for how unusual its amount and account pair are."""
+    src = _src(spark, source_dir)
+    return an.posting_anomaly_scores(src.postings, src.accounts)
+
+
+def balance_snapshot_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account and date pairs with more than one balance snapshot."""
+    return qa.balance_snapshot_conflicts(_src(spark, source_dir).balances)
+
+
+def opening_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each account's opening balance enters the report month of the report date."""
+    src = _src(spark, source_dir)
+    t = to.account_turnover(src.postings, src.accounts, src.rates, month_start(REPORT_DATE), next_month_start(REPORT_DATE))
+    return tb.opening_weights(src, t, REPORT_DATE)

@@ -700,6 +700,33 @@ FROM s GROUP BY run
 """
 
 
+# -- added checks ------------------------------------------------------------------
+
+BALANCE_SNAPSHOT_CONFLICTS_SQL = """
+SELECT account_rk, on_date, COUNT(*) AS snapshots, COUNT(DISTINCT balance_out) AS distinct_balances,
+       MIN(balance_out) AS min_balance, MAX(balance_out) AS max_balance
+FROM ft_balance_f GROUP BY account_rk, on_date HAVING COUNT(*) >= 2
+"""
+
+OPENING_WEIGHTS_SQL = f"""
+WITH t AS ({turnover_sql(std.REPORT_DATE.replace(day=1), dt.date(2018, 2, 1))}),
+acc AS (
+  SELECT a.account_rk, a.currency_rk, substr(a.account_number, 1, 5) AS ledger_account
+  FROM md_ledger_account_s s
+  JOIN md_account_d a ON substr(a.account_number, 1, 5) = CAST(s.ledger_account AS VARCHAR)
+  JOIN md_currency_d c ON c.currency_rk = a.currency_rk
+  WHERE {_valid('s', 'start_date', 'end_date')} AND {_valid('a')} AND {_valid('c')}),
+w AS (
+  SELECT acc.account_rk, acc.ledger_account,
+         (SELECT COUNT(*) FROM t WHERE t.account_rk = acc.account_rk) AS turnover_rows,
+         (SELECT COUNT(*) FROM md_exchange_rate_d er WHERE er.currency_rk = acc.currency_rk AND {_valid('er')}) AS rate_versions
+  FROM acc)
+SELECT account_rk, ledger_account, turnover_rows, rate_versions,
+       greatest(turnover_rows, 1) * greatest(rate_versions, 1) AS opening_weight
+FROM w
+"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {

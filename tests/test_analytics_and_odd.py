@@ -114,3 +114,24 @@ def test_every_query_runs_on_odd_tables(spark, name):
     df = getattr(standard, name)(spark, odd)
     df.collect()
     assert len(df.columns) == len(set(df.columns))
+
+
+def test_anomaly_scores_match_brute_force(spark):
+    # made-up postings for the test: account 1 posts mostly small amounts to account 2
+    t = dt.datetime(2018, 1, 2)
+    rows = [(dt.date(2018, 1, 1), 1, 2, D(str(a)), D(str(a)), t) for a in (10, 12, 11, 9, 10)]
+    rows.append((dt.date(2018, 1, 1), 1, 3, D("5000"), D("5000"), t))
+    postings = spark.createDataFrame(rows, schemas.POSTING)
+    accounts = spark.createDataFrame(
+        [(1, "1", "A", 1, dt.date(2017, 1, 1), dt.date(2050, 12, 31)), (2, "2", "P", 1, dt.date(2017, 1, 1), dt.date(2050, 12, 31))],
+        schemas.ACCOUNT,
+    )
+    got = {float(r.credit_amount): r for r in analytics.posting_anomaly_scores(postings, accounts).collect()}
+    logs = [math.log1p(float(r[3])) for r in rows]
+    mean = sum(logs) / len(logs)
+    sd = math.sqrt(sum((x - mean) ** 2 for x in logs) / len(logs))
+    big = got[5000.0]
+    assert math.isclose(big.amount_z, (math.log1p(5000) - mean) / sd)
+    assert math.isclose(big.pair_share, 1 / 6) and big.unknown_accounts == 1
+    assert math.isclose(big.score, abs(big.amount_z) - math.log(1 / 6) + 3)
+    assert max(got.values(), key=lambda r: r.score) is big
