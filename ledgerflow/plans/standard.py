@@ -408,8 +408,17 @@ def f101_upload_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _typed_with_quarantine(spark: SparkSession, label: str, parsed: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Write the quarantined upload rows of this run and return the typed rows."""
+    typed, quarantined = parsed
+    wh = run_warehouse(spark, label)
+    quarantined.write.mode("overwrite").parquet(wh.path("dma/f101_upload_quarantine"))
+    return typed
+
+
 def upload_conform(spark: SparkSession, source_dir: str) -> DataFrame:
-    return up.upload_conform(_upload(spark, source_dir))[0]
+    """The fill's fourteen columns of the upload in the full report schema; bad rows quarantined."""
+    return _typed_with_quarantine(spark, "upload-conform", up.upload_conform(_upload(spark, source_dir)))
 
 
 def upload_value_errors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -417,7 +426,9 @@ def upload_value_errors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def closing_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
-    return up.closing_mismatches(up.parse_upload(_upload(spark, source_dir))[0])
+    """Parsed upload rows whose stated closing balances do not follow; bad rows quarantined."""
+    typed = _typed_with_quarantine(spark, "closing-mismatches", up.parse_upload(_upload(spark, source_dir)))
+    return up.closing_mismatches(typed)
 
 
 # -- audit ---------------------------------------------------------------------------
