@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.calendar import month_end, month_start, previous_month_end
 from ledgerflow.functions.money import MONEY, ROUBLE_CODES, money, rate_or_one, times_rate
 from ledgerflow.functions.validity import valid_on, valid_on_col
+from ledgerflow.operators.joins import skew_split_join
 from ledgerflow.operators.trial_balance import ledger_digits, ledger_prefix
 from ledgerflow.operators.turnover import posting_legs
 from ledgerflow.sources.tables import LedgerSources
@@ -361,10 +362,11 @@ def posting_anomaly_scores(postings: DataFrame, accounts: DataFrame) -> DataFram
     * ``unknown_accounts``: legs (0 to 2) whose account has no version in force
       on the operation day.
 
-    ``score = |amount_z| + -ln(pair_share) + 3 * unknown_accounts``.  The
-    per-account and per-pair statistics are mergeable sums, so heavy accounts
-    reduce map-side; the joins back to the postings are split by adaptive
-    execution where a key is skewed.
+    ``score = |amount_z| + -ln(pair_share) + 3 * unknown_accounts``.  Every
+    feature is a property of the posting's ``(oper_date, credit, debit)`` key,
+    so they are computed on the distinct keys (mergeable sums reduce heavy
+    accounts map-side) and joined back to the postings once, with hot keys
+    split off into a bounded broadcast.
     """
     amount = F.log1p(F.abs(F.col("credit_amount").cast("double")))
     base = postings.withColumn("_amount", amount)
@@ -374,39 +376,45 @@ def posting_anomaly_scores(postings: DataFrame, accounts: DataFrame) -> DataFram
     per_pair = base.groupBy(
         F.col("credit_account_rk").alias("p_credit"), F.col("debet_account_rk").alias("p_debit")
     ).agg(F.count(F.lit(1)).alias("_pair_n"))
-    legs = _legs(postings.where(F.col("oper_date").isNotNull())).select("oper_date", "account_rk").distinct()
-    known = (
-        legs.join(
-            accounts.select(F.col("account_rk").alias("v_account"), "data_actual_date", "data_actual_end_date"),
-            (F.col("account_rk") == F.col("v_account"))
-            & valid_on_col(F.col("oper_date"), "data_actual_date", "data_actual_end_date"),
-            "left_semi",
+    pair_stats = per_pair.join(per_account, F.col("p_credit").eqNullSafe(F.col("s_account")), "left").drop("s_account")
+    keys = base.select(
+        F.col("oper_date").alias("k_day"),
+        F.col("credit_account_rk").alias("k_credit"),
+        F.col("debet_account_rk").alias("k_debit"),
+    ).distinct()
+    versions = accounts.select(F.col("account_rk").alias("v_account"), "data_actual_date", "data_actual_end_date")
+
+    def known(side: str, flag: str) -> DataFrame:
+        in_force = (F.col(side) == F.col("v_account")) & valid_on_col(
+            F.col("k_day"), "data_actual_date", "data_actual_end_date"
         )
-        .select(F.col("oper_date").alias("k_day"), F.col("account_rk").alias("k_account"), F.lit(1).alias("_known"))
-    )
-    credit_known = known.select(
-        F.col("k_day").alias("c_day"), F.col("k_account").alias("c_account"), F.col("_known").alias("_c_known")
-    )
-    debit_known = known.select(
-        F.col("k_day").alias("d_day"), F.col("k_account").alias("d_account"), F.col("_known").alias("_d_known")
-    )
-    scored = (
-        base.join(per_account, F.col("credit_account_rk").eqNullSafe(F.col("s_account")), "left")
-        .join(
-            per_pair,
-            F.col("credit_account_rk").eqNullSafe(F.col("p_credit")) & F.col("debet_account_rk").eqNullSafe(F.col("p_debit")),
-            "left",
+        hits = keys.join(versions, in_force, "left_semi")
+        return hits.withColumn(flag, F.lit(1)).select(
+            F.col("k_day").alias(f"{flag}_day"),
+            F.col("k_credit").alias(f"{flag}_credit"),
+            F.col("k_debit").alias(f"{flag}_debit"),
+            flag,
         )
-        .join(
-            credit_known,
-            (F.col("oper_date") == F.col("c_day")) & (F.col("credit_account_rk") == F.col("c_account")),
-            "left",
+
+    def same_key(prefix: str) -> Column:
+        return (
+            F.col("k_day").eqNullSafe(F.col(f"{prefix}_day"))
+            & F.col("k_credit").eqNullSafe(F.col(f"{prefix}_credit"))
+            & F.col("k_debit").eqNullSafe(F.col(f"{prefix}_debit"))
         )
-        .join(
-            debit_known,
-            (F.col("oper_date") == F.col("d_day")) & (F.col("debet_account_rk") == F.col("d_account")),
+
+    features = (
+        keys.join(
+            pair_stats,
+            F.col("k_credit").eqNullSafe(F.col("p_credit")) & F.col("k_debit").eqNullSafe(F.col("p_debit")),
             "left",
         )
+        .join(known("k_credit", "_c_known"), same_key("_c_known"), "left")
+        .join(known("k_debit", "_d_known"), same_key("_d_known"), "left")
+        .select("k_day", "k_credit", "k_debit", "_n", "_mean", "_sd", "_pair_n", "_c_known", "_d_known")
+    )
+    scored = skew_split_join(
+        base, features, ["oper_date", "credit_account_rk", "debet_account_rk"], ["k_day", "k_credit", "k_debit"]
     )
     z = F.when((F.col("_sd") > 0) & F.col("_amount").isNotNull(), (F.col("_amount") - F.col("_mean")) / F.col("_sd")).otherwise(
         F.lit(0.0)

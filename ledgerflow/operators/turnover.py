@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import MONEY, money, rate_or_one, rate_unless_one, times_rate
 from ledgerflow.functions.validity import expand_daily, opened_in_month_col, overlapping, valid_on_col
+from ledgerflow.operators.joins import skew_split_join
 from ledgerflow.sources.schemas import TURNOVER
 
 
@@ -181,7 +182,8 @@ def dropped_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     ``no_account``: no version of the account is in force on the posting day
     (a NULL account included); ``not_opened_in_month``: versions are in force
     but none starts in that month.  The reason is decided once per distinct
-    ``(oper_date, account_rk)`` and joined back to the legs.
+    ``(oper_date, account_rk)`` and joined back to the legs with hot keys split
+    off (one account may carry a large share of a day's legs).
     """
     legs = posting_legs(postings.where(F.col("oper_date").isNotNull()).select(
         "oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"
@@ -203,11 +205,7 @@ def dropped_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
             "opened",
         )
     )
-    joined = legs.join(
-        flags,
-        (F.col("oper_date") == F.col("f_oper_date")) & (F.col("account_rk") == F.col("f_account_rk")),
-        "left",
-    )
+    joined = skew_split_join(legs, flags, ["oper_date", "account_rk"], ["f_oper_date", "f_account_rk"], "left")
     return joined.where(F.coalesce(F.col("opened"), F.lit(0)) == 0).select(
         "oper_date",
         "side",
