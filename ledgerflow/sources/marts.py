@@ -155,3 +155,35 @@ class Warehouse:
 
     def append(self, df: DataFrame, path: str, schema: StructType) -> None:
         df.select(*schema.names).write.mode("append").parquet(path)
+
+    # -- catalog ----------------------------------------------------------
+    def register(self, database: str = "dma") -> None:
+        """Expose the marts and logs as tables of ``database`` in the session catalog.
+
+        The tables are external (their data stays in the warehouse folders) and
+        their partitions are recovered from the folders, so SQL such as
+        ``SELECT * FROM dma.dm_f101_round_f`` reads the stored marts.
+        """
+        self.create_marts()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        tables = {
+            "dm_account_turnover_f": (self.turnover_path, schemas.TURNOVER, "on_date"),
+            "dm_f101_round_f": (self.report_path, schemas.REPORT, "from_date"),
+            "lg_messages": (self.audit_path, schemas.AUDIT_LOG, None),
+            "import_export_logs": (self.transfer_log_path, schemas.TRANSFER_LOG, None),
+        }
+        for name, (path, schema, partition) in tables.items():
+            ordered = [f for f in schema.fields if f.name != partition] + [f for f in schema.fields if f.name == partition]
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
+            partitioned = f" PARTITIONED BY (`{partition}`)" if partition else ""
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet{partitioned} LOCATION '{path}'"
+            )
+            if partition:
+                self.spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
+
+
+def describe_columns(df: DataFrame) -> DataFrame:
+    """``(column_name, data_type)`` of a table in column order, as a DataFrame."""
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "ordinal_position int, column_name string, data_type string")

@@ -177,3 +177,16 @@ def test_export_then_import_extremes(spark, scratch):
     export_csv(extremes.posting_extremes(src.postings, dt.date(2018, 1, 11)), path)
     back = import_csv(spark, path, schemas.EXTREMES).collect()
     assert [tuple(r) for r in back] == [(dt.date(2018, 1, 11), None, None, None, None)]
+
+
+def test_marts_register_in_catalog(spark, sf0001, scratch):
+    from ledgerflow.sources.marts import describe_columns
+
+    src = read_sources(spark, sf0001)
+    wh = Warehouse(spark, scratch)
+    jobs.fill_report(src, wh, dt.date(2018, 1, 15))
+    wh.register("ledger_test_mart")
+    n = spark.sql("SELECT COUNT(*) FROM ledger_test_mart.dm_f101_round_f WHERE from_date = DATE'2018-01-01'").first()[0]
+    assert n == jobs.report_month(wh, dt.date(2018, 1, 15)).count() > 0
+    cols = [(r.column_name, r.data_type) for r in describe_columns(wh.turnover()).orderBy("ordinal_position").collect()]
+    assert cols[0] == ("on_date", "date") and cols[2] == ("credit_amount", "decimal(23,8)")
