@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import month_end, month_start, previous_month_end
 from ledgerflow.functions.money import MONEY, is_rouble, money, rate_or_one, times_count, times_rate
-from ledgerflow.functions.validity import valid_on
+from ledgerflow.functions.validity import overlapping, valid_on
 from ledgerflow.sources.schemas import REPORT_COLUMNS, REPORT_VALUE_COLUMNS
 from ledgerflow.sources.tables import LedgerSources
 
@@ -42,21 +42,48 @@ def ledger_digits(ledger_account: Column) -> Column:
     return ledger_account.cast("string")
 
 
-def mapped_accounts(src: LedgerSources, d: dt.date) -> DataFrame:
-    """Account versions in force on ``d`` with their ledger and currency versions in force on ``d``.
+def _dates_array(dates: list[dt.date]) -> Column:
+    return F.array(*[F.lit(d) for d in sorted(set(dates))])
+
+
+def _in_force_on(dates: list[dt.date], start: str, end: str) -> Column:
+    """The report dates (a small literal array) that fall within ``[start, end]``, both set."""
+    return F.filter(
+        _dates_array(dates),
+        lambda x: F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= x) & (x <= F.col(end)),
+    )
+
+
+def _versions_on(df: DataFrame, dates: list[dt.date], start: str, end: str) -> DataFrame:
+    """Each version row once per report date it is in force on, as column ``report_date``."""
+    pruned = overlapping(df, min(dates), max(dates), start, end)
+    return pruned.withColumn("report_date", F.explode(_in_force_on(dates, start, end)))
+
+
+def mapped_accounts_on(src: LedgerSources, dates: list[dt.date]) -> DataFrame:
+    """Account versions in force on each report date with their ledger and currency versions in force then.
 
     Ledger and currency tables have a fixed size, so their joins are broadcast
     by the planner; account versions stay partitioned.
     """
-    ledger = valid_on(src.ledger, d, "start_date", "end_date").select(
-        ledger_digits(F.col("ledger_account")).alias("ledger_digits"), "chapter"
+    ledger = _versions_on(src.ledger, dates, "start_date", "end_date").select(
+        F.col("report_date").alias("l_date"), ledger_digits(F.col("ledger_account")).alias("ledger_digits"), "chapter"
+    )
+    acc = _versions_on(src.accounts, dates, "data_actual_date", "data_actual_end_date").select(
+        "report_date", "account_rk", "account_number", "char_type", "currency_rk"
+    )
+    cur = _versions_on(src.currencies, dates, "data_actual_date", "data_actual_end_date").select(
+        F.col("report_date").alias("c_date"), F.col("currency_rk").alias("c_currency_rk"), "currency_code"
     )
-    acc = valid_on(src.accounts, d).select("account_rk", "account_number", "char_type", "currency_rk")
-    cur = valid_on(src.currencies, d).select(F.col("currency_rk").alias("c_currency_rk"), "currency_code")
     return (
-        acc.join(ledger, ledger_prefix(F.col("account_number")) == F.col("ledger_digits"), "inner")
-        .join(cur, F.col("currency_rk") == F.col("c_currency_rk"), "inner")
+        acc.join(
+            ledger,
+            (F.col("report_date") == F.col("l_date")) & (ledger_prefix(F.col("account_number")) == F.col("ledger_digits")),
+            "inner",
+        )
+        .join(cur, (F.col("report_date") == F.col("c_date")) & (F.col("currency_rk") == F.col("c_currency_rk")), "inner")
         .select(
+            "report_date",
             "account_rk",
             "currency_rk",
             "currency_code",
@@ -67,18 +94,31 @@ def mapped_accounts(src: LedgerSources, d: dt.date) -> DataFrame:
     )
 
 
-def _opening(src: LedgerSources, d: dt.date) -> DataFrame:
+def mapped_accounts(src: LedgerSources, d: dt.date) -> DataFrame:
+    """Account versions in force on ``d`` with their ledger and currency versions in force on ``d``."""
+    return mapped_accounts_on(src, [d]).drop("report_date")
+
+
+def _opening_on(src: LedgerSources, dates: list[dt.date]) -> DataFrame:
+    """Balance snapshots of the day before each report month, reduced per report date and account."""
+    days = sorted({previous_month_end(d) for d in dates})
+    matching = F.filter(_dates_array(dates), lambda x: F.date_sub(F.trunc(x, "month"), 1) == F.col("on_date"))
     return (
-        src.balances.where(F.col("on_date") == F.lit(previous_month_end(d)))
-        .groupBy(F.col("account_rk").alias("b_account_rk"))
+        src.balances.where(F.col("on_date").isin(days))
+        .withColumn("b_date", F.explode(matching))
+        .groupBy("b_date", F.col("account_rk").alias("b_account_rk"))
         .agg(F.count(F.lit(1)).alias("n_bal"), money(F.sum("balance_out")).alias("sum_bal"))
     )
 
 
-def _month_turnover(turnover: DataFrame, d: dt.date) -> DataFrame:
+def _month_turnover_on(turnover: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Turnover rows of each report month, reduced per report date and account with their count."""
+    first, last = min(month_start(d) for d in dates), max(month_end(d) for d in dates)
+    matching = F.filter(_dates_array(dates), lambda x: F.trunc(x, "month") == F.trunc(F.col("on_date"), "month"))
     return (
-        turnover.where((F.col("on_date") >= F.lit(month_start(d))) & (F.col("on_date") <= F.lit(month_end(d))))
-        .groupBy(F.col("account_rk").alias("t_account_rk"))
+        turnover.where((F.col("on_date") >= F.lit(first)) & (F.col("on_date") <= F.lit(last)))
+        .withColumn("t_date", F.explode(matching))
+        .groupBy("t_date", F.col("account_rk").alias("t_account_rk"))
         .agg(
             F.count(F.lit(1)).alias("n_turn"),
             money(F.sum("credit_amount_rub")).alias("sum_cre"),
@@ -118,14 +158,33 @@ def to_report_layout(df: DataFrame) -> DataFrame:
     )
 
 
-def trial_balance(src: LedgerSources, turnover: DataFrame, d: dt.date, *, opening_once: bool = False) -> DataFrame:
-    """The 29-column Form 101 for the month holding ``d``, from ``turnover`` rows of that month."""
-    rates = valid_on(src.rates, d).select(F.col("currency_rk").alias("r_currency_rk"), "reduced_cource")
+def trial_balance_on(
+    src: LedgerSources, turnover: DataFrame, dates: list[dt.date], *, opening_once: bool = False
+) -> DataFrame:
+    """Form 101 for the month of every date in ``dates`` (at most one per month), in one plan.
+
+    Each report uses its own date for validity and rates, its month for
+    turnover and the day before its month for opening balances, exactly as a
+    report run alone; months are told apart by ``from_date`` and ``to_date``.
+    """
+    if len({month_start(d) for d in dates}) != len(dates):
+        raise ValueError("give at most one report date per month")
+    rates = _versions_on(src.rates, dates, "data_actual_date", "data_actual_end_date").select(
+        F.col("report_date").alias("r_date"), F.col("currency_rk").alias("r_currency_rk"), "reduced_cource"
+    )
     facts = (
-        mapped_accounts(src, d)
-        .join(_opening(src, d), F.col("account_rk") == F.col("b_account_rk"), "left")
-        .join(_month_turnover(turnover, d), F.col("account_rk") == F.col("t_account_rk"), "left")
-        .join(rates, F.col("currency_rk") == F.col("r_currency_rk"), "left")
+        mapped_accounts_on(src, dates)
+        .join(
+            _opening_on(src, dates),
+            (F.col("report_date") == F.col("b_date")) & (F.col("account_rk") == F.col("b_account_rk")),
+            "left",
+        )
+        .join(
+            _month_turnover_on(turnover, dates),
+            (F.col("report_date") == F.col("t_date")) & (F.col("account_rk") == F.col("t_account_rk")),
+            "left",
+        )
+        .join(rates, (F.col("report_date") == F.col("r_date")) & (F.col("currency_rk") == F.col("r_currency_rk")), "left")
     )
     n_bal = F.greatest(F.coalesce(F.col("n_bal"), F.lit(0)), F.lit(1))
     n_turn = F.greatest(F.coalesce(F.col("n_turn"), F.lit(0)), F.lit(1))
@@ -147,13 +206,20 @@ def trial_balance(src: LedgerSources, turnover: DataFrame, d: dt.date, *, openin
         "turn_cre_val": F.when(val, cre).otherwise(zero),
         "turn_cre_total": F.coalesce(cre, zero),
     }
-    report = facts.groupBy("chapter", "ledger_account", "characteristic").agg(
+    report = facts.groupBy("report_date", "chapter", "ledger_account", "characteristic").agg(
         *[money(F.sum(expr)).alias(name) for name, expr in sums.items()]
     )
-    report = report.withColumns({"from_date": F.lit(month_start(d)), "to_date": F.lit(month_end(d))})
+    report = report.withColumns(
+        {"from_date": F.trunc("report_date", "month"), "to_date": F.last_day("report_date")}
+    )
     return to_report_layout(closing_columns(report))
 
 
+def trial_balance(src: LedgerSources, turnover: DataFrame, d: dt.date, *, opening_once: bool = False) -> DataFrame:
+    """The 29-column Form 101 for the month holding ``d``, from ``turnover`` rows of that month."""
+    return trial_balance_on(src, turnover, [d], opening_once=opening_once)
+
+
 _MONEY_SUMS = [f"{m}_{c}" for m in ("balance_in", "turn_deb", "turn_cre", "balance_out") for c in ("rub", "val", "total")]
 
 
@@ -182,10 +248,12 @@ def report_month_continuity(earlier: DataFrame, later: DataFrame) -> DataFrame:
     keys = ["chapter", "ledger_account", "characteristic"]
     a = earlier.groupBy(*keys).agg(F.sum("balance_out_total").alias("prev_out_total"))
     b = later.groupBy(*keys).agg(F.sum("balance_in_total").alias("next_in_total"))
-    cond = [a[k].eqNullSafe(b[k]) for k in keys]
+    a = a.select(*[F.col(k).alias(f"a_{k}") for k in keys], "prev_out_total")
+    b = b.select(*[F.col(k).alias(f"b_{k}") for k in keys], "next_in_total")
+    cond = [F.col(f"a_{k}").eqNullSafe(F.col(f"b_{k}")) for k in keys]
     joined = a.join(b, cond, "full")
     return joined.select(
-        *[F.coalesce(a[k], b[k]).alias(k) for k in keys],
+        *[F.coalesce(F.col(f"a_{k}"), F.col(f"b_{k}")).alias(k) for k in keys],
         money(F.col("prev_out_total")).alias("prev_out_total"),
         money(F.col("next_in_total")).alias("next_in_total"),
         money(F.coalesce(F.col("next_in_total"), F.lit(0)) - F.coalesce(F.col("prev_out_total"), F.lit(0))).alias("gap"),
@@ -206,7 +274,7 @@ def opening_weights(src: LedgerSources, turnover: DataFrame, d: dt.date) -> Data
     )
     joined = (
         mapped_accounts(src, d)
-        .join(_month_turnover(turnover, d), F.col("account_rk") == F.col("t_account_rk"), "left")
+        .join(_month_turnover_on(turnover, [d]).drop("t_date"), F.col("account_rk") == F.col("t_account_rk"), "left")
         .join(rates, F.col("currency_rk") == F.col("r_currency_rk"), "left")
     )
     n_turn = F.coalesce(F.col("n_turn"), F.lit(0))

@@ -169,9 +169,13 @@ def asset_liability_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_month_continuity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """January 2018 closing totals against February 2018 opening totals."""
+    """January 2018 closing totals against February 2018 opening totals, both months in one plan."""
+    src = _src(spark, source_dir)
+    t = to.account_turnover(src.postings, src.accounts, src.rates, month_start(REPORT_DATE), next_month_start(NEXT_REPORT_DATE))
+    both = tb.trial_balance_on(src, t, [REPORT_DATE, NEXT_REPORT_DATE])
     return tb.report_month_continuity(
-        _report(spark, source_dir, REPORT_DATE), _report(spark, source_dir, NEXT_REPORT_DATE)
+        both.where(F.col("from_date") == F.lit(month_start(REPORT_DATE))),
+        both.where(F.col("from_date") == F.lit(month_start(NEXT_REPORT_DATE))),
     )
 
 
