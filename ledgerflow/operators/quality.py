@@ -95,3 +95,48 @@ def balance_snapshot_conflicts(balances: DataFrame) -> DataFrame:
         )
         .where(F.col("snapshots") >= 2)
     )
+
+
+def missing_month_end_snapshots(balances: DataFrame) -> DataFrame:
+    """Month ends without a snapshot inside each account's run of month-end snapshots.
+
+    For every account with a snapshot on some month's last day, each month end
+    between its first and last such snapshot that has no snapshot is listed.
+    The Form 101 has no fallback to an older snapshot, so such a gap makes the
+    next month's opening balance NULL.
+    """
+    month_ends = balances.where(F.col("on_date") == F.last_day(F.col("on_date")))
+    spans = month_ends.groupBy("account_rk").agg(F.min("on_date").alias("_first"), F.max("on_date").alias("_last"))
+    grid = spans.select(
+        "account_rk",
+        F.explode(F.sequence(F.trunc("_first", "month"), F.trunc("_last", "month"), F.expr("interval 1 month"))).alias(
+            "_month"
+        ),
+    ).select("account_rk", F.last_day("_month").alias("month_end"))
+    present = month_ends.select(F.col("account_rk").alias("p_account_rk"), F.col("on_date").alias("p_day")).distinct()
+    return grid.join(
+        present, (F.col("account_rk") == F.col("p_account_rk")) & (F.col("month_end") == F.col("p_day")), "left_anti"
+    )
+
+
+def currency_code_changes(currencies: DataFrame) -> DataFrame:
+    """Currencies whose versions carry more than one code, with each code's validity span.
+
+    Codes compare exactly (a leading space is a different code); NULL codes are
+    not codes.
+    """
+    coded = currencies.where(F.col("currency_code").isNotNull())
+    changed = (
+        coded.groupBy(F.col("currency_rk").alias("x_currency_rk"))
+        .agg(F.countDistinct("currency_code").alias("_codes"))
+        .where(F.col("_codes") > 1)
+    )
+    return (
+        coded.join(changed, F.col("currency_rk") == F.col("x_currency_rk"), "left_semi")
+        .groupBy("currency_rk", "currency_code")
+        .agg(
+            F.min("data_actual_date").alias("valid_from"),
+            F.max("data_actual_end_date").alias("valid_to"),
+            F.count(F.lit(1)).alias("versions"),
+        )
+    )

@@ -480,3 +480,13 @@ def opening_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
     t = to.account_turnover(src.postings, src.accounts, src.rates, month_start(REPORT_DATE), next_month_start(REPORT_DATE))
     return tb.opening_weights(src, t, REPORT_DATE)
+
+
+def missing_month_end_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month ends without a balance snapshot inside each account's snapshot history."""
+    return qa.missing_month_end_snapshots(_src(spark, source_dir).balances)
+
+
+def currency_code_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Currencies whose code changed across versions, with each code's span."""
+    return qa.currency_code_changes(_src(spark, source_dir).currencies)

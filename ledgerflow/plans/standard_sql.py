@@ -727,6 +727,26 @@ FROM w
 """
 
 
+MISSING_MONTH_END_SNAPSHOTS_SQL = """
+WITH me AS (SELECT DISTINCT account_rk, on_date FROM ft_balance_f WHERE on_date = last_day(on_date)),
+span AS (SELECT account_rk, MIN(on_date) AS f, MAX(on_date) AS l FROM me GROUP BY account_rk),
+grid AS (SELECT account_rk, last_day(CAST(unnest(generate_series(date_trunc('month', f), date_trunc('month', l), INTERVAL 1 MONTH)) AS DATE)) AS month_end
+         FROM span)
+SELECT g.account_rk, g.month_end FROM grid g
+WHERE NOT EXISTS (SELECT 1 FROM me WHERE me.account_rk = g.account_rk AND me.on_date = g.month_end)
+"""
+
+CURRENCY_CODE_CHANGES_SQL = """
+SELECT currency_rk, currency_code, MIN(data_actual_date) AS valid_from, MAX(data_actual_end_date) AS valid_to,
+       COUNT(*) AS versions
+FROM md_currency_d
+WHERE currency_code IS NOT NULL AND currency_rk IN (
+  SELECT currency_rk FROM md_currency_d WHERE currency_code IS NOT NULL
+  GROUP BY currency_rk HAVING COUNT(DISTINCT currency_code) > 1)
+GROUP BY currency_rk, currency_code
+"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL per query name."""
     return {
