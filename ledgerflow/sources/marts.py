@@ -165,7 +165,7 @@ class Warehouse:
         ``SELECT * FROM dma.dm_f101_round_f`` reads the stored marts.
         """
         self.create_marts()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.path(f'catalog/{database}.db')}'")
         tables = {
             "dm_account_turnover_f": (self.turnover_path, schemas.TURNOVER, "on_date"),
             "dm_f101_round_f": (self.report_path, schemas.REPORT, "from_date"),
