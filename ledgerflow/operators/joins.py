@@ -43,8 +43,13 @@ def skew_split_join(
     small_keys: list[str],
     how: str = "left",
     hot_share: float = DEFAULT_HOT_SHARE,
+    extra: Column | None = None,
 ) -> DataFrame:
-    """``big`` joined to ``small`` (one row per key) on ``big_keys`` = ``small_keys``, hot keys broadcast."""
+    """``big`` joined to ``small`` on ``big_keys`` = ``small_keys`` (and ``extra``), hot keys broadcast.
+
+    ``small`` should hold few rows per key (one, or a handful of versions):
+    its rows for hot keys are broadcast.
+    """
     if how not in ("left", "inner"):
         raise ValueError("skew_split_join supports left and inner joins")
     hot = F.broadcast(hot_keys(big, big_keys, hot_share))
@@ -54,6 +59,8 @@ def skew_split_join(
     big_cold = big.join(hot, is_hot, "left_anti")
     small_hot = small.join(hot, _match(small_keys, hot_names), "left_semi")
     cond = _match(big_keys, small_keys)
+    if extra is not None:
+        cond = cond & extra
     hot_part = big_hot.join(F.broadcast(small_hot), cond, how)
     cold_part = big_cold.join(small, cond, how)
     return hot_part.unionByName(cold_part)

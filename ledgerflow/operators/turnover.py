@@ -88,21 +88,34 @@ def daily_leg_sums(postings: DataFrame, start: dt.date, end: dt.date) -> DataFra
 
 
 def _kept_versions(
-    keyed: DataFrame, accounts: DataFrame, start: dt.date, last: dt.date, all_valid_accounts: bool
+    keyed: DataFrame,
+    accounts: DataFrame,
+    start: dt.date,
+    last: dt.date,
+    all_valid_accounts: bool,
+    *,
+    split_hot: bool = False,
 ) -> DataFrame:
-    """Join rows keyed by ``(oper_date, account_rk)`` to the account versions that keep them."""
+    """Join rows keyed by ``(oper_date, account_rk)`` to the account versions that keep them.
+
+    With ``split_hot`` (for unaggregated legs, where one account may carry a
+    large share of the rows) the heaviest accounts join through a bounded
+    broadcast of their versions.
+    """
     acc = overlapping(accounts, start, last, "data_actual_date", "data_actual_end_date").select(
         F.col("account_rk").alias("v_account_rk"),
         "currency_rk",
         "data_actual_date",
         "data_actual_end_date",
     )
-    cond = (F.col("account_rk") == F.col("v_account_rk")) & valid_on_col(
-        F.col("oper_date"), "data_actual_date", "data_actual_end_date"
-    )
+    in_force = valid_on_col(F.col("oper_date"), "data_actual_date", "data_actual_end_date")
     if not all_valid_accounts:
-        cond = cond & opened_in_month_col(F.col("oper_date"))
-    return keyed.join(acc, cond, "inner").drop("v_account_rk", "data_actual_date", "data_actual_end_date")
+        in_force = in_force & opened_in_month_col(F.col("oper_date"))
+    if split_hot:
+        joined = skew_split_join(keyed, acc, ["account_rk"], ["v_account_rk"], "inner", extra=in_force)
+    else:
+        joined = keyed.join(acc, (F.col("account_rk") == F.col("v_account_rk")) & in_force, "inner")
+    return joined.drop("v_account_rk", "data_actual_date", "data_actual_end_date")
 
 
 def daily_rates(rates: DataFrame, start: dt.date, last: dt.date) -> DataFrame:
@@ -159,7 +172,7 @@ def posting_legs_converted(
 ) -> DataFrame:
     """Every kept leg of day ``d`` with each matching rate version, converted but not summed."""
     legs = posting_legs(postings.where(F.col("oper_date") == F.lit(d))).where(F.col("account_rk").isNotNull())
-    kept = _kept_versions(legs, accounts, d, d, all_valid_accounts)
+    kept = _kept_versions(legs, accounts, d, d, all_valid_accounts, split_hot=True)
     conv = _with_rates(kept, rates, d, d)
     rate = F.col("reduced_cource")
     return conv.select(
