@@ -215,41 +215,50 @@ def extremes_sql_function(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def account_snapshot_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account versions in force on the report date, repeats kept."""
     return acc.account_snapshot_as_of(_src(spark, source_dir).accounts, REPORT_DATE)
 
 
 def accounts_opened_in_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account versions starting in the report date's month."""
     return acc.accounts_opened_in_month(_src(spark, source_dir).accounts, REPORT_DATE)
 
 
 def account_currency_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rouble or foreign class of each account version in force on the report date."""
     src = _src(spark, source_dir)
     return acc.account_currency_class(src.accounts, src.currencies, REPORT_DATE)
 
 
 def account_ledger_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger account and chapter of each account version in force on the report date."""
     src = _src(spark, source_dir)
     return acc.account_ledger_map(src.accounts, src.ledger, REPORT_DATE)
 
 
 def opening_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opening snapshot of each account version in force on the report date."""
     src = _src(spark, source_dir)
     return acc.opening_balances(src.accounts, src.balances, REPORT_DATE)
 
 
 def unmapped_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account versions the report drops for lack of a ledger or currency match."""
     return acc.unmapped_accounts(_src(spark, source_dir), REPORT_DATE)
 
 
 def missing_opening_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts in the report without a snapshot on the day before the month."""
     return acc.missing_opening_balances(_src(spark, source_dir), REPORT_DATE)
 
 
 def account_version_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose versions cover some day more than once."""
     return acc.account_version_overlaps(_src(spark, source_dir).accounts)
 
 
 def account_number_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account versions with a malformed number or one that disagrees with the currency."""
     src = _src(spark, source_dir)
     return acc.account_number_check(src.accounts, src.currencies)
 
@@ -258,18 +267,22 @@ def account_number_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rate_as_of_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rate in force on every day of the posting history, carried over gaps."""
     return rt.rate_as_of_daily(_src(spark, source_dir).rates, HISTORY_FIRST, HISTORY_LAST)
 
 
 def rate_daily_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day-over-day change of each currency's rate in force."""
     return rt.rate_daily_changes(_src(spark, source_dir).rates, HISTORY_FIRST, HISTORY_LAST)
 
 
 def rate_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of days on which a currency has no rate in force."""
     return rt.rate_coverage_gaps(_src(spark, source_dir).rates, HISTORY_FIRST, HISTORY_LAST)
 
 
 def rate_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a currency has several rate versions in force."""
     return rt.rate_overlaps(_src(spark, source_dir).rates, HISTORY_FIRST, HISTORY_LAST)
 
 
@@ -286,10 +299,12 @@ def posting_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of repeated postings with their copy count and arrival times."""
     return qa.duplicate_postings(_src(spark, source_dir).postings)
 
 
 def late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings loaded two or more days after their operation day."""
     return qa.late_postings(_src(spark, source_dir).postings)
 
 
@@ -302,31 +317,38 @@ def source_load_validate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def account_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last posting day and leg counts per account."""
     return an.account_activity_span(_src(spark, source_dir).postings)
 
 
 def dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts in force on the report date without a leg in its month."""
     src = _src(spark, source_dir)
     return an.dormant_accounts(src.postings, src.accounts, REPORT_DATE)
 
 
 def daily_posting_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Posting count and amount totals per operation day."""
     return an.daily_posting_stats(_src(spark, source_dir).postings)
 
 
 def posting_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate credit amount percentiles per operation day."""
     return an.posting_amount_quantiles(_src(spark, source_dir).postings)
 
 
 def approx_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate number of distinct posting accounts per operation day."""
     return an.approx_active_accounts(_src(spark, source_dir).postings)
 
 
 def counterparty_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly flows per credit and debit account pair."""
     return an.counterparty_flows(_src(spark, source_dir).postings)
 
 
 def hot_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts carrying at least one percent of all posting legs."""
     return an.hot_accounts(_src(spark, source_dir).postings)
 
 
@@ -344,30 +366,36 @@ def top_accounts_by_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def currency_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balances on the snapshot date per currency code, native and in roubles."""
     return an.currency_exposure(_src(spark, source_dir), SNAPSHOT_DATE)
 
 
 def fx_revaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revaluation of foreign opening balances over the report month."""
     return an.fx_revaluation(_src(spark, source_dir), REPORT_DATE)
 
 
 def ledger_turnover_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily rouble turnover per ledger account and chapter in January 2018."""
     src = _src(spark, source_dir)
     t = to.account_turnover(src.postings, src.accounts, src.rates, BACKFILL_START, BACKFILL_END)
     return an.ledger_turnover_daily(src, t)
 
 
 def turnover_trend_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares trend of daily rouble turnover per ledger line in January 2018."""
     src = _src(spark, source_dir)
     t = to.account_turnover(src.postings, src.accounts, src.rates, BACKFILL_START, BACKFILL_END)
     return an.turnover_trend_fit(an.ledger_turnover_daily(src, t), BACKFILL_START, BACKFILL_END)
 
 
 def balance_rollforward_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end balance against opening plus the month's postings."""
     return an.balance_rollforward_check(_src(spark, source_dir), REPORT_DATE)
 
 
 def daily_balance_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each eligible account's balance on every day of the report month."""
     return an.daily_balance_rollforward(_src(spark, source_dir), REPORT_DATE)
 
 
@@ -426,6 +454,7 @@ def upload_conform(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upload_value_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unreadable upload cells counted per column and text."""
     return up.upload_value_errors(_upload(spark, source_dir))
 
 
@@ -447,6 +476,7 @@ def _stored_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def message_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requested audit messages split into chunks of at most 4,000 characters."""
     return au.chunk_messages(_requests(spark, source_dir))
 
 
@@ -461,6 +491,7 @@ def audit_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def message_reassembly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored audit chunks rejoined into whole messages."""
     return au.reassemble_messages(_stored_log(spark, source_dir))
 
 
