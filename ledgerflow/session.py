@@ -27,11 +27,15 @@ LEDGER_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerflow", **extra: str) -> SparkSession:
-    """Create or reuse a session with the ledger settings applied."""
+    """Create or reuse a session with the ledger settings applied.
+
+    The web UI stays off unless ``spark.ui.enabled`` is passed as ``"true"``:
+    batch jobs do not need it and it opens a port.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**LEDGER_CONF, **extra}.items():
+    for key, value in {**LEDGER_CONF, "spark.ui.enabled": "false", **extra}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

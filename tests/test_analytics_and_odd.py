@@ -80,6 +80,7 @@ def test_rate_history_rules(spark):
 
 
 def test_quarantine_rule_order(spark):
+    # made-up postings for the test, one per rule and one valid
     t = dt.datetime(2018, 1, 2)
     rows = [
         (None, None, 2, None, None, t),
@@ -95,6 +96,7 @@ def test_quarantine_rule_order(spark):
 
 
 def test_hot_accounts_share(spark):
+    # made-up postings for the test: account 1 is the credit side of every posting
     t = dt.datetime(2018, 1, 2)
     rows = [(dt.date(2018, 1, 1), 1, a, D("1"), D("1"), t) for a in range(2, 202)]
     hot = analytics.hot_accounts(spark.createDataFrame(rows, schemas.POSTING)).collect()

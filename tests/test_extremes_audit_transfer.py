@@ -83,6 +83,7 @@ def test_running_numbers_match_brute_force(spark):
 
 
 def test_reassembly_of_split_messages(spark):
+    # made-up audit rows for the test
     t = dt.datetime(2018, 1, 1, 12)
     log = spark.createDataFrame(
         [(1, t, 7, "ab"), (2, t, 7, "cd"), (3, t, 8, "ef"), (4, t, 7, "gh"), (5, None, None, None), (6, None, None, "z")],
@@ -120,6 +121,7 @@ def test_csv_round_trip_keeps_values(spark, sf0001, scratch):
 
 
 def test_import_binds_by_header_and_rejects_unknown(spark, scratch):
+    # made-up CSV files for the test, one with an unknown column
     path = os.path.join(scratch, "f.csv")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("balance_in_rub,chapter,from_date\r\n1E+2,А,2018-01-01\r\n,,\r\n")
