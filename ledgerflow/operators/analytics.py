@@ -120,14 +120,24 @@ def hot_accounts(postings: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def top_k_per_group(
-    df: DataFrame, group_cols: list[str], order: list[Column], spread_col: str, k: int, rank_col: str, buckets: int = 64
+    df: DataFrame,
+    group_cols: list[str],
+    order: list[Column],
+    spread_col: str,
+    k: int,
+    rank_col: str,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Rows ranked 1..k within each group, ranked in two phases.
 
     Phase one ranks within ``(group, hash(spread_col) % buckets)`` and keeps the
     top k of each bucket; phase two ranks those at most ``k * buckets`` rows per
-    group.  The top k of a group are always among its buckets' top k.
+    group.  The top k of a group are always among its buckets' top k.  By
+    default there are as many buckets as shuffle partitions (at least 64), so
+    a large group is spread over the whole cluster in phase one.
     """
+    if buckets is None:
+        buckets = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     bucket = F.pmod(F.xxhash64(F.col(spread_col)), F.lit(buckets))
     first = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
     pre = (

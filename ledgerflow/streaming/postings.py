@@ -65,8 +65,11 @@ class PostingStore:
         self.warehouse = warehouse
         self.path = warehouse.path(name)
 
-    def land(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select(*schemas.POSTING.names).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Write the batch to its own folder (replacing a replayed one) and return the landed rows."""
+        folder = f"{self.path}/batch_id={batch_id}"
+        batch.select(*schemas.POSTING.names).write.mode("overwrite").parquet(folder)
+        return self.warehouse.spark.read.schema(schemas.POSTING).parquet(folder)
 
     def postings(self) -> DataFrame:
         schema = StructType(list(schemas.POSTING.fields) + [StructField("batch_id", LongType(), True)])
@@ -91,8 +94,8 @@ def refresh_days(src: LedgerSources, warehouse: Warehouse, postings: DataFrame,
 
 def turnover_batch_handler(src: LedgerSources, warehouse: Warehouse, store: PostingStore):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.land(batch, batch_id)
-        refresh_days(src, warehouse, store.postings(), touched_days(batch))
+        landed = store.land(batch, batch_id)
+        refresh_days(src, warehouse, store.postings(), touched_days(landed))
 
     return handle
 
