@@ -1,8 +1,10 @@
 """Reading the ledger sources directly from the operational database over JDBC.
 
 The posting and balance facts are read in parallel slices of their date
-column (``partitionColumn`` with bounds), the dimensions in one piece; every
-table is then conformed to its declared schema, exactly as the file sources.
+column (``partitionColumn`` with bounds), the dimensions in one piece.  Columns
+are read as their declared types (``customSchema``; an unbounded ``numeric``
+would otherwise arrive as ``decimal(38,18)``) and each table is then conformed
+to its declared schema, exactly as the file sources.
 The JDBC driver of the database must be on the cluster's class path.
 """
 
@@ -30,8 +32,14 @@ def read_sources_jdbc(
 ) -> LedgerSources:
     """The six sources from ``schema`` on the database at ``url``."""
     frames = {}
-    for name in SOURCE_SCHEMAS:
-        reader = spark.read.format("jdbc").option("url", url).option("dbtable", f"{schema}.{name}")
+    for name, declared in SOURCE_SCHEMAS.items():
+        custom = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in declared.fields)
+        reader = (
+            spark.read.format("jdbc")
+            .option("url", url)
+            .option("dbtable", f"{schema}.{name}")
+            .option("customSchema", custom)
+        )
         for key, value in properties.items():
             reader = reader.option(key, value)
         if name in FACT_DATE_COLUMNS:
