@@ -121,3 +121,15 @@ def test_plans_push_dates_and_avoid_python_and_nested_loops(spark, sf0001):
         assert "GreaterThanOrEqual(oper_date,2018-01-01)" in plan
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan
+
+
+def test_months_share_one_plan(spark, sf0001):
+    from ledgerflow.operators.trial_balance import trial_balance_on
+
+    src = read_sources(spark, sf0001)
+    months = [dt.date(2017, 10, 15)] + [dt.date(2017 + (m > 12), (m - 1) % 12 + 1, 15) for m in range(11, 19)]
+    t = account_turnover(src.postings, src.accounts, src.rates, dt.date(2017, 10, 1), dt.date(2018, 7, 1))
+    plan = _plan(trial_balance_on(src, t, months))
+    for table in ("ft_posting_f", "ft_balance_f"):
+        assert plan.count(f"{table}.parquet") == 1, table
+    assert plan.count("md_account_d.parquet") == 2  # once for turnover versions, once for report versions
