@@ -10,7 +10,8 @@ counts be read without recomputing the plan).  They are then written with
 dynamic partition overwrite, which replaces exactly the periods that have rows.
 Periods of the requested range that produced nothing are cleared by writing an
 empty partition, so a rerun over a now-empty day leaves it empty rather than
-stale.  The result of a rerun is the same mart.
+stale.  The staging folder is then emptied.  The result of a rerun is the same
+mart.
 
 One writer per table is assumed; Parquet folders have no transactions.
 """
@@ -98,6 +99,13 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def release(self, staged: DataFrame) -> None:
+        """Empty a staging folder this run wrote, once its rows have been committed elsewhere."""
+        for path in staged.inputFiles()[:1]:
+            folder = path.rsplit("/", 1)[0]
+            if "/_staging/" in folder:
+                self.spark.createDataFrame([], staged.schema).write.mode("overwrite").parquet(folder)
+
     def replace_partitions(
         self,
         df: DataFrame,
@@ -139,6 +147,7 @@ class Warehouse:
         rest = StructType([f for f in schema.fields if f.name != column])
         for period in sorted(wanted - set(counts)):
             self.spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path}/{column}={period.isoformat()}")
+        self.release(staged)
         return {p: counts.get(p, 0) for p in sorted(wanted)}
 
     def replace_days(self, df: DataFrame, days: list[dt.date]) -> dict[dt.date, int]:
