@@ -20,13 +20,12 @@ one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
@@ -166,8 +165,8 @@ def near_duplicates(docs: DataFrame, similar: Similarity = Similarity()) -> Data
     sets = stored(sketch_documents(texts, similar, with_sets=True).dropDuplicates(["node"]).select("node", "shingles"), "shingle-sets")
 
     links = tested = component = None
-    for centres_only in (True, True, False):
-        pairs = _pairs(shared, component, centres_only)
+    for centre in (F.min, F.max, None):
+        pairs = _pairs(shared, component, centre)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
@@ -186,20 +185,21 @@ def near_duplicates(docs: DataFrame, similar: Similarity = Similarity()) -> Data
             .unionByName(members.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))))
 
 
-def _pairs(shared: DataFrame, component: DataFrame | None, centres_only: bool) -> DataFrame:
+def _pairs(shared: DataFrame, component: DataFrame | None, centre: Callable[[str], Column] | None) -> DataFrame:
     """Distinct pairs ``a < b`` of nodes that share a key and are in different components.
 
-    With ``centres_only``, each component in a group is represented by its
-    smallest node there, and paired only with the smallest of all.
+    With ``centre`` (the smallest or the largest), each component in a group is
+    represented by one node, and paired only with the central one of all.
     """
     if component is None:
         placed = shared.withColumn("component", F.col("node"))
     else:
         placed = shared.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
     group = Window.partitionBy("key")
-    if centres_only:
-        one_each = placed.groupBy("key", "component").agg(F.min("node").alias("b"))
-        pairs = one_each.withColumn("a", F.min("b").over(group)).filter("a <> b")
+    if centre:
+        one_each = placed.groupBy("key", "component").agg(centre("node").alias("node"))
+        pairs = (one_each.withColumn("centre", centre("node").over(group)).filter("centre <> node")
+                 .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")))
     else:
         split = (placed.withColumn("first", F.min("component").over(group)).withColumn("last", F.max("component").over(group))
                  .filter("first <> last"))
