@@ -9,15 +9,19 @@ Natural text repeats most of its pieces, so this saves most of the encoding.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable
 
-import numpy as np
 
 #: A space that does not start a pre-token by itself: white space or the end follows.
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 _PIECE_START = re.compile(r" (?=\S)")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class PieceCache(dict):
     """Little-endian 32-bit ids of each piece seen, by its text.
 
@@ -33,7 +37,7 @@ class PieceCache(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self._max_pieces:
             self.clear()
-        ids = np.array(self._encode(" " + piece), dtype="<u4").tobytes()
+        ids = _packed(self._encode(" " + piece))
         if len(piece) < 64:
             self[piece] = ids
         return ids
@@ -41,5 +45,5 @@ class PieceCache(dict):
     def ids(self, text: str) -> bytes:
         """Ids of the whole text."""
         parts = _PIECE_START.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
-        first = np.array(self._encode(parts[0]), dtype="<u4").tobytes() if parts[0] else b""
+        first = _packed(self._encode(parts[0])) if parts[0] else b""
         return first + b"".join(map(self.__getitem__, parts[1:]))

@@ -3,24 +3,82 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 
 from pyspark import SparkFiles
 
 from ledgerflow.llm.token_cache import PieceCache
 
-_ENCODERS: dict[str, PieceCache] = {}
+#: Punctuation that often follows a word, and is never one pre-token with it.
+_TAIL = ".,;:!?\n"
+_PROBES = (" Word,", " étude.\n", " straßE", " ǅungla?!")
 
 
-def worker_encoder(file_name: str) -> PieceCache:
-    """The worker's encoder for a shipped vocabulary file, built once.
+class _ShownLetters(dict):
+    """For each letter's code, its form in the vocabulary: normalised, and one visible character a byte."""
+
+    def __init__(self, tokenizer):
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        super().__init__()
+        self._normalizer = tokenizer.normalizer
+        self._bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        letter = self._normalizer.normalize_str(chr(code)) if self._normalizer else chr(code)
+        self[code] = self._bytes.pre_tokenize_str(letter)[0][0]
+        return self[code]
 
-    Strings of special tokens inside a text are ordinary text.
+
+class WordEncoder:
+    """Ids of short pieces of text, one by one, by a byte-level vocabulary.
+
+    A piece that is a word with perhaps some punctuation after it goes straight
+    to the library's merge model, several times as fast as its full pipeline,
+    which encodes all other pieces.
     """
-    if file_name not in _ENCODERS:
+
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(SparkFiles.get(file_name))
-        tokenizer.encode_special_tokens = True
-        _ENCODERS[file_name] = PieceCache(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._merge = self._tokenizer.model.tokenize
+        self._shown = _ShownLetters(self._tokenizer)
+        self._lower = self._shown[ord("A")] == "a"
+        self._space = "Ġ" if self._tokenizer.encode(" a").tokens[0].startswith("Ġ") else ""
+        self._tails: dict[str, list[int]] = {"": []}
+        if any(self(p) != self.full(p) for p in _PROBES):
+            self._merge = None
+
+    def full(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def __call__(self, piece: str) -> list[int]:
+        word = piece.rstrip(_TAIL)
+        bare = word[1:]
+        if not (self._merge and word[:1] == " " and bare.isalpha()):
+            return self.full(piece)
+        if bare.isascii():
+            shown = bare.lower() if self._lower else bare
+        elif unicodedata.is_normalized("NFC", bare):
+            shown = bare.translate(self._shown)
+        else:
+            return self.full(piece)
+        tail = piece[len(word):]
+        if tail not in self._tails:
+            if len(tail) > 8:
+                return self.full(piece)
+            self._tails[tail] = self.full(tail)
+        return [t.id for t in self._merge(self._space + shown)] + self._tails[tail]
+
+
+_ENCODERS: dict[str, PieceCache] = {}
+
+
+def worker_encoder(file_name: str) -> PieceCache:
+    """The worker's encoder for a shipped vocabulary file, built once."""
+    if file_name not in _ENCODERS:
+        _ENCODERS[file_name] = PieceCache(WordEncoder(SparkFiles.get(file_name)))
     return _ENCODERS[file_name]
