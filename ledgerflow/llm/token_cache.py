@@ -29,7 +29,7 @@ class PieceCache(dict):
     holds ``max_pieces``, so its memory is bounded whatever the corpus.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], max_pieces: int = 600_000):
+    def __init__(self, encode: Callable[[str], list[int]], max_pieces: int = 1_200_000):
         super().__init__()
         self._encode = encode
         self._max_pieces = max_pieces
