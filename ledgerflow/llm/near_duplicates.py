@@ -7,10 +7,11 @@ which two sketches differ are thus at most the elements in which the sets
 differ, and of more words than differences at least one must be equal.  Joining
 on single words finds every similar pair; the full sets then decide.
 
-Words of the sketch that at most one n-gram has touched say little and would
-bring many strangers together.  Each band has spare words, so that a document
-may leave out so many of them without missing a pair; a document with still
-more of them leaves out none.
+Each band has some spare words.  A document may therefore leave out the empty
+words of its sketch, which would bring many strangers together, unless they are
+more than the spare ones.  The spare words also mean that similar documents
+agree in several words, so documents that share fewer with all others together
+are out before any text is compared.
 
 Equal sets are one node.  Within a group of nodes that share a word only links
 to a few centres are checked first; what they connect needs no further
@@ -74,15 +75,20 @@ def _row_shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return row[order], found[order]
 
 
-def _sketch_keys(row: np.ndarray, shingles: np.ndarray, size: np.ndarray, similar: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys of every row: one for each word of its sketches, for its own band and perhaps the next."""
+def _sketch_keys(row: np.ndarray, shingles: np.ndarray, size: np.ndarray, similar: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join keys, one for each word of a row's sketches for its own band and perhaps the next.
+
+    Returns the row of each key, the keys, and how many keys each row shares at
+    least with any similar one.
+    """
+    needed = np.full(len(size), np.iinfo(np.int32).max, dtype=np.int64)
     edges = similar.edges(int(size.max(initial=1)))
     own = np.searchsorted(edges, size, side="right") - 1
     rows_out, keys_out = [], []
     for band, takes_part in ((own, size > 0), (own + 1, (size > 0) & (100 * size >= similar.percent * edges[own + 1]))):
         bound = similar.differences(edges[band + 1] - 1)
         takes_part = takes_part & (bound > 0)  # sets that may not differ at all are equal, and already one node
-        spare = bound // 8 + 1
+        spare = bound // (4 if similar.percent >= 85 else 8) + 1
         n_words = np.where(takes_part, bound + 1 + spare, 0)
         first = np.concatenate([[0], np.cumsum(n_words)])
         used = takes_part[row]
@@ -90,14 +96,15 @@ def _sketch_keys(row: np.ndarray, shingles: np.ndarray, size: np.ndarray, simila
         word = first[r] + ((h >> np.uint64(32)) * n_words[r].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         bits = np.zeros(first[-1], dtype=np.uint64)
         np.bitwise_xor.at(bits, word, np.uint64(1) << (h & np.uint64(63)))
-        light = np.bincount(word, minlength=first[-1]) < 2
+        empty = bits == 0
         owner = np.repeat(np.arange(len(size)), n_words)
-        keeps_light = np.bincount(owner[light], minlength=len(size)) > spare
-        sent = ~light | keeps_light[owner]
+        keeps_empty = np.bincount(owner[empty], minlength=len(size)) > spare
+        sent = ~empty | keeps_empty[owner]
+        needed = np.where(takes_part, np.minimum(needed, np.bincount(owner[sent], minlength=len(size)) - bound), needed)
         place = (np.arange(first[-1]) - first[owner]).astype(np.uint64) + (band[owner].astype(np.uint64) << np.uint64(32))
         rows_out.append(owner[sent])
         keys_out.append(mix(bits[sent] ^ mix(place[sent] + np.uint64(1))))
-    return np.concatenate(rows_out), np.concatenate(keys_out)
+    return np.concatenate(rows_out), np.concatenate(keys_out), needed
 
 
 def _per_row(values: np.ndarray, row: np.ndarray, n_rows: int) -> pa.ListArray:
@@ -107,11 +114,8 @@ def _per_row(values: np.ndarray, row: np.ndarray, n_rows: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[order].view(np.int64)))
 
 
-def sketch_documents(docs: DataFrame, similar: Similarity, with_sets: bool = False) -> DataFrame:
-    """``doc_id, n_shingles, node`` and ``keys`` of the sketch, or with ``with_sets`` the n-gram hashes ``shingles`` instead.
-
-    ``node`` names the set: equal sets have equal nodes.
-    """
+def _each_batch(docs: DataFrame, similar: Similarity, last: str, describe: Callable) -> DataFrame:
+    """``doc_id, n_shingles, node`` of every text, and what ``describe`` makes of its n-grams."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,16 +126,30 @@ def sketch_documents(docs: DataFrame, similar: Similarity, with_sets: bool = Fal
                 ends = np.concatenate([[0], np.cumsum(size)])
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
                 node = mix(total[ends[1:]] - total[ends[:-1]] + size.astype(np.uint64)).view(np.int64)
-                if with_sets:
-                    last = _per_row(shingles, row, texts.rows)
-                else:
-                    owner, keys = _sketch_keys(row, shingles, size, similar)
-                    last = _per_row(keys, owner, texts.rows)
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(size, pa.int64()), pa.array(node), last],
-                                                 ["doc_id", "n_shingles", "node", "shingles" if with_sets else "keys"])
+                found = {"doc_id": rows.column("doc_id"), "n_shingles": pa.array(size, pa.int64()), "node": pa.array(node)}
+                yield pa.RecordBatch.from_pydict(found | describe(row, shingles, size))
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sketch, f"doc_id long, n_shingles long, node long, {'shingles' if with_sets else 'keys'} array<long>")
+        sketch, f"doc_id long, n_shingles long, node long, {last}")
+
+
+def sketch_documents(docs: DataFrame, similar: Similarity) -> DataFrame:
+    """``doc_id, n_shingles, node, needed, keys``: the join keys of every text and how many it shares with a similar one.
+
+    ``node`` names the set of n-grams: equal sets have equal nodes.
+    """
+
+    def describe(row: np.ndarray, shingles: np.ndarray, size: np.ndarray) -> dict[str, pa.Array]:
+        owner, keys, needed = _sketch_keys(row, shingles, size, similar)
+        return {"needed": pa.array(needed), "keys": _per_row(keys, owner, len(size))}
+
+    return _each_batch(docs, similar, "needed long, keys array<long>", describe)
+
+
+def shingle_sets(docs: DataFrame, similar: Similarity) -> DataFrame:
+    """``doc_id, n_shingles, node, shingles``: the hashes of each text's distinct n-grams."""
+    return _each_batch(docs, similar, "shingles array<long>",
+                       lambda row, shingles, size: {"shingles": _per_row(shingles, row, len(size))})
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
@@ -141,7 +159,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFra
     small, large = F.least(F.size("_left"), F.size("_right")), F.greatest(F.size("_left"), F.size("_right"))
     common = F.size(F.array_intersect("_left", "_right"))
     return (pairs.join(left, "a").join(right, "b").filter(100 * small >= similar.percent * large)
-            .filter(100 * common >= similar.percent * (F.size("_left") + F.size("_right") - common)).select("a", "b"))
+            .filter(100 * common >= similar.percent * (F.size("_left") + F.size("_right") - common)).select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, similar: Similarity = Similarity()) -> DataFrame:
@@ -152,17 +170,17 @@ def near_duplicates(docs: DataFrame, similar: Similarity = Similarity()) -> Data
     checked links of the document's set to different sets.  A NULL or empty text, or one
     without words, has no n-grams and is linked with nothing.
     """
-    sketches = stored(sketch_documents(docs, similar), "sketches")
-    members = sketches.select("doc_id", "n_shingles", "node")
+    sketches = sketch_documents(docs, similar)  # made twice, as the keys are larger than the texts' own share of the disk
+    members = stored(sketches.drop("keys"), "members")
     keys = sketches.select("node", F.explode("keys").alias("key"))
     group = Window.partitionBy("key")
-    shared = stored(keys.withColumn("first", F.min("node").over(group)).withColumn("last", F.max("node").over(group))
-                    .filter("first <> last").select("key", "node").distinct(), "shared-words")
-
-    asked = shared.select("node").distinct()
-    readers = members.join(asked, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(readers.select("doc_id"), "doc_id", "left_semi")
-    sets = stored(sketch_documents(texts, similar, with_sets=True).dropDuplicates(["node"]).select("node", "shingles"), "shingle-sets")
+    in_groups = stored(keys.withColumn("first", F.min("node").over(group)).withColumn("last", F.max("node").over(group))
+                       .filter("first <> last").select("key", "node").distinct(), "shared-words")
+    agreeing = in_groups.groupBy("node").agg(F.count("*").alias("n"))
+    asked = stored(members.join(agreeing, "node").filter("n >= needed").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "asked")
+    shared = stored(in_groups.join(asked.select("node"), "node", "left_semi"), "shared-words")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(asked.select("doc_id"), "doc_id", "left_semi")
+    sets = stored(shingle_sets(texts, similar).select("node", "shingles"), "shingle-sets")
 
     links = tested = component = None
     for centre in (F.min, F.max, None):
