@@ -16,7 +16,8 @@ are out before any text is compared.
 Equal sets are one node.  Within a group of nodes that share a word only links
 to a few centres are checked first; what they connect needs no further
 comparison, and only pairs across different components are then checked one by
-one.
+one.  In large groups these are compared by short sketches, in blocks, and only
+pairs whose sketches differ little enough leave the task.
 """
 
 from __future__ import annotations
@@ -35,6 +36,12 @@ from ledgerflow.llm.text_arrays import LOWER, Texts, mix, run_hashes, text_slice
 from ledgerflow.llm.repetition import repeats
 
 
+#: Groups of more nodes are compared within tasks, in blocks of about ``BLOCK`` nodes.
+SMALL_GROUP, BLOCK = 32, 1500
+#: 64-bit words of the short sketch.
+SHORT_WORDS = 16
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Sets of ``shingle_words``-word n-grams that share at least ``percent`` % of their union."""
@@ -147,9 +154,16 @@ def sketch_documents(docs: DataFrame, similar: Similarity) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, similar: Similarity) -> DataFrame:
-    """``doc_id, n_shingles, node, shingles``: the hashes of each text's distinct n-grams."""
-    return _each_batch(docs, similar, "shingles array<long>",
-                       lambda row, shingles, size: {"shingles": _per_row(shingles, row, len(size))})
+    """``doc_id, n_shingles, node, shingles, short``: the hashes of each text's distinct n-grams, and a short sketch of them."""
+
+    def describe(row: np.ndarray, shingles: np.ndarray, size: np.ndarray) -> dict[str, pa.Array]:
+        bits = np.zeros(len(size) * SHORT_WORDS, dtype=np.uint64)
+        word = (shingles >> np.uint64(32)).astype(np.int64) % SHORT_WORDS
+        np.bitwise_xor.at(bits, row * SHORT_WORDS + word, np.uint64(1) << (shingles & np.uint64(63)))
+        short = [r.tobytes() for r in bits.reshape(-1, SHORT_WORDS)]
+        return {"shingles": _per_row(shingles, row, len(size)), "short": pa.array(short, pa.binary())}
+
+    return _each_batch(docs, similar, "shingles array<long>, short binary", describe)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
@@ -180,11 +194,11 @@ def near_duplicates(docs: DataFrame, similar: Similarity = Similarity()) -> Data
     asked = stored(members.join(agreeing, "node").filter("n >= needed").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "asked")
     shared = stored(in_groups.join(asked.select("node"), "node", "left_semi"), "shared-words")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(asked.select("doc_id"), "doc_id", "left_semi")
-    sets = stored(shingle_sets(texts, similar).select("node", "shingles"), "shingle-sets")
+    sets = stored(shingle_sets(texts, similar).select("node", "n_shingles", "shingles", "short"), "shingle-sets")
 
     links = tested = component = None
     for centre in (F.min, F.max, None):
-        pairs = _pairs(shared, component, centre)
+        pairs = _pairs_with_centre(shared, component, centre) if centre else _other_pairs(shared, component, sets, similar)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
@@ -203,25 +217,47 @@ def near_duplicates(docs: DataFrame, similar: Similarity = Similarity()) -> Data
             .unionByName(members.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))))
 
 
-def _pairs(shared: DataFrame, component: DataFrame | None, centre: Callable[[str], Column] | None) -> DataFrame:
-    """Distinct pairs ``a < b`` of nodes that share a key and are in different components.
-
-    With ``centre`` (the smallest or the largest), each component in a group is
-    represented by one node, and paired only with the central one of all.
-    """
+def _placed(shared: DataFrame, component: DataFrame | None) -> DataFrame:
     if component is None:
-        placed = shared.withColumn("component", F.col("node"))
-    else:
-        placed = shared.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    group = Window.partitionBy("key")
-    if centre:
-        one_each = placed.groupBy("key", "component").agg(centre("node").alias("node"))
-        pairs = (one_each.withColumn("centre", centre("node").over(group)).filter("centre <> node")
-                 .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")))
-    else:
-        split = (placed.withColumn("first", F.min("component").over(group)).withColumn("last", F.max("component").over(group))
-                 .filter("first <> last"))
-        left = split.select("key", F.col("node").alias("a"), F.col("component").alias("_a"))
-        right = split.select("key", F.col("node").alias("b"), F.col("component").alias("_b"))
-        pairs = left.join(right, "key").filter("a < b and _a <> _b")
-    return pairs.select("a", "b").distinct()
+        return shared.withColumn("component", F.col("node"))
+    return shared.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _pairs_with_centre(shared: DataFrame, component: DataFrame | None, centre: Callable[[str], Column]) -> DataFrame:
+    """Distinct pairs ``a < b`` of a group's central node, the smallest or largest, with one node of each other component."""
+    one_each = _placed(shared, component).groupBy("key", "component").agg(centre("node").alias("node"))
+    return (one_each.withColumn("centre", centre("node").over(Window.partitionBy("key"))).filter("centre <> node")
+            .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct())
+
+
+def _other_pairs(shared: DataFrame, component: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
+    """Distinct pairs ``a < b`` of nodes that share a key, are in different components and may be similar."""
+    placed = _placed(shared, component)
+    groups = (placed.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("first"), F.max("component").alias("last"))
+              .filter("first <> last").select("key", "size"))
+    split = stored(placed.join(groups, "key"), "open-groups")
+    few = split.filter(F.col("size") <= SMALL_GROUP)
+    left = few.select("key", F.col("node").alias("a"), F.col("component").alias("_a"))
+    right = few.select("key", F.col("node").alias("b"), F.col("component").alias("_b"))
+    pairs = left.join(right, "key").filter("a < b and _a <> _b").select("a", "b")
+
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    many = (split.filter(F.col("size") > SMALL_GROUP).join(sets.select("node", "n_shingles", "short"), "node")
+            .withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                    "own", "node", "component", "n_shingles", "short"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        own, node, component, size = (block.column(c).to_numpy() for c in ("own", "node", "component", "n_shingles"))
+        bits = np.frombuffer(b"".join(block.column("short").to_pylist()), np.uint64).reshape(-1, SHORT_WORDS)
+        low, high = np.flatnonzero(own == block.column("low")[0].as_py()), np.flatnonzero(own == block.column("high")[0].as_py())
+        apart = np.zeros((len(low), len(high)), dtype=np.int32)
+        for k in range(SHORT_WORDS):
+            apart += np.bitwise_count(bits[low, k][:, None] ^ bits[high, k][None])
+        total = size[low][:, None] + size[high][None]
+        near = (apart * (100 + similar.percent) <= total * (100 - similar.percent)) & (component[low][:, None] != component[high][None])
+        i, j = np.nonzero(near)
+        return pa.table({"a": np.minimum(node[low[i]], node[high[j]]), "b": np.maximum(node[low[i]], node[high[j]])})
+
+    return pairs.unionByName(many.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")).distinct()
