@@ -14,6 +14,10 @@ _TAIL = ".,;:!?\n"
 _PROBES = (" Word,", " étude.\n", " straßE", " ǅungla?!")
 
 
+#: Stands for a letter that normalisation takes apart, so that the word may no longer be one.
+_SPLITS = "\0"
+
+
 class _ShownLetters(dict):
     """For each letter's code, its form in the vocabulary: normalised, and one visible character a byte."""
 
@@ -26,7 +30,7 @@ class _ShownLetters(dict):
 
     def __missing__(self, code: int) -> str:
         letter = self._normalizer.normalize_str(chr(code)) if self._normalizer else chr(code)
-        self[code] = self._bytes.pre_tokenize_str(letter)[0][0]
+        self[code] = self._bytes.pre_tokenize_str(letter)[0][0] if len(letter) == 1 else _SPLITS
         return self[code]
 
 
@@ -66,6 +70,8 @@ class WordEncoder:
             shown = bare.translate(self._shown)
         else:
             return self.full(piece)
+        if _SPLITS in shown:
+            return self.full(piece)
         tail = piece[len(word):]
         if tail not in self._tails:
             if len(tail) > 8:
