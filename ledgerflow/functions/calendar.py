@@ -53,22 +53,6 @@ def months_between(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
-def lit_date(d: dt.date | str) -> Column:
-    return F.lit(parse_date(d))
-
-
-def month_start_col(c: Column) -> Column:
-    return F.trunc(c, "month")
-
-
-def days_between_col(start: dt.date, end_exclusive: dt.date) -> Column:
-    """Array of every day in ``[start, end_exclusive)``; empty when the range is empty."""
-    last = end_exclusive - dt.timedelta(days=1)
-    if last < start:
-        return F.array().cast("array<date>")
-    return F.sequence(F.lit(start), F.lit(last), F.expr("interval 1 day"))
-
-
 def date_text(c: Column) -> Column:
     """A date written ``yyyy-MM-dd``."""
     return F.date_format(c, "yyyy-MM-dd")

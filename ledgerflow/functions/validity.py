@@ -24,10 +24,11 @@ def valid_on(df: DataFrame, day: dt.date, start: str = "data_actual_date", end:
 
 
 def overlapping(df: DataFrame, first: dt.date, last: dt.date, start: str, end: str) -> DataFrame:
-    """Rows whose validity intersects ``[first, last]``: a pruning filter before a range join."""
-    return df.where(
-        F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.lit(last)) & (F.col(end) >= F.lit(first))
-    )
+    """Rows whose validity intersects ``[first, last]``: a pruning filter before a range join.
+
+    A version that ends before it starts is never in force.
+    """
+    return df.where((F.col(start) <= F.col(end)) & (F.col(start) <= F.lit(last)) & (F.col(end) >= F.lit(first)))
 
 
 def opened_in_month_col(day: Column, start: str = "data_actual_date") -> Column:
