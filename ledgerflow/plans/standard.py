@@ -201,7 +201,7 @@ def extremes_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extremes of the date given as text, written as CSV and read back from the file."""
     wh = run_warehouse(spark, "extremes-export")
     return transfer.extremes_export(
-        wh, _src(spark, source_dir).postings, EXTREMES_DATE.isoformat(), wh.path("export/project_1_4.csv")
+        wh, _src(spark, source_dir).postings, EXTREMES_DATE.isoformat(), wh.path("export/posting_extremes.csv")
     )
 
 

@@ -21,136 +21,12 @@ def _d(value: dt.date) -> str:
 _ONE = "CAST(1 AS DECIMAL(14,8))"
 
 
-def turnover_sql(
-    start: dt.date | None, end: dt.date | None, *, symmetric_fx: bool = False, all_valid_accounts: bool = False
-) -> str:
-    """Daily turnover for every day of ``[start, end)`` (every posting day when open), one query per leg."""
-    opened = "" if all_valid_accounts else (
-        "AND a.data_actual_date BETWEEN CAST(date_trunc('month', p.oper_date) AS DATE) AND last_day(p.oper_date)"
-    )
-    debit_rate = f"COALESCE(er.reduced_cource, {_ONE})" if symmetric_fx else f"NULLIF(er.reduced_cource, {_ONE})"
-    if start is None or end is None:
-        span = "p.oper_date IS NOT NULL"
-    else:
-        span = f"p.oper_date >= {_d(start)} AND p.oper_date < {_d(end)}"
-    return f"""
-SELECT on_date, account_rk,
-       CAST(SUM(credit_amount) AS DECIMAL(23,8)) AS credit_amount,
-       CAST(SUM(credit_amount_rub) AS DECIMAL(23,8)) AS credit_amount_rub,
-       CAST(SUM(debet_amount) AS DECIMAL(23,8)) AS debet_amount,
-       CAST(SUM(debet_amount_rub) AS DECIMAL(23,8)) AS debet_amount_rub
-FROM (
-  SELECT p.oper_date AS on_date, p.credit_account_rk AS account_rk, p.credit_amount AS credit_amount,
-         p.credit_amount * COALESCE(er.reduced_cource, {_ONE}) AS credit_amount_rub,
-         CAST(NULL AS DECIMAL(23,8)) AS debet_amount, CAST(NULL AS DECIMAL(38,16)) AS debet_amount_rub
-  FROM ft_posting_f p
-  JOIN md_account_d a ON a.account_rk = p.credit_account_rk
-  LEFT JOIN md_exchange_rate_d er ON er.currency_rk = a.currency_rk
-       AND p.oper_date BETWEEN er.data_actual_date AND er.data_actual_end_date
-  WHERE {span}
-    AND p.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date {opened}
-  UNION ALL
-  SELECT p.oper_date, p.debet_account_rk, NULL, NULL, p.debet_amount,
-         p.debet_amount * {debit_rate}
-  FROM ft_posting_f p
-  JOIN md_account_d a ON a.account_rk = p.debet_account_rk
-  LEFT JOIN md_exchange_rate_d er ON er.currency_rk = a.currency_rk
-       AND p.oper_date BETWEEN er.data_actual_date AND er.data_actual_end_date
-  WHERE {span}
-    AND p.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date {opened}
-) legs
-GROUP BY on_date, account_rk
-"""
-
-
 def _month_bounds(d: dt.date) -> tuple[str, str, str]:
     first = d.replace(day=1)
     nxt = (first + dt.timedelta(days=32)).replace(day=1)
     return _d(first), _d(nxt - dt.timedelta(days=1)), _d(nxt)
 
 
-def trial_balance_sql(d: dt.date, *, corrected: bool = False) -> str:
-    """Form 101 for ``d``'s month in the direct form: join everything, then sum."""
-    first, last, _ = _month_bounds(d)
-    following = (d.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
-    turnover = turnover_sql(d.replace(day=1), following, symmetric_fx=corrected, all_valid_accounts=corrected)
-    if corrected:
-        turnover_join = f"""LEFT JOIN (SELECT account_rk, SUM(credit_amount_rub) AS credit_amount_rub,
-                          SUM(debet_amount_rub) AS debet_amount_rub
-                   FROM t GROUP BY account_rk) tr ON tr.account_rk = a.account_rk"""
-    else:
-        turnover_join = f"LEFT JOIN t tr ON tr.account_rk = a.account_rk AND tr.on_date BETWEEN {first} AND {last}"
-    rub = "c.currency_code IN ('643', '810')"
-    val = "c.currency_code NOT IN ('643', '810')"
-    conv = f"b.balance_out * COALESCE(er.reduced_cource, {_ONE})"
-    return f"""
-WITH t AS ({turnover}),
-f AS (
-  SELECT {first} AS from_date, {last} AS to_date, s.chapter, substr(a.account_number, 1, 5) AS ledger_account,
-         a.char_type AS characteristic,
-         CAST(SUM(CASE WHEN {rub} THEN b.balance_out ELSE 0 END) AS DECIMAL(23,8)) AS balance_in_rub,
-         CAST(SUM(CASE WHEN {val} THEN {conv} ELSE 0 END) AS DECIMAL(23,8)) AS balance_in_val,
-         CAST(SUM(CASE WHEN {rub} THEN b.balance_out ELSE {conv} END) AS DECIMAL(23,8)) AS balance_in_total,
-         CAST(SUM(CASE WHEN {rub} THEN tr.debet_amount_rub ELSE 0 END) AS DECIMAL(23,8)) AS turn_deb_rub,
-         CAST(SUM(CASE WHEN {val} THEN tr.debet_amount_rub ELSE 0 END) AS DECIMAL(23,8)) AS turn_deb_val,
-         CAST(SUM(COALESCE(tr.debet_amount_rub, 0)) AS DECIMAL(23,8)) AS turn_deb_total,
-         CAST(SUM(CASE WHEN {rub} THEN tr.credit_amount_rub ELSE 0 END) AS DECIMAL(23,8)) AS turn_cre_rub,
-         CAST(SUM(CASE WHEN {val} THEN tr.credit_amount_rub ELSE 0 END) AS DECIMAL(23,8)) AS turn_cre_val,
-         CAST(SUM(COALESCE(tr.credit_amount_rub, 0)) AS DECIMAL(23,8)) AS turn_cre_total
-  FROM md_ledger_account_s s
-  JOIN md_account_d a ON substr(a.account_number, 1, 5) = CAST(s.ledger_account AS VARCHAR)
-  JOIN md_currency_d c ON c.currency_rk = a.currency_rk
-  LEFT JOIN ft_balance_f b ON b.account_rk = a.account_rk AND b.on_date = {first} - INTERVAL 1 DAY
-  LEFT JOIN md_exchange_rate_d er ON er.currency_rk = a.currency_rk
-       AND {_d(d)} BETWEEN er.data_actual_date AND er.data_actual_end_date
-  {turnover_join}
-  WHERE {_d(d)} BETWEEN s.start_date AND s.end_date
-    AND {_d(d)} BETWEEN a.data_actual_date AND a.data_actual_end_date
-    AND {_d(d)} BETWEEN c.data_actual_date AND c.data_actual_end_date
-  GROUP BY s.chapter, substr(a.account_number, 1, 5), a.char_type
-),
-o AS (
-  SELECT *,
-    CAST(CASE WHEN characteristic = 'A' THEN COALESCE(balance_in_rub,0) - COALESCE(turn_cre_rub,0) + COALESCE(turn_deb_rub,0)
-              WHEN characteristic = 'P' THEN COALESCE(balance_in_rub,0) + COALESCE(turn_cre_rub,0) - COALESCE(turn_deb_rub,0)
-         END AS DECIMAL(23,8)) AS balance_out_rub,
-    CAST(CASE WHEN characteristic = 'A' THEN COALESCE(balance_in_val,0) - COALESCE(turn_cre_val,0) + COALESCE(turn_deb_val,0)
-              WHEN characteristic = 'P' THEN COALESCE(balance_in_val,0) + COALESCE(turn_cre_val,0) - COALESCE(turn_deb_val,0)
-         END AS DECIMAL(23,8)) AS balance_out_val
-  FROM f
-)
-SELECT from_date, to_date, chapter, ledger_account, characteristic,
-  balance_in_rub, CAST(NULL AS DECIMAL(23,8)) AS r_balance_in_rub,
-  balance_in_val, CAST(NULL AS DECIMAL(23,8)) AS r_balance_in_val,
-  balance_in_total, CAST(NULL AS DECIMAL(23,8)) AS r_balance_in_total,
-  turn_deb_rub, CAST(NULL AS DECIMAL(23,8)) AS r_turn_deb_rub,
-  turn_deb_val, CAST(NULL AS DECIMAL(23,8)) AS r_turn_deb_val,
-  turn_deb_total, CAST(NULL AS DECIMAL(23,8)) AS r_turn_deb_total,
-  turn_cre_rub, CAST(NULL AS DECIMAL(23,8)) AS r_turn_cre_rub,
-  turn_cre_val, CAST(NULL AS DECIMAL(23,8)) AS r_turn_cre_val,
-  turn_cre_total, CAST(NULL AS DECIMAL(23,8)) AS r_turn_cre_total,
-  balance_out_rub, CAST(NULL AS DECIMAL(23,8)) AS r_balance_out_rub,
-  balance_out_val, CAST(NULL AS DECIMAL(23,8)) AS r_balance_out_val,
-  CAST(COALESCE(balance_out_val,0) + COALESCE(balance_out_rub,0) AS DECIMAL(23,8)) AS balance_out_total,
-  CAST(NULL AS DECIMAL(23,8)) AS r_balance_out_total
-FROM o
-"""
-
-
-def _months(first: dt.date, last: dt.date) -> list[dt.date]:
-    out, cur = [], first.replace(day=1)
-    while cur <= last.replace(day=1):
-        out.append(cur)
-        cur = (cur + dt.timedelta(days=32)).replace(day=1)
-    return out
-
-
-ACCOUNT_TURNOVER_DAY_SQL = turnover_sql(std.TURNOVER_DAY, std.TURNOVER_DAY + dt.timedelta(days=1))
-TURNOVER_BACKFILL_SQL = turnover_sql(std.BACKFILL_START, std.BACKFILL_END)
-TURNOVER_CORRECTED_SQL = turnover_sql(
-    std.TURNOVER_DAY, std.TURNOVER_DAY + dt.timedelta(days=1), symmetric_fx=True, all_valid_accounts=True
-)
-
 POSTING_LEGS_CONVERTED_SQL = f"""
 SELECT p.oper_date AS on_date, p.credit_account_rk AS account_rk, p.credit_amount,
        CAST(p.credit_amount * COALESCE(er.reduced_cource, {_ONE}) AS DECIMAL(38,16)) AS credit_amount_rub,
@@ -193,60 +69,6 @@ WHERE NOT EXISTS (SELECT 1 FROM md_account_d a WHERE a.account_rk = l.account_rk
 
 _MONTH_FIRST, _MONTH_LAST, _MONTH_NEXT = _month_bounds(std.REPORT_DATE)
 
-ACCOUNT_MONTH_TURNOVER_SQL = f"""
-SELECT account_rk, COUNT(*) AS turnover_rows,
-       CAST(SUM(credit_amount_rub) AS DECIMAL(23,8)) AS credit_amount_rub,
-       CAST(SUM(debet_amount_rub) AS DECIMAL(23,8)) AS debet_amount_rub
-FROM ({turnover_sql(std.REPORT_DATE.replace(day=1), dt.date(2018, 2, 1))}) t
-GROUP BY account_rk
-"""
-
-FILL_AUDIT_MESSAGES_SQL = f"""
-WITH days AS (
-  SELECT CAST(range AS DATE) AS run_date FROM range({_d(std.BACKFILL_START)}, {_d(std.BACKFILL_END)}, INTERVAL 1 DAY)
-),
-n AS (SELECT on_date, COUNT(*) AS rows FROM ({TURNOVER_BACKFILL_SQL}) t GROUP BY on_date),
-c AS (SELECT d.run_date, COALESCE(n.rows, 0) AS rows, strftime(d.run_date, '%Y-%m-%d') AS dt
-      FROM days d LEFT JOIN n ON n.on_date = d.run_date)
-SELECT run_date, 1 AS seq, '[BEGIN] fill(i_OnDate => date ''' || dt || ''');' AS message, 1 AS message_type FROM c
-UNION ALL SELECT run_date, 2, 'delete on_date = ' || dt, 1 FROM c
-UNION ALL SELECT run_date, 3, 'insert', 1 FROM c
-UNION ALL SELECT run_date, 4, '[END] inserted ' || CAST(rows AS VARCHAR) || ' rows.', 1 FROM c
-"""
-
-TRIAL_BALANCE_F101_SQL = trial_balance_sql(std.REPORT_DATE)
-TRIAL_BALANCE_CORRECTED_SQL = trial_balance_sql(std.REPORT_DATE, corrected=True)
-TRIAL_BALANCE_MONTHS_SQL = "\nUNION ALL\n".join(
-    f"SELECT * FROM ({trial_balance_sql(m.replace(day=15))})" for m in _months(std.HISTORY_FIRST, std.HISTORY_LAST)
-)
-
-_MONEY_COLS = [f"{m}_{c}" for m in ("balance_in", "turn_deb", "turn_cre", "balance_out") for c in ("rub", "val", "total")]
-
-CHAPTER_TOTALS_SQL = (
-    "SELECT from_date, chapter, characteristic, "
-    + ", ".join(f"CAST(SUM({c}) AS DECIMAL(23,8)) AS {c}" for c in _MONEY_COLS)
-    + f" FROM ({TRIAL_BALANCE_F101_SQL}) r GROUP BY from_date, chapter, characteristic"
-)
-
-ASSET_LIABILITY_TOTALS_SQL = f"""
-SELECT chapter, assets, liabilities, CAST(assets - liabilities AS DECIMAL(23,8)) AS difference FROM (
-  SELECT chapter,
-    CAST(COALESCE(SUM(CASE WHEN characteristic = 'A' THEN balance_out_total END), 0) AS DECIMAL(23,8)) AS assets,
-    CAST(COALESCE(SUM(CASE WHEN characteristic = 'P' THEN balance_out_total END), 0) AS DECIMAL(23,8)) AS liabilities
-  FROM ({TRIAL_BALANCE_F101_SQL}) r GROUP BY chapter)
-"""
-
-REPORT_MONTH_CONTINUITY_SQL = f"""
-WITH r1 AS ({TRIAL_BALANCE_F101_SQL}), r2 AS ({trial_balance_sql(std.NEXT_REPORT_DATE)})
-SELECT COALESCE(r1.chapter, r2.chapter) AS chapter, COALESCE(r1.ledger_account, r2.ledger_account) AS ledger_account,
-       COALESCE(r1.characteristic, r2.characteristic) AS characteristic,
-       r1.balance_out_total AS prev_out_total, r2.balance_in_total AS next_in_total,
-       CAST(COALESCE(r2.balance_in_total, 0) - COALESCE(r1.balance_out_total, 0) AS DECIMAL(23,8)) AS gap
-FROM r1 FULL JOIN r2 ON r1.chapter IS NOT DISTINCT FROM r2.chapter
-  AND r1.ledger_account IS NOT DISTINCT FROM r2.ledger_account
-  AND r1.characteristic IS NOT DISTINCT FROM r2.characteristic
-"""
-
 
 # -- extremes ------------------------------------------------------------------
 
@@ -488,14 +310,6 @@ tot AS (SELECT SUM(legs) AS total FROM per)
 SELECT account_rk, legs, legs / total AS share FROM per, tot WHERE legs >= 0.01 * total
 """
 
-TOP_ACCOUNTS_BY_TURNOVER_SQL = f"""
-WITH t AS ({turnover_sql(None, None)}),
-m AS (SELECT CAST(date_trunc('month', on_date) AS DATE) AS month_start, account_rk,
-             CAST(SUM(COALESCE(credit_amount_rub, 0) + COALESCE(debet_amount_rub, 0)) AS DECIMAL(23,8)) AS turnover_rub
-      FROM t GROUP BY 1, 2),
-r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month_start ORDER BY turnover_rub DESC, account_rk) AS INTEGER) AS rank FROM m)
-SELECT month_start, rank, account_rk, turnover_rub FROM r WHERE rank <= 10
-"""
 
 _S = _d(std.SNAPSHOT_DATE)
 
@@ -533,32 +347,6 @@ JOIN bal ON bal.account_rk = acc.account_rk
 WHERE cur.currency_code IS NOT NULL AND cur.currency_code NOT IN ('643', '810')
 """
 
-_LEDGER_DAILY = f"""
-SELECT t.on_date, CAST(s.ledger_account AS VARCHAR) AS ledger_account, s.chapter,
-       CAST(SUM(t.credit_amount_rub) AS DECIMAL(23,8)) AS credit_amount_rub,
-       CAST(SUM(t.debet_amount_rub) AS DECIMAL(23,8)) AS debet_amount_rub
-FROM ({TURNOVER_BACKFILL_SQL}) t
-JOIN md_account_d a ON a.account_rk = t.account_rk AND t.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
-JOIN md_ledger_account_s s ON CAST(s.ledger_account AS VARCHAR) = substr(a.account_number, 1, 5)
-     AND t.on_date BETWEEN s.start_date AND s.end_date
-GROUP BY 1, 2, 3
-"""
-
-LEDGER_TURNOVER_DAILY_SQL = _LEDGER_DAILY
-
-TURNOVER_TREND_FIT_SQL = f"""
-WITH daily AS ({_LEDGER_DAILY}),
-lines AS (SELECT DISTINCT ledger_account, chapter FROM daily),
-cal AS (SELECT CAST(unnest(generate_series({_d(std.BACKFILL_START)}, {_d(std.BACKFILL_END)} - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day),
-grid AS (SELECT l.ledger_account, l.chapter, cal.day,
-                CAST(cal.day - {_d(std.BACKFILL_START)} AS DOUBLE) AS x,
-                CAST(COALESCE(d.credit_amount_rub, 0) + COALESCE(d.debet_amount_rub, 0) AS DOUBLE) AS y
-         FROM lines l CROSS JOIN cal
-         LEFT JOIN daily d ON d.ledger_account = l.ledger_account AND d.chapter IS NOT DISTINCT FROM l.chapter AND d.on_date = cal.day)
-SELECT ledger_account, chapter, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
-       CAST(COUNT(*) AS INTEGER) AS days
-FROM grid GROUP BY ledger_account, chapter
-"""
 
 _ELIGIBLE = f"""
 ver AS (SELECT account_rk, MIN(char_type) AS char_type FROM md_account_d a WHERE {_valid('a', day=_S1)}
@@ -599,7 +387,6 @@ FROM ver JOIN op USING (account_rk) CROSS JOIN cal
 WHERE ver.char_type IN ('A', 'P')
 """
 
-CSV_ROUND_TRIP_SQL = TRIAL_BALANCE_F101_SQL
 
 # -- uploads ---------------------------------------------------------------------
 
@@ -651,7 +438,6 @@ def _fill_columns() -> list[str]:
 UPLOAD_CONFORM_SQL = _upload_sql(_fill_columns())
 UPLOAD_PARSED_SQL = _upload_sql(_report_columns())
 
-F101_UPLOAD_RECONCILE_SQL = f"SELECT * FROM ({UPLOAD_PARSED_SQL}) EXCEPT SELECT * FROM ({TRIAL_BALANCE_F101_SQL})"
 
 UPLOAD_VALUE_ERRORS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, {c} AS bad_value, COUNT(*) AS occurrences FROM f101_upload WHERE {_fails(c)} GROUP BY {c}"
@@ -708,24 +494,6 @@ SELECT account_rk, on_date, COUNT(*) AS snapshots, COUNT(DISTINCT balance_out) A
 FROM ft_balance_f GROUP BY account_rk, on_date HAVING COUNT(*) >= 2
 """
 
-OPENING_WEIGHTS_SQL = f"""
-WITH t AS ({turnover_sql(std.REPORT_DATE.replace(day=1), dt.date(2018, 2, 1))}),
-acc AS (
-  SELECT a.account_rk, a.currency_rk, substr(a.account_number, 1, 5) AS ledger_account
-  FROM md_ledger_account_s s
-  JOIN md_account_d a ON substr(a.account_number, 1, 5) = CAST(s.ledger_account AS VARCHAR)
-  JOIN md_currency_d c ON c.currency_rk = a.currency_rk
-  WHERE {_valid('s', 'start_date', 'end_date')} AND {_valid('a')} AND {_valid('c')}),
-w AS (
-  SELECT acc.account_rk, acc.ledger_account,
-         (SELECT COUNT(*) FROM t WHERE t.account_rk = acc.account_rk) AS turnover_rows,
-         (SELECT COUNT(*) FROM md_exchange_rate_d er WHERE er.currency_rk = acc.currency_rk AND {_valid('er')}) AS rate_versions
-  FROM acc)
-SELECT account_rk, ledger_account, turnover_rows, rate_versions,
-       greatest(turnover_rows, 1) * greatest(rate_versions, 1) AS opening_weight
-FROM w
-"""
-
 
 MISSING_MONTH_END_SNAPSHOTS_SQL = """
 WITH me AS (SELECT DISTINCT account_rk, on_date FROM ft_balance_f WHERE on_date = last_day(on_date)),
