@@ -5,7 +5,7 @@
     python -m ledgerflow months    --sources DIR --warehouse DIR --first 2017-10-01 --last 2018-06-30
     python -m ledgerflow extremes  --sources DIR --warehouse DIR --date 2018-01-16 --out DIR
     python -m ledgerflow export    --warehouse DIR --date 2018-01-15 --out DIR
-    python -m ledgerflow reconcile --sources DIR --warehouse DIR --date 2018-01-15 --upload FILE.parquet
+    python -m ledgerflow reconcile --sources DIR --warehouse DIR --date 2018-01-15 --upload FILE.csv
 
 The session comes from ``spark-submit`` (or a local one with ``--master``);
 ``spark.checkpoint.dir`` should name a shared folder.
@@ -18,6 +18,7 @@ import argparse
 from ledgerflow.functions.calendar import parse_date
 from ledgerflow.plans import jobs, transfer
 from ledgerflow.session import build_session
+from ledgerflow.sources.csv_io import read_csv_text
 from ledgerflow.sources.marts import Warehouse
 from ledgerflow.sources.tables import read_sources
 
@@ -64,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "reconcile":
         src = read_sources(spark, args.sources)
         jobs.fill_report(src, wh, parse_date(args.date))
-        upload = spark.read.parquet(args.upload)
+        upload = spark.read.parquet(args.upload) if args.upload.endswith(".parquet") else read_csv_text(spark, args.upload)
         changed = transfer.reconcile_upload(
             wh, upload, jobs.report_month(wh, parse_date(args.date)),
             wh.path("dma/dm_f101_round_f_v2"), wh.path("dma/dm_f101_round_f_v2_quarantine"),

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
-import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -40,12 +38,6 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow", **ext
     return builder.getOrCreate()
 
 
-def apply_ledger_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable ledger settings to an existing session."""
-    for key, value in LEDGER_CONF.items():
-        spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
@@ -65,33 +57,3 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ledger jobs that keep state")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, for jobs that run Python on executors.
-
-    A zip of the package is written once per session under the checkpoint
-    folder (shared by the cluster) and added with ``addPyFile``.  Where the
-    package is installed on the executors already this is harmless.
-    """
-    global _SHIPPED
-    sc = spark.sparkContext
-    key = id(sc)
-    if _SHIPPED == key:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{checkpoint_root(spark)}/ledgerflow-code-{uuid.uuid4().hex[:8]}.zip"
-    if "://" in target and not target.startswith("file:"):
-        raise RuntimeError("install the ledgerflow package on the executors to run its Python stages")
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    with zipfile.ZipFile(local_target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(local_target)
-    _SHIPPED = key
-
-
-_SHIPPED: int | None = None

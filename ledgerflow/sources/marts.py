@@ -24,12 +24,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerflow.operators.audit import audit_rows, stored_max
 from ledgerflow.sources import schemas
 
 
 ROWS_PER_FILE = 2_000_000
+#: Log rows of stream batches, each batch in a folder of its own.
+BATCH_LOG = StructType([*schemas.AUDIT_LOG.fields, StructField("batch", StringType())])
 
 
 class Warehouse:
@@ -54,6 +57,10 @@ class Warehouse:
     def audit_path(self) -> str:
         return self.path("dma/lg_messages")
 
+    @property
+    def batch_log_path(self) -> str:
+        return self.path("dma/lg_messages_of_streams")
+
     @property
     def transfer_log_path(self) -> str:
         return self.path("dma/import_export_logs")
@@ -73,6 +80,7 @@ class Warehouse:
         self.create_table(self.turnover_path, schemas.TURNOVER, "on_date")
         self.create_table(self.report_path, schemas.REPORT, "from_date")
         self.create_table(self.audit_path, schemas.AUDIT_LOG)
+        self.create_table(self.batch_log_path, BATCH_LOG, "batch")
         self.create_table(self.transfer_log_path, schemas.TRANSFER_LOG)
 
     # -- reading ----------------------------------------------------------
@@ -87,7 +95,17 @@ class Warehouse:
         return self.read(self.report_path, schemas.REPORT)
 
     def audit_log(self) -> DataFrame:
-        return self.read(self.audit_path, schemas.AUDIT_LOG)
+        """The log rows of all jobs and of all stream batches."""
+        return self.read(self.audit_path, schemas.AUDIT_LOG).unionByName(self.read(self.batch_log_path, schemas.AUDIT_LOG))
+
+    def write_batch_log(self, messages: DataFrame, batch: str) -> None:
+        """Log the messages of a stream batch, with ids from their ``position``; a replay rewrites the same ids."""
+        logged = self.spark.read.schema(BATCH_LOG).parquet(self.batch_log_path)
+        first = logged.where(F.col("batch") == batch).agg(F.min("record_id")).first()[0]
+        if first is None:
+            first = stored_max(self.audit_log(), "record_id") + 1
+        rows = audit_rows(messages, ["run_date", "seq"], first, self.spark, offset="position")
+        rows.select(*schemas.AUDIT_LOG.names).write.mode("overwrite").parquet(f"{self.batch_log_path}/batch={batch}")
 
     def transfer_log(self) -> DataFrame:
         return self.read(self.transfer_log_path, schemas.TRANSFER_LOG)

@@ -19,13 +19,10 @@ idempotently keyed by its batch id, so a replayed batch changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerflow.operators.audit import fill_messages
@@ -33,9 +30,8 @@ from ledgerflow.operators.extremes import extremes_all_dates
 from ledgerflow.operators.quality import POSTING_KEY, late_postings
 from ledgerflow.operators.trial_balance import trial_balance
 from ledgerflow.operators.turnover import account_turnover
-from ledgerflow.plans.jobs import append_audit, period_counts_frame
+from ledgerflow.plans.jobs import period_counts_frame
 from ledgerflow.functions.calendar import month_start
-from ledgerflow.session import ship_package
 from ledgerflow.sources import schemas
 from ledgerflow.sources.marts import Warehouse
 from ledgerflow.sources.tables import LedgerSources
@@ -54,11 +50,11 @@ def _trigger(writer, available_now: bool, interval: str):
 
 
 class PostingStore:
-    """All postings received so far, one folder per stream batch.
+    """All postings received so far, one folder per stream batch and in it one per operation day.
 
     Writing a batch overwrites its own folder, so a replayed batch leaves the
-    store as it was.  Reads filter on ``oper_date``, which Parquet statistics
-    use to skip row groups of other days.
+    store as it was.  Reads that filter on ``oper_date`` open only the folders
+    of those days.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "dds/ft_posting_f_stream"):
@@ -68,12 +64,13 @@ class PostingStore:
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Write the batch to its own folder (replacing a replayed one) and return the landed rows."""
         folder = f"{self.path}/batch_id={batch_id}"
-        batch.select(*schemas.POSTING.names).write.mode("overwrite").parquet(folder)
-        return self.warehouse.spark.read.schema(schemas.POSTING).parquet(folder)
+        (batch.select(*schemas.POSTING.names).repartition("oper_date")
+         .write.mode("overwrite").partitionBy("oper_date").parquet(folder))
+        return self.warehouse.spark.read.schema(schemas.POSTING).parquet(folder).select(*schemas.POSTING.names)
 
     def postings(self) -> DataFrame:
         schema = StructType(list(schemas.POSTING.fields) + [StructField("batch_id", LongType(), True)])
-        return self.warehouse.spark.read.schema(schema).parquet(self.path).drop("batch_id")
+        return self.warehouse.spark.read.schema(schema).parquet(self.path).select(*schemas.POSTING.names)
 
 
 def touched_days(batch: DataFrame) -> list[dt.date]:
@@ -81,21 +78,21 @@ def touched_days(batch: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in batch.where(F.col("oper_date").isNotNull()).select("oper_date").distinct().collect())
 
 
-def refresh_days(src: LedgerSources, warehouse: Warehouse, postings: DataFrame, days: list[dt.date]) -> dict:
-    """Recompute and replace the given turnover days from ``postings``; log one fill per day."""
+def refresh_days(src: LedgerSources, warehouse: Warehouse, postings: DataFrame, days: list[dt.date], batch: str) -> dict:
+    """Recompute and replace the given turnover days from ``postings``; log one fill per day under the batch's name."""
     if not days:
         return {}
     wanted = postings.where(F.col("oper_date").isin(days))
     result = account_turnover(wanted, src.accounts, src.rates, days[0], days[-1] + dt.timedelta(days=1))
     counts = warehouse.replace_days(result, days)
-    append_audit(warehouse, fill_messages(period_counts_frame(warehouse.spark, counts)), ["run_date", "seq"], offset="position")
+    warehouse.write_batch_log(fill_messages(period_counts_frame(warehouse.spark, counts)), batch)
     return counts
 
 
 def turnover_batch_handler(src: LedgerSources, warehouse: Warehouse, store: PostingStore):
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = store.land(batch, batch_id)
-        refresh_days(src, warehouse, store.postings(), touched_days(landed))
+        refresh_days(src, warehouse, store.postings(), touched_days(landed), f"turnover-{batch_id}")
 
     return handle
 
@@ -118,11 +115,11 @@ def start_turnover_stream(
     return _trigger(writer, available_now, interval).start()
 
 
-def rebuild_report(src: LedgerSources, warehouse: Warehouse, d: dt.date) -> int:
-    """Rebuild the report month of ``d`` from the stored turnover mart and log it."""
+def rebuild_report(src: LedgerSources, warehouse: Warehouse, d: dt.date, batch: str) -> int:
+    """Rebuild the report month of ``d`` from the stored turnover mart and log it under the batch's name."""
     report = trial_balance(src, warehouse.turnover(), d)
     n = warehouse.replace_months(report, [month_start(d)])[month_start(d)]
-    append_audit(warehouse, fill_messages(period_counts_frame(warehouse.spark, {d: n})), ["run_date", "seq"], offset="position")
+    warehouse.write_batch_log(fill_messages(period_counts_frame(warehouse.spark, {d: n})), batch)
     return n
 
 
@@ -143,7 +140,7 @@ def start_report_refresh(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         refresh(batch, batch_id)
-        rebuild_report(src, warehouse, d)
+        rebuild_report(src, warehouse, d, f"report-{batch_id}")
 
     writer = postings.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -202,24 +199,6 @@ def start_late_alerts(
     return _trigger(writer, available_now, interval).start()
 
 
-DEDUP_OUTPUT = "oper_date date, credit_account_rk bigint, debet_account_rk bigint, credit_amount decimal(23,8), debet_amount decimal(23,8), loaded_at timestamp_ntz"
-
-
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a posting the first time it is seen, with its earliest ``loaded_at``; remember it."""
-    earliest = None
-    for chunk in batches:
-        low = chunk["loaded_at"].min()
-        if earliest is None or (pd.notna(low) and low < earliest):
-            earliest = low
-    if state.exists:
-        return
-    state.update((True,))
-    row = dict(zip(POSTING_KEY, key))
-    row["loaded_at"] = earliest
-    yield pd.DataFrame([row])
-
-
 def dedup_path(warehouse: Warehouse) -> str:
     return warehouse.path("dds/ft_posting_f_dedup")
 
@@ -232,20 +211,28 @@ def start_posting_dedup(
     available_now: bool = False,
     interval: str = "60 seconds",
 ) -> StreamingQuery:
-    """Drop repeated postings, keeping the first arrival of each; state holds every posting seen."""
-    ship_package(postings.sparkSession)
-    deduped = postings.groupBy(*POSTING_KEY).applyInPandasWithState(
-        _first_arrival, DEDUP_OUTPUT, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        deduped.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", dedup_path(warehouse))
-        .option("checkpointLocation", checkpoint)
-    )
+    """Drop repeated postings, keeping the earliest arrival of each; state holds every posting seen.
+
+    Each batch writes the postings whose earliest arrival it set or lowered to
+    a folder of its own, so a replay changes nothing; read them with
+    ``deduplicated_postings``.
+    """
+    path = dedup_path(warehouse)
+    earliest = postings.groupBy(*POSTING_KEY).agg(F.min("loaded_at").alias("loaded_at"))
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    writer = earliest.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
+def deduplicated_postings(warehouse: Warehouse) -> DataFrame:
+    """Every posting once, with the earliest arrival that any batch has found."""
+    rows = read_sink(warehouse.spark, dedup_path(warehouse), schemas.POSTING)
+    return rows.groupBy(*POSTING_KEY).agg(F.min("loaded_at").alias("loaded_at")).select(*schemas.POSTING.names)
+
+
 def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows committed by a file sink, in the declared column order."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -192,3 +192,14 @@ def test_marts_register_in_catalog(spark, sf0001, scratch):
     assert n == jobs.report_month(wh, dt.date(2018, 1, 15)).count() > 0
     cols = [(r.column_name, r.data_type) for r in describe_columns(wh.turnover()).orderBy("ordinal_position").collect()]
     assert cols[0] == ("on_date", "date") and cols[2] == ("credit_amount", "decimal(23,8)")
+
+
+def test_csv_keeps_empty_text_and_null_apart(spark, scratch):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from ledgerflow.sources.csv_io import export_csv, import_csv
+
+    schema = StructType([StructField("k", StringType()), StructField("v", StringType())])
+    rows = [("a", ""), ("b", None), ("c", 'say "x", y'), ("d", "two\nlines")]
+    export_csv(spark.createDataFrame(rows, schema), scratch + "/text")
+    assert {tuple(r) for r in import_csv(spark, scratch + "/text", schema, multiLine="true").collect()} == set(rows)

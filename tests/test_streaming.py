@@ -29,7 +29,9 @@ def test_turnover_batch_replay_changes_nothing(spark, sf0001, scratch):
     batch = src.postings.where(F.col("oper_date") < F.lit(dt.date(2017, 11, 1)))
     handle(batch, 0)
     first = wh.turnover().collect()
+    log = wh.audit_log().select("record_id", "message").sort("record_id").collect()
     handle(batch, 0)
+    assert log and wh.audit_log().select("record_id", "message").sort("record_id").collect() == log
     assert sorted(map(tuple, wh.turnover().collect())) == sorted(map(tuple, first))
     expected = account_turnover(batch, src.accounts, src.rates, dt.date(2017, 10, 1), dt.date(2017, 11, 1))
     assert _same(wh.turnover(), expected)
@@ -58,3 +60,18 @@ def test_streams_resume_and_equal_batch(spark, sf0001, scratch):
     assert _same(wh.read(stream.extremes_path(wh), schemas.EXTREMES), extremes_all_dates(src.postings))
     alerts = stream.read_sink(spark, stream.late_alerts_path(wh), schemas.LATE_POSTING)
     assert _same(alerts, late_postings(src.postings))
+
+
+def test_dedup_keeps_the_earliest_arrival_whatever_the_batches(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    landing = os.path.join(scratch, "landing")
+    # one made-up posting, whose later copy arrives first, and one with NULLs
+    for name, hour in (("a", 9), ("b", 3)):
+        rows = [(dt.date(2018, 1, 5), 1, 2, None, None, dt.datetime(2018, 1, 6, hour)),
+                (None, None, 2, None, None, dt.datetime(2018, 1, 7, hour))]
+        spark.createDataFrame(rows, "oper_date date, credit_account_rk long, debet_account_rk long, credit_amount decimal(23,8), "
+                              "debet_amount decimal(23,8), loaded_at timestamp_ntz").select(*schemas.POSTING.names).write.parquet(os.path.join(landing, name))
+        postings = stream.read_posting_stream(spark, os.path.join(landing, "*"))
+        stream.start_posting_dedup(postings, wh, os.path.join(scratch, "ck"), available_now=True).awaitTermination()
+    found = {(r.oper_date, r.loaded_at) for r in stream.deduplicated_postings(wh).collect()}
+    assert found == {(dt.date(2018, 1, 5), dt.datetime(2018, 1, 6, 3)), (None, dt.datetime(2018, 1, 7, 3))}

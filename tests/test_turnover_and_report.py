@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.trial_balance import trial_balance
@@ -133,3 +134,20 @@ def test_months_share_one_plan(spark, sf0001):
     for table in ("ft_posting_f", "ft_balance_f"):
         assert plan.count(f"{table}.parquet") == 1, table
     assert plan.count("md_account_d.parquet") == 2  # once for turnover versions, once for report versions
+
+
+def test_a_rate_version_that_ends_before_it_starts_never_matches(spark, sf0001):
+    src = read_sources(spark, sf0001)
+    bad = src.rates.limit(1).withColumn("data_actual_date", F.lit(dt.date(2018, 1, 20))).withColumn("data_actual_end_date", F.lit(dt.date(2018, 1, 10)))
+    plain = account_turnover(src.postings, src.accounts, src.rates, *JAN)
+    odd = account_turnover(src.postings, src.accounts, src.rates.unionByName(bad), *JAN)
+    assert plain.exceptAll(odd).count() == 0 and odd.exceptAll(plain).count() == 0
+
+
+def test_a_failed_fill_leaves_begin_and_delete_in_the_log(spark, sf0001, scratch):
+    src, wh = read_sources(spark, sf0001), Warehouse(spark, scratch)
+    broken = src.postings.withColumn("credit_amount", F.raise_error("made-up failure").cast("decimal(23,8)"))
+    failing = src.__class__(broken, src.balances, src.accounts, src.currencies, src.rates, src.ledger)
+    with pytest.raises(Exception, match="made-up failure"):
+        jobs.fill_turnover(failing, wh, dt.date(2018, 1, 15), dt.date(2018, 1, 16))
+    assert [r.message.split(" ")[0] for r in wh.audit_log().sort("record_id").collect()] == ["[BEGIN]", "delete"]
