@@ -1,17 +1,19 @@
 """Documents whose sets of word n-grams are nearly the same, by a join of parity sketches.
 
 The Jaccard similarity of two sets bounds how many elements they may differ in,
-given their sizes.  A document's sketch has one bit more 64-bit words than that
-bound for its band of sizes; each n-gram flips one bit of one word.  The bits in
-which two sketches differ are thus at most the elements in which the sets
-differ, and of more words than differences at least one must be equal.  Joining
-on single words finds every similar pair; the full sets then decide.
+given their sizes.  A document's sketch has more 64-bit words than that bound for
+its band of sizes, and the hash of each n-gram is XORed into one of them.  The
+words in which two sketches differ are thus at most as many as the elements in
+which the sets differ, so at least one word must be equal.  Joining on single
+words finds every similar pair; the full sets then decide.
 
 Each band has some spare words.  A document may therefore leave out the empty
 words of its sketch, which would bring many strangers together, unless they are
 more than the spare ones.  The spare words also mean that similar documents
-agree in several words, so documents that share fewer with all others together
-are out before any text is compared.
+agree in several words.  Documents that share fewer with all others together are
+out before any text is compared, and each of the rest may leave out its most
+common words, one fewer than it must share: the rarest word that a similar pair
+has in common always stays.
 
 Equal sets are one node.  Within a group of nodes that share a word only links
 to a few centres are checked first; what they connect needs no further
@@ -95,14 +97,14 @@ def _sketch_keys(row: np.ndarray, shingles: np.ndarray, size: np.ndarray, simila
     for band, takes_part in ((own, size > 0), (own + 1, (size > 0) & (100 * size >= similar.percent * edges[own + 1]))):
         bound = similar.differences(edges[band + 1] - 1)
         takes_part = takes_part & (bound > 0)  # sets that may not differ at all are equal, and already one node
-        spare = bound // (4 if similar.percent >= 85 else 8) + 1
+        spare = bound // 4 + 1
         n_words = np.where(takes_part, bound + 1 + spare, 0)
         first = np.concatenate([[0], np.cumsum(n_words)])
         used = takes_part[row]
         r, h = row[used], shingles[used]
         word = first[r] + ((h >> np.uint64(32)) * n_words[r].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         bits = np.zeros(first[-1], dtype=np.uint64)
-        np.bitwise_xor.at(bits, word, np.uint64(1) << (h & np.uint64(63)))
+        np.bitwise_xor.at(bits, word, h)
         empty = bits == 0
         owner = np.repeat(np.arange(len(size)), n_words)
         keeps_empty = np.bincount(owner[empty], minlength=len(size)) > spare
@@ -189,10 +191,14 @@ def near_duplicates(docs: DataFrame, similar: Similarity = Similarity()) -> Data
     keys = sketches.select("node", F.explode("keys").alias("key"))
     group = Window.partitionBy("key")
     in_groups = stored(keys.withColumn("first", F.min("node").over(group)).withColumn("last", F.max("node").over(group))
-                       .filter("first <> last").select("key", "node").distinct(), "shared-words")
+                       .withColumn("size", F.count("*").over(group))
+                       .filter("first <> last").select("key", "node", "size").distinct(), "shared-words")
     agreeing = in_groups.groupBy("node").agg(F.count("*").alias("n"))
-    asked = stored(members.join(agreeing, "node").filter("n >= needed").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "asked")
-    shared = stored(in_groups.join(asked.select("node"), "node", "left_semi"), "shared-words")
+    asked = stored(members.join(agreeing, "node").filter("n >= needed")
+                   .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("needed").alias("needed")), "asked")
+    most_common = Window.partitionBy("node").orderBy(F.desc("size"), "key")
+    shared = stored(in_groups.join(asked.select("node", "needed"), "node").withColumn("place", F.row_number().over(most_common))
+                    .filter("place >= needed").select("key", "node"), "rarer-words")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(asked.select("doc_id"), "doc_id", "left_semi")
     sets = stored(shingle_sets(texts, similar).select("node", "n_shingles", "shingles", "short"), "shingle-sets")
 
