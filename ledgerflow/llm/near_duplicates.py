@@ -39,7 +39,7 @@ from ledgerflow.llm.repetition import repeats
 
 
 #: Groups of more nodes are compared within tasks, in blocks of about ``BLOCK`` nodes.
-SMALL_GROUP, BLOCK = 32, 1500
+SMALL_GROUP, BLOCK = 32, 6000
 #: 64-bit words of the short sketch.
 SHORT_WORDS = 16
 
@@ -258,12 +258,16 @@ def _other_pairs(shared: DataFrame, component: DataFrame, sets: DataFrame, simil
         own, node, component, size = (block.column(c).to_numpy() for c in ("own", "node", "component", "n_shingles"))
         bits = np.frombuffer(b"".join(block.column("short").to_pylist()), np.uint64).reshape(-1, SHORT_WORDS)
         low, high = np.flatnonzero(own == block.column("low")[0].as_py()), np.flatnonzero(own == block.column("high")[0].as_py())
-        apart = np.zeros((len(low), len(high)), dtype=np.int32)
-        for k in range(SHORT_WORDS):
-            apart += np.bitwise_count(bits[low, k][:, None] ^ bits[high, k][None])
-        total = size[low][:, None] + size[high][None]
-        near = (apart * (100 + similar.percent) <= total * (100 - similar.percent)) & (component[low][:, None] != component[high][None])
-        i, j = np.nonzero(near)
-        return pa.table({"a": np.minimum(node[low[i]], node[high[j]]), "b": np.maximum(node[low[i]], node[high[j]])})
+        found = []
+        for strip in np.array_split(low, len(low) // 512 + 1):
+            apart = np.zeros((len(strip), len(high)), dtype=np.int32)
+            for k in range(SHORT_WORDS):
+                apart += np.bitwise_count(bits[strip, k][:, None] ^ bits[high, k][None])
+            total = size[strip][:, None] + size[high][None]
+            near = (apart * (100 + similar.percent) <= total * (100 - similar.percent)) & (component[strip][:, None] != component[high][None])
+            i, j = np.nonzero(near)
+            found.append((node[strip[i]], node[high[j]]))
+        a, b = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     return pairs.unionByName(many.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")).distinct()
