@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.session import checkpoint_root
 
+#: Spark's setting that removes the shuffle files of a query as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path of its own for this run, under ``spark.checkpoint.dir``."""
@@ -18,9 +21,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
 
     This cuts the lineage: whatever follows survives the loss of an executor
-    without computing ``df`` again.
+    without computing ``df`` again.  Nothing reads the shuffle files of the write
+    after it, so they are removed at once.
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
