@@ -141,6 +141,30 @@ def account_version_overlaps(accounts: DataFrame) -> DataFrame:
     )
 
 
+def merge_account_versions(accounts: DataFrame) -> DataFrame:
+    """One row per unbroken period in which an account keeps its number, type and currency.
+
+    ``versions`` counts the rows merged.  Rows that are never in force are left
+    out; periods with different attributes stay apart even where they overlap.
+    """
+    keys = ["account_rk", "account_number", "char_type", "currency_rk"]
+    in_order = Window.partitionBy(*keys).orderBy("data_actual_date", "data_actual_end_date")
+    covered_until = F.max("data_actual_end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_gap = F.coalesce(F.datediff("data_actual_date", covered_until) > 1, F.lit(True))
+    return (
+        accounts.where(F.col("data_actual_date") <= F.col("data_actual_end_date"))
+        .withColumn("_after_gap", after_gap.cast("int"))
+        .withColumn("_period", F.sum("_after_gap").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "_period")
+        .agg(
+            F.min("data_actual_date").alias("data_actual_date"),
+            F.max("data_actual_end_date").alias("data_actual_end_date"),
+            F.count(F.lit(1)).alias("versions"),
+        )
+        .drop("_period")
+    )
+
+
 def account_number_check(accounts: DataFrame, currencies: DataFrame) -> DataFrame:
     """Account versions whose number is malformed or disagrees with the account's currency.
 

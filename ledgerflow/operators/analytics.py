@@ -63,17 +63,21 @@ def daily_posting_stats(postings: DataFrame) -> DataFrame:
 def posting_amount_quantiles(postings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of credit amounts per day.
 
-    ``percentile_approx`` returns amounts of the day whose rank is within
-    ``n / accuracy`` of the exact rank; its sketches merge map-side.
+    ``percentile_approx`` finds an amount of the day whose rank is within
+    ``n / accuracy`` of the exact rank; its sketches merge map-side but hold
+    doubles, so a second pass looks up the stored amount behind each.  The
+    quantiles are one row per day, which bounds their broadcast.
     """
-    amounts = postings.where(F.col("oper_date").isNotNull() & F.col("credit_amount").isNotNull())
-    q = F.percentile_approx("credit_amount", [0.5, 0.9, 0.99], accuracy)
-    return amounts.groupBy("oper_date").agg(F.count(F.lit(1)).alias("amounts"), q.alias("q")).select(
-        "oper_date",
-        "amounts",
-        F.col("q")[0].cast(MONEY).alias("p50"),
-        F.col("q")[1].cast(MONEY).alias("p90"),
-        F.col("q")[2].cast(MONEY).alias("p99"),
+    amounts = postings.where(F.col("oper_date").isNotNull() & F.col("credit_amount").isNotNull()).select(
+        "oper_date", "credit_amount", F.col("credit_amount").cast("double").alias("_double")
+    )
+    q = F.percentile_approx("_double", [0.5, 0.9, 0.99], accuracy)
+    days = amounts.groupBy("oper_date").agg(F.count(F.lit(1)).alias("amounts"), q.alias("_q"))
+    return amounts.join(F.broadcast(days), "oper_date").groupBy("oper_date", "amounts").agg(
+        *[
+            F.min(F.when(F.col("_double") == F.col("_q")[i], F.col("credit_amount"))).cast(MONEY).alias(name)
+            for i, name in enumerate(["p50", "p90", "p99"])
+        ]
     )
 
 

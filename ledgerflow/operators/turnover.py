@@ -26,6 +26,8 @@ rate version afterwards equals converting every leg and summing, digit for digit
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -226,3 +228,25 @@ def dropped_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         F.when(F.col("side") == "credit", F.col("credit_amount")).otherwise(F.col("debet_amount")).alias("amount"),
         F.when(F.col("opened").isNull(), F.lit("no_account")).otherwise(F.lit("not_opened_in_month")).alias("reason"),
     )
+
+
+def turnover_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored turnover rows that differ from freshly computed ones, with the amounts of both.
+
+    ``drift`` is ``missing`` without a stored row, ``stale`` without a fresh one,
+    else ``changed``.  The days listed need another fill.
+    """
+    keys = ["on_date", "account_rk"]
+    amounts = [c for c in TURNOVER.names if c not in keys]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*keys, F.lit(True).alias(f"in_{name}"), *[F.col(c).alias(f"{name}_{c}") for c in amounts])
+
+    both = side(stored, "stored").join(side(fresh, "fresh"), keys, "full")
+    equal = reduce(and_, [F.col(f"stored_{c}").eqNullSafe(F.col(f"fresh_{c}")) for c in amounts])
+    drift = (
+        F.when(F.col("in_stored").isNull(), "missing").when(F.col("in_fresh").isNull(), "stale").when(~equal, "changed")
+    )
+    return both.withColumn("drift", drift).where("drift is not null").select(
+        *keys, "drift", *[f"{name}_{c}" for name in ("stored", "fresh") for c in amounts]
+    )

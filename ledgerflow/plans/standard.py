@@ -25,6 +25,7 @@ from ledgerflow.operators import audit as au
 from ledgerflow.operators import extremes as ex
 from ledgerflow.operators import quality as qa
 from ledgerflow.operators import rates as rt
+from ledgerflow.operators import statements as st
 from ledgerflow.operators import trial_balance as tb
 from ledgerflow.operators import turnover as to
 from ledgerflow.operators import upload as up
@@ -521,3 +522,26 @@ def missing_month_end_snapshots(spark: SparkSession, source_dir: str) -> DataFra
 def currency_code_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Currencies whose code changed across versions, with each code's span."""
     return qa.currency_code_changes(_src(spark, source_dir).currencies)
+
+
+# -- accounts through time --------------------------------------------------
+
+
+def account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly statement of every account, line by line with the running balance."""
+    return st.account_statements(_src(spark, source_dir))
+
+
+def missing_balances_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end balances that the snapshots lack, rebuilt from the last snapshot and the postings since."""
+    return st.rebuild_missing_balances(_src(spark, source_dir))
+
+
+def ledger_correspondence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly roubles between each debited and each credited ledger account."""
+    return st.ledger_correspondence(_src(spark, source_dir))
+
+
+def account_versions_merged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account versions with those merged that changed nothing."""
+    return acc.merge_account_versions(_src(spark, source_dir).accounts)
