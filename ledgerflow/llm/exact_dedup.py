@@ -101,6 +101,8 @@ def deduplicate_files(spark: SparkSession, path: str, digest: Callable[[Column],
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # every partition has a store of its own, which would reserve several MB of disk however little it holds
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     docs = spark.read.parquet(path)
     reader = session.readStream.schema(docs.schema)
     if files_per_batch:
