@@ -484,6 +484,7 @@ def message_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the requested messages' chunks to a copy of the stored audit log; return the new rows."""
     wh = run_warehouse(spark, "audit-append")
+    wh.create_marts()
     wh.append(_stored_log(spark, source_dir), wh.audit_path, schemas.AUDIT_LOG)
     new_rows = au.request_chunks_for_log(_requests(spark, source_dir), wh.audit_log())
     staged = wh.stage(new_rows.select(*schemas.AUDIT_LOG.names), "audit")
