@@ -19,7 +19,9 @@ Equal sets are one node.  Within a group of nodes that share a word only links
 to a few centres are checked first; what they connect needs no further
 comparison, and only pairs across different components are then checked one by
 one.  In large groups these are compared by short sketches, in blocks, and only
-pairs whose sketches differ little enough leave the task.
+pairs whose sketches differ little enough leave the task.  Similar texts meet in
+many groups, so a group leaves a pair out when the texts are seen to share a
+group with a smaller key, which reports it.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ from ledgerflow.llm.repetition import repeats
 SMALL_GROUP, BLOCK = 32, 6000
 #: 64-bit words of the short sketch.
 SHORT_WORDS = 16
+#: Keys that a node carries into each block, to tell which of its pairs another block reports.
+CARRIED = 16
 
 
 @dataclass(frozen=True)
@@ -236,6 +240,16 @@ def _pairs_with_centre(shared: DataFrame, component: DataFrame | None, centre: C
             .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct())
 
 
+def _share_smaller(keys: np.ndarray, i: np.ndarray, j: np.ndarray, key: int) -> np.ndarray:
+    """Whether rows ``i`` and ``j`` of ``keys`` have a value below ``key`` in common, for each pair."""
+    shared = np.zeros(len(i), dtype=bool)
+    for at in range(0, len(i), 1 << 16):
+        left, right = keys[i[at:at + (1 << 16)]], keys[j[at:at + (1 << 16)]]
+        for k in range(keys.shape[1]):
+            shared[at:at + (1 << 16)] |= (left[:, k] < key) & (left[:, k, None] == right).any(axis=1)
+    return shared
+
+
 def _other_pairs(shared: DataFrame, component: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
     """Distinct pairs ``a < b`` of nodes that share a key, are in different components and may be similar."""
     placed = _placed(shared, component)
@@ -248,15 +262,20 @@ def _other_pairs(shared: DataFrame, component: DataFrame, sets: DataFrame, simil
     pairs = left.join(right, "key").filter("a < b and _a <> _b").select("a", "b")
 
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    many = (split.filter(F.col("size") > SMALL_GROUP).join(sets.select("node", "n_shingles", "short"), "node")
+    large = split.filter(F.col("size") > SMALL_GROUP)
+    padded = F.concat(F.sort_array(F.collect_list("key")), F.array_repeat(F.lit(np.iinfo(np.int64).max), CARRIED))
+    smallest = large.groupBy("node").agg(F.slice(padded, 1, CARRIED).alias("smallest"))
+    many = (large.join(smallest, "node").join(sets.select("node", "n_shingles", "short"), "node")
             .withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                    "own", "node", "component", "n_shingles", "short"))
+                    "own", "node", "component", "n_shingles", "short", "smallest"))
 
     def compare(block: pa.Table) -> pa.Table:
         own, node, component, size = (block.column(c).to_numpy() for c in ("own", "node", "component", "n_shingles"))
         bits = np.frombuffer(b"".join(block.column("short").to_pylist()), np.uint64).reshape(-1, SHORT_WORDS)
+        smallest = block.column("smallest").combine_chunks().flatten().to_numpy().reshape(-1, CARRIED)
+        key = block.column("key")[0].as_py()
         low, high = np.flatnonzero(own == block.column("low")[0].as_py()), np.flatnonzero(own == block.column("high")[0].as_py())
         found = []
         for strip in np.array_split(low, len(low) // 512 + 1):
@@ -266,7 +285,9 @@ def _other_pairs(shared: DataFrame, component: DataFrame, sets: DataFrame, simil
             total = size[strip][:, None] + size[high][None]
             near = (apart * (100 + similar.percent) <= total * (100 - similar.percent)) & (component[strip][:, None] != component[high][None])
             i, j = np.nonzero(near)
-            found.append((node[strip[i]], node[high[j]]))
+            i, j = strip[i], high[j]
+            here = ~_share_smaller(smallest, i, j, key) & ((own[i] != own[j]) | (i < j))
+            found.append((node[i[here]], node[j[here]]))
         a, b = (np.concatenate(x) for x in zip(*found))
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
