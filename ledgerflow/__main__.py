@@ -16,7 +16,7 @@ from __future__ import annotations
 import argparse
 
 from ledgerflow.functions.calendar import parse_date
-from ledgerflow.plans import jobs, transfer
+from ledgerflow.plans import closing, jobs, transfer
 from ledgerflow.session import build_session
 from ledgerflow.sources.csv_io import read_csv_text
 from ledgerflow.sources.marts import Warehouse
@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     job("turnover", "fill the turnover mart for [start, end)", "sources", "warehouse", "start", "end")
     job("report", "fill the month's turnover and its Form 101", "sources", "warehouse", "date")
     job("months", "Form 101 for every month from first to last", "sources", "warehouse", "first", "last")
+    job("close", "fill and export the Form 101 of every month with postings", "sources", "warehouse", "out")
     job("extremes", "export the posting extremes of a date as CSV", "sources", "warehouse", "date", "out")
     job("export", "export the stored report month as CSV", "warehouse", "date", "out")
     job("reconcile", "import an edited report upload and list changed rows", "sources", "warehouse", "date", "upload")
@@ -56,6 +57,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "months":
         counts = jobs.fill_report_months(read_sources(spark, args.sources), wh, parse_date(args.first), parse_date(args.last))
         print(f"filled {len(counts)} report months, {sum(counts.values())} rows")
+    elif args.job == "close":
+        closing.close_months(read_sources(spark, args.sources), wh, args.out).orderBy("from_date").show(1000, truncate=False)
     elif args.job == "extremes":
         rows = transfer.extremes_export(wh, read_sources(spark, args.sources).postings, args.date, args.out).collect()
         print(rows[0] if rows else "no row")

@@ -29,9 +29,14 @@ def quarantine_reason():
     )
 
 
+def flagged_postings(postings: DataFrame) -> DataFrame:
+    """Postings with the ``reason`` for which they fail, NULL for valid ones."""
+    return postings.select(*POSTING.names, quarantine_reason().alias("reason"))
+
+
 def split_quarantine(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(quarantined, passed)``: failing postings with their reason, and the rest unchanged."""
-    flagged = postings.select(*POSTING.names, quarantine_reason().alias("reason"))
+    flagged = flagged_postings(postings)
     quarantined = flagged.where(F.col("reason").isNotNull())
     passed = flagged.where(F.col("reason").isNull()).drop("reason")
     return quarantined, passed

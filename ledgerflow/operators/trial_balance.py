@@ -220,6 +220,30 @@ def trial_balance(src: LedgerSources, turnover: DataFrame, d: dt.date, *, openin
     return trial_balance_on(src, turnover, [d], opening_once=opening_once)
 
 
+def turnover_weights_on(src: LedgerSources, dates: list[dt.date]) -> DataFrame:
+    """``report_date, account_rk, weight``: how many times a report adds each turnover row of an account.
+
+    That is once for every combination of its versions, opening snapshots and
+    rates in force.  Accounts that a report leaves out have no row.
+    """
+    rates = (
+        _versions_on(src.rates, dates, "data_actual_date", "data_actual_end_date")
+        .groupBy("report_date", "currency_rk")
+        .agg(F.count(F.lit(1)).alias("n_rate"))
+    )
+    snapshots = _opening_on(src, dates).select(
+        F.col("b_date").alias("report_date"), F.col("b_account_rk").alias("account_rk"), "n_bal"
+    )
+    times = F.coalesce(F.col("n_bal"), F.lit(1)) * F.coalesce(F.col("n_rate"), F.lit(1))
+    return (
+        mapped_accounts_on(src, dates)
+        .join(rates, ["report_date", "currency_rk"], "left")
+        .join(snapshots, ["report_date", "account_rk"], "left")
+        .groupBy("report_date", "account_rk")
+        .agg(F.sum(times).alias("weight"))
+    )
+
+
 _MONEY_SUMS = [f"{m}_{c}" for m in ("balance_in", "turn_deb", "turn_cre", "balance_out") for c in ("rub", "val", "total")]
 
 

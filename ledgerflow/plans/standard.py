@@ -30,7 +30,7 @@ from ledgerflow.operators import trial_balance as tb
 from ledgerflow.operators import turnover as to
 from ledgerflow.operators import upload as up
 from ledgerflow.operators.audit import fill_messages
-from ledgerflow.plans import jobs, transfer
+from ledgerflow.plans import closing, jobs, transfer
 from ledgerflow.session import checkpoint_root
 from ledgerflow.sources import schemas
 from ledgerflow.sources.marts import Warehouse
@@ -159,6 +159,12 @@ def trial_balance_months(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def month_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill and export every month's report, and account for the turnover it leaves out or repeats."""
+    wh = run_warehouse(spark, "month-close")
+    return closing.close_months(_src(spark, source_dir), wh, wh.path("export/f101"))
+
+
 def chapter_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report totals per chapter and characteristic for the report month."""
     return tb.chapter_totals(_report(spark, source_dir, REPORT_DATE))
@@ -291,12 +297,12 @@ def rate_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def posting_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write invalid postings to the quarantine table, pass the rest on, return the quarantine."""
-    wh = run_warehouse(spark, "posting-quarantine")
-    quarantined, passed = qa.split_quarantine(_src(spark, source_dir).postings)
-    quarantined.write.mode("overwrite").parquet(wh.path("dds/ft_posting_f_quarantine"))
-    passed.write.mode("overwrite").parquet(wh.path("dds/ft_posting_f_valid"))
-    return spark.read.parquet(wh.path("dds/ft_posting_f_quarantine"))
+    """Store invalid postings apart from valid ones, in one pass, and return the invalid ones."""
+    path = run_warehouse(spark, "posting-quarantine").path("dds/ft_posting_f_checked")
+    flagged = qa.flagged_postings(_src(spark, source_dir).postings)
+    checked = flagged.withColumn("outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined"))
+    checked.write.partitionBy("outcome").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).where("outcome = 'quarantined'").drop("outcome")
 
 
 def duplicate_postings(spark: SparkSession, source_dir: str) -> DataFrame:
