@@ -113,7 +113,9 @@ def _sketch_keys(row: np.ndarray, shingles: np.ndarray, size: np.ndarray, simila
         owner = np.repeat(np.arange(len(size)), n_words)
         keeps_empty = np.bincount(owner[empty], minlength=len(size)) > spare
         sent = ~empty | keeps_empty[owner]
-        needed = np.where(takes_part, np.minimum(needed, np.bincount(owner[sent], minlength=len(size)) - bound), needed)
+        # a similar set may leave out as many empty words as there are spare ones
+        shares = np.bincount(owner[sent], minlength=len(size)) - bound - np.where(keeps_empty, spare, 0)
+        needed = np.where(takes_part, np.minimum(needed, shares), needed)
         place = (np.arange(first[-1]) - first[owner]).astype(np.uint64) + (band[owner].astype(np.uint64) << np.uint64(32))
         rows_out.append(owner[sent])
         keys_out.append(mix(bits[sent] ^ mix(place[sent] + np.uint64(1))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,23 @@ def test_near_copies_equal_all_pairs(documents, monkeypatch, n, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == _brute_force(texts, n, percent)
 
 
+@pytest.mark.parametrize("percent, pairs", [(90, 200_000), (80, 20_000)])
+def test_short_similar_sets_share_as_many_keys_as_asked(percent, pairs):
+    rng = np.random.default_rng(percent)
+    small = rng.integers(4, 26, pairs)
+    size = np.stack([small, small * 100 // percent], axis=1).ravel()  # the larger set holds the smaller one
+    elements = rng.integers(0, 1 << 64, (pairs, size.max()), dtype=np.uint64)
+    row = np.repeat(np.arange(2 * pairs), size)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+    owner, keys, needed = near_duplicates._sketch_keys(row, elements[row // 2, place], size, near_duplicates.Similarity(percent=percent))
+    order = np.lexsort((owner, keys, owner // 2))
+    owner, keys = owner[order], keys[order]
+    met = (owner[1:] == owner[:-1] + 1) & (owner[1:] % 2 == 1) & (keys[1:] == keys[:-1])
+    shared = np.bincount(owner[1:][met] // 2, minlength=pairs)
+    differ = (size[::2] < size[1::2])
+    assert differ.any() and (shared >= needed.reshape(-1, 2).max(axis=1))[differ].all()
+
+
 def test_components_of_a_long_path_and_no_links(spark):
     path = [(k, k + 1) for k in range(40)] + [(100, 101), (101, 100), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(path, "a long, b long")).collect()}
