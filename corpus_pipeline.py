@@ -33,7 +33,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents linked by sharing four fifths of their five-word shingles, keep the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs, near_duplicates.Similarity(shingle_words=5, percent=80))
+    groups = near_duplicates.near_duplicates(docs, near_duplicates.Similarity(shingle_words=5, percent=80), count_links=False)
     copies = groups.filter("component_id <> doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 

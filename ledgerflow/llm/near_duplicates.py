@@ -22,6 +22,10 @@ one.  In large groups these are compared by short sketches, in blocks, and only
 pairs whose sketches differ little enough leave the task.  Similar texts meet in
 many groups, so a group leaves a pair out when the texts are seen to share a
 group with a smaller key, which reports it.
+
+These links are enough to find the components, but they are not all.  As no link
+leaves a component, the links of each node are counted by comparing the full
+sets within each component, in blocks that return counts and no pairs.
 """
 
 from __future__ import annotations
@@ -42,6 +46,8 @@ from ledgerflow.llm.repetition import repeats
 
 #: Groups of more nodes are compared within tasks, in blocks of about ``BLOCK`` nodes.
 SMALL_GROUP, BLOCK = 32, 6000
+#: Links are counted in blocks of about so many nodes, or of so many n-grams if these are fewer nodes.
+COUNTED, COUNTED_SHINGLES = 2000, 1 << 20
 #: 64-bit words of the short sketch.
 SHORT_WORDS = 16
 #: Keys that a node carries into each block, to tell which of its pairs another block reports.
@@ -184,13 +190,63 @@ def _verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFra
             .filter(100 * common >= similar.percent * (F.size("_left") + F.size("_right") - common)).select("a", "b").distinct())
 
 
-def near_duplicates(docs: DataFrame, similar: Similarity = Similarity()) -> DataFrame:
-    """``doc_id, n_shingles, component_id, n_links`` for every row.
+def _common(shingles: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """How many elements each two sets have in common; ``shingles`` has the sets one after another."""
+    n = len(size)
+    row = np.repeat(np.arange(n), size)
+    element, times = np.unique(shingles, return_inverse=True, return_counts=True)[1:]
+    frequent = 2 * times > n
+    dense = np.zeros((n, np.count_nonzero(frequent)), dtype=np.float32)
+    often = frequent[element]
+    dense[row[often], (np.cumsum(frequent) - 1)[element[often]]] = 1
+    common = dense @ dense.T
+    rare = ~often & (times[element] > 1)
+    row, element = row[rare], element[rare]
+    ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=n))])
+    marked = np.zeros(len(times), dtype=bool)
+    for k in range(n):
+        own = element[ends[k]: ends[k + 1]]
+        marked[own] = True
+        common[k] += np.bincount(row[marked[element]], minlength=n)
+        marked[own] = False
+    return common
+
+
+def _link_counts(component: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
+    """``node, n_links``: how many other nodes are similar to each node that has a link."""
+    placed = component.join(sets.select("node", "n_shingles", "shingles"), "node")
+    blocks = F.ceil(F.greatest(F.count("*") / COUNTED, F.sum("n_shingles") / COUNTED_SHINGLES)).cast("int")
+    large = placed.groupBy("component").agg(blocks.alias("blocks")).filter("blocks > 1")
+    split = (placed.join(F.broadcast(large), "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "shingles"))
+
+    def count(block: pa.Table) -> pa.Table:
+        node, first = np.unique(block.column("node").to_numpy(), return_index=True)
+        block = block.take(pa.array(first)).combine_chunks()
+        own, shingles = block.column("own").to_numpy(), block.column("shingles").combine_chunks()
+        size = shingles.value_lengths().to_numpy()
+        common = _common(shingles.flatten().to_numpy(), size)
+        linked = 100 * common >= similar.percent * (size[:, None] + size[None] - common)
+        if block.column("low")[0].as_py() < block.column("high")[0].as_py():
+            linked &= own[:, None] != own[None]
+        else:
+            np.fill_diagonal(linked, False)
+        return pa.table({"node": node, "n": linked.sum(axis=1)})
+
+    counts = split.groupBy("component", "low", "high").applyInArrow(count, "node long, n long")
+    return counts.groupBy("node").agg(F.sum("n").alias("n_links"))
+
+
+def near_duplicates(docs: DataFrame, similar: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` and, with ``count_links``, ``n_links`` for every row.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links
-    between similar documents, the own one included.  ``n_links`` counts the
-    checked links of the document's set to different sets.  A NULL or empty text, or one
-    without words, has no n-grams and is linked with nothing.
+    between similar documents, the own one included.  ``n_links`` is the
+    number of different sets that are similar to the document's own; documents with
+    equal sets count as one.  A NULL or empty text, or one without words, has no
+    n-grams and is linked with nothing.
     """
     sketches = sketch_documents(docs, similar)  # made twice, as the keys are larger than the texts' own share of the disk
     members = stored(sketches.drop("keys"), "members")
@@ -220,13 +276,14 @@ def near_duplicates(docs: DataFrame, similar: Similarity = Similarity()) -> Data
         component = stored(connected_components(links), "components")
 
     labelled = members.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    ends = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
-    counts = ends.groupBy("node").agg(F.count("*").alias("n_links"))
     filled = labelled.filter("n_shingles > 0")
     smallest = filled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = filled.join(smallest, "component").join(counts, "node", "left")
-    return (linked.select("doc_id", "n_shingles", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-            .unionByName(members.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))))
+    found = (filled.join(smallest, "component").select("doc_id", "n_shingles", "component_id", "node")
+             .unionByName(members.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "node")))
+    if not count_links:
+        return found.drop("node")
+    counts = stored(_link_counts(component, sets, similar), "link-counts")
+    return found.join(counts, "node", "left").select("doc_id", "n_shingles", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def _placed(shared: DataFrame, component: DataFrame | None) -> DataFrame:

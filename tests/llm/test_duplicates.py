@@ -33,18 +33,23 @@ def _brute_force(texts, n, percent):
         words = (text or "").lower().split()
         sets.append({tuple(words[k: k + n]) for k in range(len(words) - n + 1)} if len(words) >= n else {tuple(words)} - {()})
     label = list(range(len(texts)))
+    linked = [set() for _ in texts]
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and 100 * len(a & b) >= percent * len(a | b):
                 old, new = max(label[i], label[j]), min(label[i], label[j])
                 label = [new if x == old else x for x in label]
-    return {k: (len(s), label[k]) for k, s in enumerate(sets)}
+                if a != b:
+                    linked[i].add(frozenset(b))
+                    linked[j].add(frozenset(a))
+    return {k: (len(s), label[k], len(linked[k])) for k, s in enumerate(sets)}
 
 
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_near_copies_equal_all_pairs(documents, monkeypatch, n, percent):
     monkeypatch.setattr(near_duplicates, "SMALL_GROUP", 4)
     monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    monkeypatch.setattr(near_duplicates, "COUNTED", 5)
     rng = random.Random(n)
     texts = [None, "", " \n", "one", "One", "one two", "same words here now", "SAME words  here\nnow"]
     for size in (12, 60, 200, 900):
@@ -55,7 +60,7 @@ def test_near_copies_equal_all_pairs(documents, monkeypatch, n, percent):
                 copy[rng.randrange(size)] = rng.choice(WORDS)
             texts.append(" ".join(copy))
     found = near_duplicates.near_duplicates(documents(texts), near_duplicates.Similarity(n, percent))
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == _brute_force(texts, n, percent)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found.collect()} == _brute_force(texts, n, percent)
 
 
 @pytest.mark.parametrize("percent, pairs", [(90, 200_000), (80, 20_000)])
