@@ -180,6 +180,17 @@ def shingle_sets(docs: DataFrame, similar: Similarity) -> DataFrame:
     return _each_batch(docs, similar, "shingles array<long>, short binary", describe)
 
 
+def _in_groups(keys: DataFrame) -> DataFrame:
+    """``key, node, size`` of the keys that several nodes have; ``size`` counts the rows of ``keys`` with the key.
+
+    Equal texts bring the same keys again and again, so they are counted before the rows of a key meet.
+    """
+    group = Window.partitionBy("key")
+    return (keys.groupBy("key", "node").agg(F.count("*").alias("n"))
+            .withColumn("first", F.min("node").over(group)).withColumn("last", F.max("node").over(group))
+            .withColumn("size", F.sum("n").over(group)).filter("first <> last").select("key", "node", "size"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_left"))
@@ -251,10 +262,7 @@ def near_duplicates(docs: DataFrame, similar: Similarity = Similarity(), count_l
     sketches = sketch_documents(docs, similar)  # made twice, as the keys are larger than the texts' own share of the disk
     members = stored(sketches.drop("keys"), "members")
     keys = sketches.select("node", F.explode("keys").alias("key"))
-    group = Window.partitionBy("key")
-    in_groups = stored(keys.withColumn("first", F.min("node").over(group)).withColumn("last", F.max("node").over(group))
-                       .withColumn("size", F.count("*").over(group))
-                       .filter("first <> last").select("key", "node", "size").distinct(), "shared-words")
+    in_groups = stored(_in_groups(keys), "shared-words")
     agreeing = in_groups.groupBy("node").agg(F.count("*").alias("n"))
     asked = stored(members.join(agreeing, "node").filter("n >= needed")
                    .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("needed").alias("needed")), "asked")

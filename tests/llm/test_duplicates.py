@@ -80,6 +80,14 @@ def test_short_similar_sets_share_as_many_keys_as_asked(percent, pairs):
     assert differ.any() and (shared >= needed.reshape(-1, 2).max(axis=1))[differ].all()
 
 
+def test_keys_of_equal_texts_are_counted_before_they_meet(spark):
+    keys = spark.createDataFrame([(1, 10)] * 50 + [(1, 11), (2, 10), (2, 10), (3, 12)], "key long, node long")
+    found = near_duplicates._in_groups(keys)
+    assert sorted(map(tuple, found.collect())) == [(1, 10, 51), (1, 11, 51)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_count" in plan[plan.index("Window"):]
+
+
 def test_components_of_a_long_path_and_no_links(spark):
     path = [(k, k + 1) for k in range(40)] + [(100, 101), (101, 100), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(path, "a long, b long")).collect()}
