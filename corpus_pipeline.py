@@ -19,8 +19,14 @@ from ledgerflow.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents whose language cannot be told, as those without any letter."""
-    found = language_id.identify_languages(docs, language_id.fit_languages(docs))
+    """Leave out documents whose language cannot be told, as those without any letter.
+
+    If no document has a label to learn from, only those without a letter go.
+    """
+    model = language_id.fit_languages(docs)
+    if model is None:
+        return docs.filter(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = language_id.identify_languages(docs, model)
     rejected = found.filter(F.col("lang_pred") == language_id.UNDETERMINED).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 

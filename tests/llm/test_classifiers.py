@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
+import corpus_pipeline
 from ledgerflow.llm import language_id, perspectives, repetition, secret_scan, toxicity
 from tests.llm.conftest import WORDS
 
@@ -31,6 +32,12 @@ def test_held_out_languages_are_recognised(documents):
     assert language_id.fit_languages(documents(["x"], lang=[None])) is None
 
 
+def test_unlabelled_documents_with_letters_stay(spark, documents):
+    texts = ["some words", "één", "слово", None, "", "12 34 !?"]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(texts, lang=[None] * len(texts)), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
 def test_insults_are_found_though_altered(documents):
     rng = random.Random(2)
     insults = ["wozzlehead", "grimbuckle", "snorfwit"]  # made up
