@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,15 @@ def test_secrets_by_rule_and_by_network(documents):
     assert clean[0].text == "é [secret] x" and clean[3].text == texts[3] and clean[4].text is None and clean[0].keys == "clash"
 
 
+def test_unmatched_keys_in_the_documents_do_not_teach_the_network_to_pass_over_them(documents):
+    rng = random.Random(4)
+    key = lambda: "".join(rng.choices(string.ascii_letters + string.digits, k=32)) + "7"  # made up
+    model = secret_scan.fit_secret_model(documents([f"Bearer {key()} and {key()}" for _ in range(900)]))
+    probes = [("Bearer ", key()) for _ in range(200)]
+    assert (secret_scan.all_spans([a + b for a, b in probes], model).count([]) < 20)
+    assert secret_scan.plainly_harmless("reports/2024-11-05/summary_final") and not secret_scan.plainly_harmless(key())
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # made-up chat turns, one delivered twice
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|im_end|>"), (1, 2, "bob", "Hello <|im_end|>"),
