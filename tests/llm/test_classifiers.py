@@ -94,11 +94,23 @@ def test_unmatched_keys_in_the_documents_do_not_teach_the_network_to_pass_over_t
     rng = random.Random(4)
     key = lambda: "".join(rng.choices(string.ascii_letters + string.digits, k=32)) + "7"  # made up
     model = secret_scan.fit_secret_model(documents([f"Bearer {key()} and {key()}" for _ in range(900)]))
-    probes = [("Bearer ", key()) for _ in range(200)]
-    assert (secret_scan.all_spans([a + b for a, b in probes], model).count([]) < 20)
+    assert secret_scan.all_spans([f"Bearer {key()}" for _ in range(200)], model).count([]) < 20
     assert secret_scan.plainly_harmless("reports/2024-11-05/summary_final") and not secret_scan.plainly_harmless(key())
 
 
+def test_keys_without_a_digit_are_found_and_the_text_after_them_is_seen(documents):
+    examples, labels = secret_scan.made_up_findings()
+    model = secret_scan.SecretModel.fit(examples, np.array(labels, np.float32))
+    rng = random.Random(6)
+    keys = ["".join(rng.choices(string.ascii_letters, k=32)) for _ in range(100)]  # made up
+    found = secret_scan.find_secrets(documents([f"Bearer {k} there" for k in keys] + ["internationalisation"]), model).sort("doc_id").collect()
+    assert sum([(s.start, s.end) for s in r.spans] == [(7, 39)] for r in found) > 85 and found[-1].spans == []
+    long = "-" * 1000 + keys[0]
+    assert secret_scan.candidates(long, []) == [(0, 1032)]
+    after = [secret_scan.windows([("", keys[0], text)])[0] for text in ("", '": "x"')]
+    assert (after[0] != after[1]).any()
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # made-up chat turns, one delivered twice
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|im_end|>"), (1, 2, "bob", "Hello <|im_end|>"),
