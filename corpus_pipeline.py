@@ -32,9 +32,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of equal texts, keep the document with the largest id."""
-    copies = exact_dedup.deduplicate(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of equal texts, keep the document with the largest id, and one row of it if it is repeated."""
+    found = exact_dedup.deduplicate(docs)
+    copies = found.filter(~F.col("kept")).select("doc_id")
+    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(found.filter("kept and group_size > 1").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-rows")
+    if repeated.isEmpty():
+        return left
+    once = (left.join(repeated, "doc_id", "left_semi").withColumn("_text", F.coalesce("text", F.lit("")))
+            .dropDuplicates(["doc_id", "_text"]).select(docs.columns))
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -97,6 +97,8 @@ def deduplicate_files(spark: SparkSession, path: str, digest: Callable[[Column],
 
     Returns one row per input row: ``doc_id, digest, keep_id, group_size,
     kept``.  A NULL text counts as empty; an empty table gives an empty result.
+    Rows that repeat the ``doc_id`` and text of the document that stays are all
+    marked as kept, as nothing tells them apart.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))

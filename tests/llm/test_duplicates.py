@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerflow.llm import exact_dedup, near_duplicates
 from ledgerflow.llm.components import connected_components
 from tests.llm.conftest import WORDS
@@ -27,6 +28,15 @@ def test_exact_copies_over_several_batches_and_clashing_digests(spark, documents
     assert exact_dedup.deduplicate(documents(texts).limit(0)).count() == 0
 
 
+def test_one_row_of_a_repeated_document_stays(spark, documents):
+    docs = documents(["aa", "bb", "aa", None])
+    twice = docs.unionByName(docs)
+    assert sorted((r.doc_id, r.kept) for r in exact_dedup.deduplicate(twice).collect()) == [
+        (0, False), (0, False), (1, True), (1, True), (2, True), (2, True), (3, True), (3, True)]
+    for given in (docs, twice):
+        assert sorted(r.doc_id for r in corpus_pipeline.drop_exact_copies(spark, given, "").collect()) == [1, 2, 3]
+
+
 def _brute_force(texts, n, percent):
     sets = []
     for text in texts:
