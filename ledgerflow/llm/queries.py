@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_codec, exact_dedup, language_id, near_duplicates, packing, perspectives, repetition, secret_scan, token_files, toxicity
+from ledgerflow.llm import (
+    byte_codec, exact_dedup, infilling, language_id, lm_scores, near_duplicates, packing, perspectives, repetition, secret_scan, token_files, toxicity, whitening,
+)
 from ledgerflow.llm.storage import stored
 
 
@@ -97,3 +99,23 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def speaker_views(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as chat training text, once for each speaker as the assistant."""
     return perspectives.rotate_perspectives(_read(spark, folder, "conversations"))
+
+
+def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text with its middle lines moved to the end, and the text rebuilt from that."""
+    moved = infilling.move_middles(_read(spark, folder, "documents"), seed=7)
+    sha = lambda text, name: F.sha2(text, 256).alias(name)
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", sha(F.col("output"), "output_sha256"),
+                        sha(infilling.original_text(F.col("output"), F.col("form")), "restored_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every text is, learned from the documents outside the held-out tenth."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    found = lm_scores.score_documents(_read(spark, folder, "documents"), ~held_out, _vocabulary("piece_bpe_32k.model"))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings on their sixteen strongest components, each with variance one."""
+    return whitening.whiten_embeddings(_read(spark, folder, "embeddings"))

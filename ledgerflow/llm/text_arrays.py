@@ -7,7 +7,7 @@ found, compared and hashed as bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
@@ -54,12 +54,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte runs ``data[start:end]``; equal runs have equal hashes anywhere."""
+def run_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of starts and ends that gives the 64-bit hashes of these byte runs of ``data``."""
     power, inverse = _powers(1 << max(16, int(len(data) + 1).bit_length()))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * power[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts])
+    return lambda starts, ends: mix((total[ends] - total[starts]) * inverse[starts])
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte runs ``data[start:end]``; equal runs have equal hashes anywhere."""
+    return run_hasher(data)(starts, ends)
 
 
 @dataclass
