@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import date_text
-from ledgerflow.operators.sequence import number_rows, running_total
+from ledgerflow.operators.sequence import number_rows
+from ledgerflow.session import checkpoint_root
 from ledgerflow.sources.schemas import AUDIT_LOG, TRANSFER_LOG
 
 CHUNK_WIDTH = 4000
@@ -138,6 +139,24 @@ def fill_messages(day_counts: DataFrame, day: str = "run_date", count: str = "ro
     return out.select(*cols)
 
 
+def fill_trail(log: DataFrame) -> DataFrame:
+    """What every fill left in the log: ``attempt, run_date, seq, message, message_type``.
+
+    ``attempt`` counts the fills of a period.  A fill that failed lacks its last
+    messages.  The messages of a period have the ids right after its first one.
+    """
+    opening = r"^\[BEGIN\] fill\(i_OnDate => date '(\d{4}-\d{2}-\d{2})'\);$"
+    starts = log.where(F.col("message").rlike(opening)).select(
+        F.col("record_id").alias("_first"), F.to_date(F.regexp_extract("message", opening, 1)).alias("run_date"))
+    numbered = starts.withColumn("attempt", F.row_number().over(Window.partitionBy("run_date").orderBy("_first")))
+    places = numbered.withColumn("seq", F.explode(F.sequence(F.lit(1), F.lit(4))))
+    kind = (F.when(F.col("message").rlike(opening), 1).when(F.col("message").startswith("delete on_date = "), 2)
+            .when(F.col("message") == "insert", 3).when(F.col("message").rlike(r"^\[END\] inserted \d+ rows\.$"), 4))
+    messages = log.select("record_id", "message", "message_type", kind.alias("_kind"))
+    joined = places.join(messages, (F.col("_first") + F.col("seq") - 1 == F.col("record_id")) & (F.col("seq") == F.col("_kind")))
+    return joined.select("attempt", "run_date", "seq", "message", "message_type")
+
+
 def transfer_rows(spark: SparkSession, messages: list[str], first_id: int) -> DataFrame:
     """Transfer-log rows for ``messages`` with ids from ``first_id`` and the current clock."""
     rows = [(first_id + i, m) for i, m in enumerate(messages)]
@@ -149,32 +168,28 @@ def reassemble_messages(log: DataFrame) -> DataFrame:
     """Rejoin stored chunks into whole messages.
 
     A message is a maximal run of rows adjacent in ``record_id`` order with
-    equal ``pid`` and ``date_time`` (NULL equal to NULL).  Runs are found with
-    distributed running totals: a row starts a run unless the row just before
-    it has the same session and time.
+    equal ``pid`` and ``date_time`` (NULL equal to NULL).  The rows are dealt to tasks by ranges
+    of ``record_id`` and each range finds its own runs; the last row of one range
+    and the first of the next then tell whether a run goes on across them.
     """
-    rows = log.select("record_id", "pid", "date_time", "message")
-    positioned = running_total(rows, ["record_id"], F.lit(1), "_pos")
-    prev = positioned.select(
-        (F.col("_pos") + F.lit(1)).alias("_next_pos"),
-        F.col("pid").alias("_prev_pid"),
-        F.col("date_time").alias("_prev_dt"),
-    )
-    flagged = positioned.join(prev, F.col("_pos") == F.col("_next_pos"), "left").withColumn(
-        "_start",
-        F.when(
-            F.col("_next_pos").isNotNull()
-            & F.col("pid").eqNullSafe(F.col("_prev_pid"))
-            & F.col("date_time").eqNullSafe(F.col("_prev_dt")),
-            F.lit(0),
-        ).otherwise(F.lit(1)),
-    )
-    runs = running_total(flagged.drop("_next_pos", "_prev_pid", "_prev_dt"), ["record_id"], F.col("_start"), "_run")
+    checkpoint_root(log.sparkSession)
+    ranges = (log.select("record_id", F.struct("pid", "date_time").alias("_session"), "message")
+              .repartitionByRange("record_id").withColumn("_range", F.spark_partition_id()).checkpoint())
+    order = Window.partitionBy("_range").orderBy("record_id")
+    starts = F.when(F.lag("_session").over(order).eqNullSafe(F.col("_session")), 0).otherwise(1)
+    runs = ranges.withColumn("_start", starts).withColumn("_run", F.sum("_start").over(order))
+
+    edges = runs.groupBy("_range").agg(F.min_by("_session", "record_id").alias("_first"), F.max_by("_session", "record_id").alias("_last"),
+                                       F.sum("_start").alias("_runs"))
+    along = Window.orderBy("_range")  # one row for each range
+    goes_on = F.lag("_last").over(along).eqNullSafe(F.col("_first")).cast("int")
+    before = (edges.withColumn("_joined", goes_on)
+              .select("_range", (F.sum("_runs").over(along) - F.col("_runs") - F.sum("_joined").over(along)).alias("_before")))
     ordered = F.array_sort(F.collect_list(F.struct("record_id", "message")))
-    return runs.groupBy("_run").agg(
+    numbered = runs.join(F.broadcast(before), "_range").withColumn("_run", F.col("_run") + F.col("_before"))
+    return numbered.groupBy("_run").agg(
         F.min("record_id").alias("first_record_id"),
-        F.first("pid", ignorenulls=False).alias("pid"),
-        F.first("date_time", ignorenulls=False).alias("date_time"),
+        F.first("_session").alias("_session"),
         F.count(F.lit(1)).cast("int").alias("chunks"),
         F.when(F.count("message") > 0, F.array_join(F.transform(ordered, lambda x: x["message"]), "")).alias("message"),
-    ).select("first_record_id", "pid", "date_time", "chunks", "message")
+    ).select("first_record_id", "_session.pid", "_session.date_time", "chunks", "message")

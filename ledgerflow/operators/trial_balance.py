@@ -21,6 +21,7 @@ row per account instead of one per account and day.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -220,6 +221,16 @@ def trial_balance(src: LedgerSources, turnover: DataFrame, d: dt.date, *, openin
     return trial_balance_on(src, turnover, [d], opening_once=opening_once)
 
 
+def trial_balance_lines(src: LedgerSources, turnover: DataFrame, d: dt.date, ledger_accounts: list[str]) -> DataFrame:
+    """The lines of ``trial_balance`` for some ledger accounts; of the others no account, balance or turnover is summed."""
+    accounts = src.accounts.where(ledger_prefix(F.col("account_number")).isin(ledger_accounts))
+    own = lambda df: df.join(accounts.select("account_rk"), "account_rk", "left_semi")
+    part = replace(
+        src, accounts=accounts, balances=own(src.balances), ledger=src.ledger.where(ledger_digits(F.col("ledger_account")).isin(ledger_accounts))
+    )
+    return trial_balance(part, own(turnover), d)
+
+
 def turnover_weights_on(src: LedgerSources, dates: list[dt.date]) -> DataFrame:
     """``report_date, account_rk, weight``: how many times a report adds each turnover row of an account.
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import MONEY, money, rate_or_one, rate_unless_one, times_rate
 from ledgerflow.functions.validity import expand_daily, opened_in_month_col, overlapping, valid_on_col
-from ledgerflow.operators.joins import skew_split_join
+from ledgerflow.operators.joins import count_keys, skew_split_join
 from ledgerflow.sources.schemas import TURNOVER
 
 
@@ -74,11 +74,9 @@ def postings_in_range(postings: DataFrame, start: dt.date, end: dt.date) -> Data
     return postings.where((F.col("oper_date") >= F.lit(start)) & (F.col("oper_date") < F.lit(end)))
 
 
-def daily_leg_sums(postings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def leg_sums(postings: DataFrame) -> DataFrame:
     """Credit and debit leg sums per ``(oper_date, account_rk)``; NULL accounts drop."""
-    legs = posting_legs(postings_in_range(postings, start, end).select(
-        "oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"
-    ))
+    legs = posting_legs(postings.select("oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"))
     return (
         legs.where(F.col("account_rk").isNotNull())
         .groupBy("oper_date", "account_rk")
@@ -101,8 +99,7 @@ def _kept_versions(
     """Join rows keyed by ``(oper_date, account_rk)`` to the account versions that keep them.
 
     With ``split_hot`` (for unaggregated legs, where one account may carry a
-    large share of the rows) the heaviest accounts join through a bounded
-    broadcast of their versions.
+    large share of the rows) the rows of the heaviest accounts are dealt to several tasks.
     """
     acc = overlapping(accounts, start, last, "data_actual_date", "data_actual_end_date").select(
         F.col("account_rk").alias("v_account_rk"),
@@ -139,19 +136,32 @@ def account_turnover(
     rates: DataFrame,
     start: dt.date,
     end: dt.date,
-    *,
-    symmetric_fx: bool = False,
-    all_valid_accounts: bool = False,
+    **options: bool,
 ) -> DataFrame:
     """Turnover per ``(on_date, account_rk)`` for every day of ``[start, end)``.
 
     Each day uses itself as the as-of date for account validity, the opening
     month and rates, so the result equals running the days one by one.
+    ``options`` are those of ``turnover_of_sums``.
     """
     if end <= start:
         return postings.sparkSession.createDataFrame([], TURNOVER)
+    return turnover_of_sums(leg_sums(postings_in_range(postings, start, end)), accounts, rates, start, end, **options)
+
+
+def turnover_of_sums(
+    sums: DataFrame,
+    accounts: DataFrame,
+    rates: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    *,
+    symmetric_fx: bool = False,
+    all_valid_accounts: bool = False,
+) -> DataFrame:
+    """The same from leg sums as ``leg_sums`` gives them, all within ``[start, end)``."""
     last = end - dt.timedelta(days=1)
-    kept = _kept_versions(daily_leg_sums(postings, start, end), accounts, start, last, all_valid_accounts)
+    kept = _kept_versions(sums, accounts, start, last, all_valid_accounts)
     conv = _with_rates(kept, rates, start, last)
     debit_rate = rate_or_one(F.col("reduced_cource")) if symmetric_fx else rate_unless_one(F.col("reduced_cource"))
     return conv.groupBy(F.col("oper_date").alias("on_date"), "account_rk").agg(
@@ -196,32 +206,36 @@ def dropped_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
     ``no_account``: no version of the account is in force on the posting day
     (a NULL account included); ``not_opened_in_month``: versions are in force
-    but none starts in that month.  The reason is decided once per distinct
-    ``(oper_date, account_rk)`` and joined back to the legs with hot keys split
-    off (one account may carry a large share of a day's legs).
+    but none starts in that month.  The postings are read twice: once to count the
+    legs of every ``(oper_date, account_rk)``, for which the reason is decided,
+    and once to join the legs with those that have a reason.
     """
     legs = posting_legs(postings.where(F.col("oper_date").isNotNull()).select(
         "oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"
     ))
-    keys = legs.where(F.col("account_rk").isNotNull()).select("oper_date", "account_rk").distinct()
+    counts = count_keys(legs, ["oper_date", "account_rk"])
     acc = accounts.select(
         F.col("account_rk").alias("v_account_rk"), "data_actual_date", "data_actual_end_date"
     )
     cond = (F.col("account_rk") == F.col("v_account_rk")) & valid_on_col(
         F.col("oper_date"), "data_actual_date", "data_actual_end_date"
     )
-    flags = (
-        keys.join(acc, cond, "inner")
+    opened = F.max(F.when(F.col("v_account_rk").isNotNull(), opened_in_month_col(F.col("oper_date")).cast("int")))
+    dropped = (
+        counts.join(acc, cond, "left")
         .groupBy("oper_date", "account_rk")
-        .agg(F.max(opened_in_month_col(F.col("oper_date")).cast("int")).alias("opened"))
+        .agg(opened.alias("opened"))
+        .where(F.coalesce(F.col("opened"), F.lit(0)) == 0)
         .select(
             F.col("oper_date").alias("f_oper_date"),
             F.col("account_rk").alias("f_account_rk"),
             "opened",
         )
     )
-    joined = skew_split_join(legs, flags, ["oper_date", "account_rk"], ["f_oper_date", "f_account_rk"], "left")
-    return joined.where(F.coalesce(F.col("opened"), F.lit(0)) == 0).select(
+    joined = skew_split_join(
+        legs, dropped, ["oper_date", "account_rk"], ["f_oper_date", "f_account_rk"], "inner", counts=counts
+    )
+    return joined.select(
         "oper_date",
         "side",
         "account_rk",

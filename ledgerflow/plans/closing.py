@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.calendar import months_between
 from ledgerflow.functions.money import money, times_count
 from ledgerflow.operators.trial_balance import turnover_weights_on
 from ledgerflow.plans import jobs, transfer
@@ -26,12 +25,10 @@ def close_months(src: LedgerSources, warehouse: Warehouse, export_path: str) ->
     credits.  Each month is exported to its own folder ``month=yyyy-MM`` of
     ``export_path``.  Without any dated posting nothing is filled and no row returned.
     """
-    first, last = src.postings.agg(F.min("oper_date"), F.max("oper_date")).first()
-    months = months_between(first, last) if first else []
-    warehouse.create_marts()
-    if months:
-        jobs.fill_report_months(src, warehouse, first, last)
     month = lambda day: F.trunc(day, "month")
+    months = sorted(r[0] for r in src.postings.where("oper_date is not null").select(month("oper_date")).distinct().collect())
+    warehouse.create_marts()
+    jobs.fill_reports(src, warehouse, months)
     report = warehouse.report().where(F.col("from_date").isin(months))
     by_month = report.withColumn("month", F.date_format("from_date", "yyyy-MM")).repartition("month")
     transfer.export_table(warehouse, by_month, export_path, "month")

@@ -27,29 +27,6 @@ def _month_bounds(d: dt.date) -> tuple[str, str, str]:
     return _d(first), _d(nxt - dt.timedelta(days=1)), _d(nxt)
 
 
-POSTING_LEGS_CONVERTED_SQL = f"""
-SELECT p.oper_date AS on_date, p.credit_account_rk AS account_rk, p.credit_amount,
-       CAST(p.credit_amount * COALESCE(er.reduced_cource, {_ONE}) AS DECIMAL(38,16)) AS credit_amount_rub,
-       CAST(NULL AS DECIMAL(23,8)) AS debet_amount, CAST(NULL AS DECIMAL(38,16)) AS debet_amount_rub
-FROM ft_posting_f p
-JOIN md_account_d a ON a.account_rk = p.credit_account_rk
-LEFT JOIN md_exchange_rate_d er ON er.currency_rk = a.currency_rk
-     AND p.oper_date BETWEEN er.data_actual_date AND er.data_actual_end_date
-WHERE p.oper_date = {_d(std.TURNOVER_DAY)}
-  AND p.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date
-  AND a.data_actual_date BETWEEN CAST(date_trunc('month', p.oper_date) AS DATE) AND last_day(p.oper_date)
-UNION ALL
-SELECT p.oper_date, p.debet_account_rk, NULL, NULL, p.debet_amount,
-       CAST(p.debet_amount * NULLIF(er.reduced_cource, {_ONE}) AS DECIMAL(38,16))
-FROM ft_posting_f p
-JOIN md_account_d a ON a.account_rk = p.debet_account_rk
-LEFT JOIN md_exchange_rate_d er ON er.currency_rk = a.currency_rk
-     AND p.oper_date BETWEEN er.data_actual_date AND er.data_actual_end_date
-WHERE p.oper_date = {_d(std.TURNOVER_DAY)}
-  AND p.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date
-  AND a.data_actual_date BETWEEN CAST(date_trunc('month', p.oper_date) AS DATE) AND last_day(p.oper_date)
-"""
-
 DROPPED_LEGS_SQL = """
 WITH legs AS (
   SELECT oper_date, 'credit' AS side, credit_account_rk AS account_rk, credit_amount AS amount FROM ft_posting_f

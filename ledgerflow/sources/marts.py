@@ -4,14 +4,11 @@
   by ``from_date``; a fill replaces whole periods.
 * ``lg_messages`` and ``import_export_logs`` are append-only.
 
-Replacing periods works in three steps.  The new rows are first written to a
-staging folder of this run (a reliable copy that cuts lineage and lets the
-counts be read without recomputing the plan).  They are then written with
-dynamic partition overwrite, which replaces exactly the periods that have rows.
-Periods of the requested range that produced nothing are cleared by writing an
-empty partition, so a rerun over a now-empty day leaves it empty rather than
-stale.  The staging folder is then emptied.  The result of a rerun is the same
-mart.
+Replacing periods is two steps, as deleting and inserting would be.  The periods
+that the mart holds are cleared by writing an empty partition for each, so a
+long range with few stored periods costs little, and a day that has no rows any more ends up
+empty rather than stale.  The new rows then follow in one write with dynamic
+partition overwrite.  The result of a rerun is the same mart.
 
 One writer per table is assumed; Parquet folders have no transactions.
 """
@@ -19,8 +16,8 @@ One writer per table is assumed; Parquet folders have no transactions.
 from __future__ import annotations
 
 import datetime as dt
-import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +27,9 @@ from ledgerflow.operators.audit import audit_rows, stored_max
 from ledgerflow.sources import schemas
 
 
-ROWS_PER_FILE = 2_000_000
+#: Periods cleared at the same time; each is a small job of its own.
+CLEARED_AT_ONCE = 8
+_OUTSIDE = "row outside the periods being replaced"
 #: Log rows of stream batches, each batch in a folder of its own.
 BATCH_LOG = StructType([*schemas.AUDIT_LOG.fields, StructField("batch", StringType())])
 
@@ -41,6 +40,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._created: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -70,18 +70,25 @@ class Warehouse:
 
     # -- creation ---------------------------------------------------------
     def create_table(self, path: str, schema: StructType, partition_by: str | None = None) -> None:
-        """Create an empty table at ``path`` unless one exists (write mode ``ignore``)."""
+        """Create an empty table at ``path`` unless one exists (write mode ``ignore``); asked again, nothing runs."""
+        if path in self._created:
+            return
         writer = self.spark.createDataFrame([], schema).write.mode("ignore")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
+        self._created.add(path)
 
     def create_marts(self) -> None:
         self.create_table(self.turnover_path, schemas.TURNOVER, "on_date")
         self.create_table(self.report_path, schemas.REPORT, "from_date")
+        self.create_logs()
+        self.create_table(self.transfer_log_path, schemas.TRANSFER_LOG)
+
+    def create_logs(self) -> None:
+        """Create the two tables of ``audit_log``."""
         self.create_table(self.audit_path, schemas.AUDIT_LOG)
         self.create_table(self.batch_log_path, BATCH_LOG, "batch")
-        self.create_table(self.transfer_log_path, schemas.TRANSFER_LOG)
 
     # -- reading ----------------------------------------------------------
     def read(self, path: str, schema: StructType) -> DataFrame:
@@ -124,61 +131,72 @@ class Warehouse:
             if "/_staging/" in folder:
                 self.spark.createDataFrame([], staged.schema).write.mode("overwrite").parquet(folder)
 
+    def stored_periods(self, path: str, schema: StructType, column: str, periods: list[dt.date]) -> dict[dt.date, int]:
+        """Those of ``periods`` that have rows in the table at ``path``, with their number."""
+        held = self.read(path, schema).where(F.col(column).isin(periods)) if periods else self.spark.createDataFrame([], schema)
+        return {r[column]: r["n"] for r in held.groupBy(column).agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    def clear_partitions(self, path: str, schema: StructType, column: str, periods: list[dt.date]) -> None:
+        """Leave no row of ``periods`` in the table at ``path``."""
+        held = self.stored_periods(path, schema, column, periods)
+        rest = StructType([f for f in schema.fields if f.name != column])
+
+        def clear(period: dt.date) -> None:
+            self.spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path}/{column}={period.isoformat()}")
+
+        with ThreadPoolExecutor(CLEARED_AT_ONCE) as pool:
+            list(pool.map(clear, sorted(held)))
+
+    def write_partitions(
+        self, df: DataFrame, path: str, schema: StructType, column: str, periods: list[dt.date]
+    ) -> dict[dt.date, int]:
+        """Write the rows of ``df`` into ``periods``, which must be clear; returns the rows of each period.
+
+        Rows of ``df`` outside ``periods`` are rejected.  Rows are dealt to tasks by
+        period, small periods together and heavy ones over several tasks, so
+        that few files are written.
+        """
+        if not periods:
+            return {}
+        period = F.when(F.col(column).isin(periods), F.col(column)).otherwise(
+            F.raise_error(F.concat(F.lit(f"{_OUTSIDE}: "), F.coalesce(F.col(column).cast("string"), F.lit("NULL")))).cast("date"))
+        placed = df.select(*schema.names).withColumn(column, period).hint("rebalance", F.col(column))
+        try:
+            placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+        except Exception as error:
+            if _OUTSIDE in str(error):
+                raise ValueError(f"{_OUTSIDE} of {path}") from error
+            raise
+        return {p: 0 for p in sorted(set(periods))} | self.stored_periods(path, schema, column, periods)
+
     def replace_partitions(
-        self,
-        df: DataFrame,
-        path: str,
-        schema: StructType,
-        column: str,
-        periods: list[dt.date],
-        label: str,
-        spread: str | None = None,
+        self, df: DataFrame, path: str, schema: StructType, column: str, periods: list[dt.date]
     ) -> dict[dt.date, int]:
-        """Replace every period in ``periods`` of the table at ``path`` with the rows of ``df``.
+        """Replace every period in ``periods`` of the table at ``path`` with the rows of ``df``, which may not read that table."""
+        self.clear_partitions(path, schema, column, periods)
+        return self.write_partitions(df, path, schema, column, periods)
 
-        Rows of ``df`` outside ``periods`` are rejected.  Returns the number of
-        rows written per period (0 for periods cleared).
+    def clear_days(self, days: list[dt.date]) -> None:
+        self.create_table(self.turnover_path, schemas.TURNOVER, "on_date")
+        self.clear_partitions(self.turnover_path, schemas.TURNOVER, "on_date", days)
 
-        Before the write the rows are range-partitioned on ``(column, spread)``
-        into about one task per ``ROWS_PER_FILE`` rows (at least one per core,
-        at most one per period unless periods are heavy), so each task writes the
-        files of a contiguous run of periods and a heavy period is still split
-        across several tasks, instead of every task writing into every period.
-        """
-        wanted = set(periods)
-        staged = self.stage(df.select(*schema.names), label)
-        counts = {r[column]: r["n"] for r in staged.groupBy(column).agg(F.count(F.lit(1)).alias("n")).collect()}
-        stray = set(counts) - wanted
-        if stray:
-            raise ValueError(f"rows outside the periods being replaced: {sorted(stray)[:5]}")
-        if counts:
-            by_size = math.ceil(sum(counts.values()) / ROWS_PER_FILE)
-            tasks = max(1, by_size, min(len(counts), self.spark.sparkContext.defaultParallelism))
-            keys = [column] + ([spread] if spread else [])
-            (
-                staged.repartitionByRange(tasks, *keys)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(column)
-                .parquet(path)
-            )
-        rest = StructType([f for f in schema.fields if f.name != column])
-        for period in sorted(wanted - set(counts)):
-            self.spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path}/{column}={period.isoformat()}")
-        self.release(staged)
-        return {p: counts.get(p, 0) for p in sorted(wanted)}
+    def write_days(self, df: DataFrame, days: list[dt.date]) -> dict[dt.date, int]:
+        return self.write_partitions(df, self.turnover_path, schemas.TURNOVER, "on_date", days)
 
     def replace_days(self, df: DataFrame, days: list[dt.date]) -> dict[dt.date, int]:
-        self.create_marts()
-        return self.replace_partitions(
-            df, self.turnover_path, schemas.TURNOVER, "on_date", days, "turnover", spread="account_rk"
-        )
+        self.clear_days(days)
+        return self.write_days(df, days)
+
+    def clear_months(self, months: list[dt.date]) -> None:
+        self.create_table(self.report_path, schemas.REPORT, "from_date")
+        self.clear_partitions(self.report_path, schemas.REPORT, "from_date", months)
+
+    def write_months(self, df: DataFrame, months: list[dt.date]) -> dict[dt.date, int]:
+        return self.write_partitions(df, self.report_path, schemas.REPORT, "from_date", months)
 
     def replace_months(self, df: DataFrame, months: list[dt.date]) -> dict[dt.date, int]:
-        self.create_marts()
-        return self.replace_partitions(
-            df, self.report_path, schemas.REPORT, "from_date", months, "report", spread="ledger_account"
-        )
+        self.clear_months(months)
+        return self.write_months(df, months)
 
     def append(self, df: DataFrame, path: str, schema: StructType) -> None:
         df.select(*schema.names).write.mode("append").parquet(path)

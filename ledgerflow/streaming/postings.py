@@ -5,10 +5,11 @@ Postings arrive as files (or any streaming source with the posting schema) in
 under a checkpoint folder, so it resumes after a stop, and every batch writes
 idempotently keyed by its batch id, so a replayed batch changes nothing.
 
-* ``start_turnover_stream``: lands each batch in a posting store, recomputes
-  every operation day the batch touches from all postings stored for that day
-  and replaces those days in the turnover mart.
-* ``start_report_refresh``: the same, then rebuilds the report month of ``d``.
+* ``start_turnover_stream``: stores the leg sums of each batch, adds up those of
+  all batches for the operation days that the batch touches, and replaces these
+  days in the turnover mart.  No posting is read twice.
+* ``start_report_refresh``: the same, then recomputes those lines of the report
+  month of ``d`` whose accounts the batch touched.
 * ``start_extremes_stream``: daily extremes kept in Spark's state store and
   written per updated day.
 * ``start_late_alerts``: a stateless filter into an exactly-once file sink.
@@ -23,15 +24,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
+from ledgerflow.functions.calendar import month_start
+from ledgerflow.functions.money import money
 from ledgerflow.operators.audit import fill_messages
 from ledgerflow.operators.extremes import extremes_all_dates
 from ledgerflow.operators.quality import POSTING_KEY, late_postings
-from ledgerflow.operators.trial_balance import trial_balance
-from ledgerflow.operators.turnover import account_turnover
-from ledgerflow.plans.jobs import period_counts_frame
-from ledgerflow.functions.calendar import month_start
+from ledgerflow.operators.trial_balance import mapped_accounts, trial_balance, trial_balance_lines
+from ledgerflow.operators.turnover import leg_sums, turnover_of_sums
+from ledgerflow.plans.jobs import period_counts_frame, report_month
 from ledgerflow.sources import schemas
 from ledgerflow.sources.marts import Warehouse
 from ledgerflow.sources.tables import LedgerSources
@@ -49,50 +50,50 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-class PostingStore:
-    """All postings received so far, one folder per stream batch and in it one per operation day.
+class LegSumStore:
+    """Credit and debit sums of every batch per operation day and account, which can be added up.
 
-    Writing a batch overwrites its own folder, so a replayed batch leaves the
-    store as it was.  Reads that filter on ``oper_date`` open only the folders
-    of those days.
+    A batch has a folder of its own within each day, so a replayed batch leaves the
+    store as it was, and reading some days lists and opens only theirs.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = "dds/ft_posting_f_stream"):
-        self.warehouse = warehouse
-        self.path = warehouse.path(name)
+    SCHEMA = "oper_date date, account_rk bigint, credit_sum decimal(23,8), debet_sum decimal(23,8), batch_id bigint"
 
-    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Write the batch to its own folder (replacing a replayed one) and return the landed rows."""
-        folder = f"{self.path}/batch_id={batch_id}"
-        (batch.select(*schemas.POSTING.names).repartition("oper_date")
-         .write.mode("overwrite").partitionBy("oper_date").parquet(folder))
-        return self.warehouse.spark.read.schema(schemas.POSTING).parquet(folder).select(*schemas.POSTING.names)
-
-    def postings(self) -> DataFrame:
-        schema = StructType(list(schemas.POSTING.fields) + [StructField("batch_id", LongType(), True)])
-        return self.warehouse.spark.read.schema(schema).parquet(self.path).select(*schemas.POSTING.names)
+    def __init__(self, warehouse: Warehouse, name: str = "dds/leg_sums_stream"):
+        self.spark = warehouse.spark
+        self.path = warehouse.path(name)
 
+    def land(self, batch: DataFrame, batch_id: int) -> list[dt.date]:
+        """Store the sums of a batch; returns the operation days that it touches, in order."""
+        sums = leg_sums(batch.where("oper_date is not null")).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        days = sorted(r[0] for r in sums.select("oper_date").distinct().collect())
+        if days:
+            (sums.hint("rebalance", F.col("oper_date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("oper_date", "batch_id").parquet(self.path))
+        sums.unpersist()
+        return days
 
-def touched_days(batch: DataFrame) -> list[dt.date]:
-    """Distinct non-NULL operation days of a batch (bounded by the calendar)."""
-    return sorted(r[0] for r in batch.where(F.col("oper_date").isNotNull()).select("oper_date").distinct().collect())
+    def rows(self, days: list[dt.date]) -> DataFrame:
+        """The stored sums of some days, one row for each batch and account."""
+        folders = [f"{self.path}/oper_date={d.isoformat()}" for d in days]
+        return self.spark.read.schema(self.SCHEMA).option("basePath", self.path).parquet(*folders)
 
+    def totals(self, days: list[dt.date]) -> DataFrame:
+        """Sums over all batches for some days."""
+        return self.rows(days).groupBy("oper_date", "account_rk").agg(
+            money(F.sum("credit_sum")).alias("credit_sum"), money(F.sum("debet_sum")).alias("debet_sum"))
 
-def refresh_days(src: LedgerSources, warehouse: Warehouse, postings: DataFrame, days: list[dt.date], batch: str) -> dict:
-    """Recompute and replace the given turnover days from ``postings``; log one fill per day under the batch's name."""
-    if not days:
-        return {}
-    wanted = postings.where(F.col("oper_date").isin(days))
-    result = account_turnover(wanted, src.accounts, src.rates, days[0], days[-1] + dt.timedelta(days=1))
-    counts = warehouse.replace_days(result, days)
-    warehouse.write_batch_log(fill_messages(period_counts_frame(warehouse.spark, counts)), batch)
-    return counts
 
+def turnover_batch_handler(src: LedgerSources, warehouse: Warehouse, store: LegSumStore):
+    """Adds a batch to the store and refreshes the turnover of the days it touches, which it returns; logs one fill per day."""
 
-def turnover_batch_handler(src: LedgerSources, warehouse: Warehouse, store: PostingStore):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = store.land(batch, batch_id)
-        refresh_days(src, warehouse, store.postings(), touched_days(landed), f"turnover-{batch_id}")
+    def handle(batch: DataFrame, batch_id: int) -> list[dt.date]:
+        days = store.land(batch, batch_id)
+        if days:
+            result = turnover_of_sums(store.totals(days), src.accounts, src.rates, days[0], days[-1] + dt.timedelta(days=1))
+            counts = warehouse.replace_days(result, days)
+            warehouse.write_batch_log(fill_messages(period_counts_frame(warehouse.spark, counts)), f"turnover-{batch_id}")
+        return days
 
     return handle
 
@@ -108,17 +109,36 @@ def start_turnover_stream(
 ) -> StreamingQuery:
     """Maintain the daily turnover mart from the posting stream."""
     warehouse.create_marts()
-    store = PostingStore(warehouse)
-    writer = postings.writeStream.foreachBatch(turnover_batch_handler(src, warehouse, store)).option(
-        "checkpointLocation", checkpoint
-    )
+    refresh = turnover_batch_handler(src, warehouse, LegSumStore(warehouse))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        refresh(batch, batch_id)
+
+    writer = postings.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
-def rebuild_report(src: LedgerSources, warehouse: Warehouse, d: dt.date, batch: str) -> int:
-    """Rebuild the report month of ``d`` from the stored turnover mart and log it under the batch's name."""
-    report = trial_balance(src, warehouse.turnover(), d)
-    n = warehouse.replace_months(report, [month_start(d)])[month_start(d)]
+def refresh_report(
+    src: LedgerSources, warehouse: Warehouse, d: dt.date, changed: DataFrame | None, batch: str
+) -> int | None:
+    """Bring the report month of ``d`` up to date with the turnover mart and log it under the batch's name.
+
+    Only the lines of the ledger accounts that hold the ``changed`` accounts are computed; the
+    others stay as stored.  Without a stored month all lines are.  None if no line is concerned.
+    """
+    stored = report_month(warehouse, d)
+    if stored.isEmpty():
+        report = trial_balance(src, warehouse.turnover(), d)
+    else:
+        held = mapped_accounts(src, d).join(changed.select("account_rk"), "account_rk", "left_semi") if changed is not None else None
+        lines = [r[0] for r in held.select("ledger_account").distinct().collect()] if held is not None else []
+        if not lines:
+            return None
+        fresh = trial_balance_lines(src, warehouse.turnover(), d, lines)
+        report = stored.where(~F.col("ledger_account").isin(lines)).unionByName(fresh)
+    staged = warehouse.stage(report, "report")
+    n = warehouse.replace_months(staged, [month_start(d)])[month_start(d)]
+    warehouse.release(staged)
     warehouse.write_batch_log(fill_messages(period_counts_frame(warehouse.spark, {d: n})), batch)
     return n
 
@@ -133,14 +153,19 @@ def start_report_refresh(
     available_now: bool = False,
     interval: str = "60 seconds",
 ) -> StreamingQuery:
-    """Keep the report month of ``d`` current while postings stream in."""
+    """Keep the report month of ``d`` current while postings stream in.
+
+    The other sources are taken as they are when a line is computed; after a
+    change of theirs, fill the month anew.
+    """
     warehouse.create_marts()
-    store = PostingStore(warehouse)
+    store = LegSumStore(warehouse)
     refresh = turnover_batch_handler(src, warehouse, store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh(batch, batch_id)
-        rebuild_report(src, warehouse, d, f"report-{batch_id}")
+        days = [day for day in refresh(batch, batch_id) if month_start(day) == month_start(d)]
+        changed = store.rows(days).where(F.col("batch_id") == batch_id) if days else None
+        refresh_report(src, warehouse, d, changed, f"report-{batch_id}")
 
     writer = postings.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -163,9 +188,10 @@ def start_extremes_stream(
     warehouse.create_table(path, schemas.EXTREMES, "transaction_date")
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        days = [r[0] for r in updated.select("transaction_date").collect()]
-        if days:
-            warehouse.replace_partitions(updated, path, schemas.EXTREMES, "transaction_date", days, "extremes")
+        staged = warehouse.stage(updated.select(*schemas.EXTREMES.names), "extremes")  # the state is computed once
+        days = [r[0] for r in staged.select("transaction_date").collect()]
+        warehouse.replace_partitions(staged, path, schemas.EXTREMES, "transaction_date", days)
+        warehouse.release(staged)
 
     writer = (
         extremes_all_dates(postings)

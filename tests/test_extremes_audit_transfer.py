@@ -15,7 +15,7 @@ from ledgerflow.operators import audit, extremes, upload
 from ledgerflow.operators.sequence import number_rows
 from ledgerflow.plans import jobs, transfer
 from ledgerflow.sources import schemas
-from ledgerflow.sources.csv_io import UnknownColumnError, export_csv, import_csv
+from ledgerflow.sources.csv_io import UnknownColumnError, export_csv, import_csv, read_csv_text
 from ledgerflow.sources.marts import Warehouse
 from ledgerflow.sources.tables import SourceSchemaError, read_sources, read_table
 from tests.fixtures import ledger_fixture
@@ -203,3 +203,28 @@ def test_csv_keeps_empty_text_and_null_apart(spark, scratch):
     rows = [("a", ""), ("b", None), ("c", 'say "x", y'), ("d", "two\nlines")]
     export_csv(spark.createDataFrame(rows, schema), scratch + "/text")
     assert {tuple(r) for r in import_csv(spark, scratch + "/text", schema, multiLine="true").collect()} == set(rows)
+
+
+def test_uploads_stand_alone_and_columns_match_by_name(spark, scratch):
+    """Made-up report files: three lines, of which an upload changes one and garbles another."""
+    names = schemas.REPORT.names
+    lines = [(dt.date(2018, 1, 1), dt.date(2018, 1, 31), "А", str(10001 + k), "A", *[D(k)] * 24) for k in range(3)]
+    report = spark.createDataFrame(lines, schemas.REPORT)
+    debit = F.col("turn_deb_total").cast("string")
+    edited = report.withColumn("turn_deb_total", F.when(F.col("ledger_account") == "10002", "77").when(F.col("ledger_account") == "10003", "n/a").otherwise(debit))
+    other = report.withColumn("chapter", F.lit(None).cast("string"))
+    export_csv(edited.select(*reversed(names)), f"{scratch}/edited.csv")
+    export_csv(other, f"{scratch}/other.csv")
+
+    def differences(root: str, files: dict[int, str]) -> list[tuple]:
+        wh = Warehouse(spark, f"{scratch}/{root}")
+        for number, name in files.items():
+            transfer.load_upload(wh, read_csv_text(spark, f"{scratch}/{name}.csv"), number, wh.path("copy"), wh.path("rejected"))
+        rejected = spark.read.parquet(wh.path("rejected")).where("upload_no = 2").collect()
+        assert [(r.failed_column, r.failed_value) for r in rejected] == [("turn_deb_total", "n/a")]
+        return sorted((r.upload_no, r.ledger_account, r.turn_deb_total) for r in transfer.upload_differences(wh, report, wh.path("copy")).collect())
+
+    both = differences("both", {1: "other", 2: "edited"})
+    assert both == [(1, "10001", D(0)), (1, "10002", D(1)), (1, "10003", D(2)), (2, "10002", D(77))]
+    assert differences("alone", {2: "edited"}) == both[3:]
+    assert differences("again", {1: "other", 2: "other"} | {2: "edited"}) == both

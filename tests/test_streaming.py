@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.extremes import extremes_all_dates
 from ledgerflow.operators.quality import late_postings
+from ledgerflow.operators.trial_balance import trial_balance, trial_balance_lines
 from ledgerflow.operators.turnover import account_turnover
+from ledgerflow.plans import jobs
 from ledgerflow.sources import schemas
 from ledgerflow.sources.marts import Warehouse
 from ledgerflow.sources.tables import read_sources
@@ -24,8 +26,7 @@ def test_turnover_batch_replay_changes_nothing(spark, sf0001, scratch):
     src = read_sources(spark, sf0001)
     wh = Warehouse(spark, scratch)
     wh.create_marts()
-    store = stream.PostingStore(wh)
-    handle = stream.turnover_batch_handler(src, wh, store)
+    handle = stream.turnover_batch_handler(src, wh, stream.LegSumStore(wh))
     batch = src.postings.where(F.col("oper_date") < F.lit(dt.date(2017, 11, 1)))
     handle(batch, 0)
     first = wh.turnover().collect()
@@ -37,6 +38,36 @@ def test_turnover_batch_replay_changes_nothing(spark, sf0001, scratch):
     assert _same(wh.turnover(), expected)
 
 
+def test_turnover_and_report_streams_equal_one_fill(spark, sf0001, scratch):
+    """Arrivals in three parts, with a restart before each, against filling the month from all postings."""
+    src, d = read_sources(spark, sf0001), dt.date(2018, 1, 15)
+    full = Warehouse(spark, os.path.join(scratch, "full"))
+    jobs.fill_report(src, full, d)
+    wh, landing = Warehouse(spark, os.path.join(scratch, "wh")), os.path.join(scratch, "landing")
+    loaded = F.to_date("loaded_at")
+    cuts = [dt.date(2000, 1, 1), dt.date(2018, 1, 12), dt.date(2018, 1, 20), dt.date(2100, 1, 1)]
+    for k in range(3):
+        part = src.postings.where((loaded >= F.lit(cuts[k])) & (loaded < F.lit(cuts[k + 1])))
+        part.write.parquet(os.path.join(landing, str(k)))
+        postings = stream.read_posting_stream(spark, os.path.join(landing, "*"))
+        stream.start_report_refresh(postings, src, wh, d, os.path.join(scratch, "ck"), available_now=True).awaitTermination()
+    assert _same(wh.report(), full.report())
+    assert _same(jobs.turnover_days(wh, dt.date(2018, 1, 1), dt.date(2018, 2, 1)), full.turnover())
+    log = [r.message for r in wh.audit_log().sort("record_id").collect()]
+    assert sum(m.startswith("[BEGIN] fill(i_OnDate => date '2018-01-15')") for m in log) >= 4
+
+
+def test_only_touched_lines_are_computed(spark, sf0001):
+    src, d = read_sources(spark, sf0001), dt.date(2018, 1, 15)
+    t = account_turnover(src.postings, src.accounts, src.rates, dt.date(2018, 1, 1), dt.date(2018, 2, 1))
+    whole = trial_balance(src, t, d)
+    some = sorted({r.ledger_account for r in whole.collect()})[:3]
+    lines = trial_balance_lines(src, t, d, some)
+    assert _same(lines, whole.where(F.col("ledger_account").isin(some)))
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftSemi") == 2 and f"substring(account_number" in plan and f"IN ({','.join(some)})" in plan
+
+
 def test_streams_resume_and_equal_batch(spark, sf0001, scratch):
     src = read_sources(spark, sf0001)
     wh = Warehouse(spark, os.path.join(scratch, "wh"))

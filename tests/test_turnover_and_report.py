@@ -8,9 +8,11 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.audit import fill_trail
 from ledgerflow.operators.trial_balance import trial_balance
-from ledgerflow.operators.turnover import account_turnover, account_turnover_day, dropped_legs
+from ledgerflow.operators.turnover import account_turnover, account_turnover_day, dropped_legs, posting_legs_converted
 from ledgerflow.plans import jobs
+from ledgerflow.plans.closing import close_months
 from ledgerflow.sources.marts import Warehouse
 from ledgerflow.sources.tables import read_sources
 from tests.fixtures import ledger_fixture
@@ -53,6 +55,14 @@ def test_dropped_legs_reasons(spark):
     ]
 
 
+def test_converted_legs(spark):
+    """Each kept leg with its rate; account 3 opened in an earlier month and account 99 is unknown."""
+    src = ledger_fixture(spark)
+    columns = ("account_rk", "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")
+    found = {tuple(r[c] for c in columns) for d in (9, 10) for r in posting_legs_converted(src.postings, src.accounts, src.rates, dt.date(2018, 1, d)).collect()}
+    assert found == {(1, D(30), D(30), None, None), (2, None, None, D(15), D(30)), (2, D(4), D(8), None, None), (1, None, None, D(8), None)}
+
+
 def test_report_fan_out_and_closing(spark):
     src = ledger_fixture(spark)
     t = account_turnover(src.postings, src.accounts, src.rates, *JAN)
@@ -144,10 +154,30 @@ def test_a_rate_version_that_ends_before_it_starts_never_matches(spark, sf0001):
     assert plain.exceptAll(odd).count() == 0 and odd.exceptAll(plain).count() == 0
 
 
-def test_a_failed_fill_leaves_begin_and_delete_in_the_log(spark, sf0001, scratch):
+def test_a_failed_fill_leaves_its_trail_and_an_empty_day(spark, sf0001, scratch):
     src, wh = read_sources(spark, sf0001), Warehouse(spark, scratch)
     broken = src.postings.withColumn("credit_amount", F.raise_error("made-up failure").cast("decimal(23,8)"))
     failing = src.__class__(broken, src.balances, src.accounts, src.currencies, src.rates, src.ledger)
+    days = dt.date(2018, 1, 15), dt.date(2018, 1, 18)
+    jobs.fill_turnover(src, wh, *days)
+    once = wh.turnover().collect()
     with pytest.raises(Exception, match="made-up failure"):
-        jobs.fill_turnover(failing, wh, dt.date(2018, 1, 15), dt.date(2018, 1, 16))
-    assert [r.message.split(" ")[0] for r in wh.audit_log().sort("record_id").collect()] == ["[BEGIN]", "delete"]
+        jobs.fill_turnover(failing, wh, *days)
+    assert wh.turnover().count() == 0
+    assert [r.message.split(" ")[0] for r in wh.audit_log().where("record_id > 12").sort("record_id").collect()] == ["[BEGIN]", "delete", "insert"] * 3
+    jobs.fill_turnover(src, wh, *days)
+    assert sorted(wh.turnover().collect()) == sorted(once)
+    trail = fill_trail(wh.audit_log()).sort("run_date", "attempt", "seq").collect()
+    assert [(r.attempt, r.run_date.day, r.seq) for r in trail] == [
+        (attempt, day, seq) for day in (15, 16, 17) for attempt in (1, 2, 3) for seq in range(1, 4 if attempt == 2 else 5)]
+    assert [r.message for r in trail[3::11]] == [f"[END] inserted {sum(x.on_date.day == d for x in once)} rows." for d in (15, 16, 17)]
+
+
+def test_one_stray_date_clears_and_fills_no_other_day(spark, scratch):
+    """A posting dated 1900 adds one month to close, not a century."""
+    src, wh = ledger_fixture(spark), Warehouse(spark, scratch)
+    stray = src.postings.limit(1).withColumn("oper_date", F.lit(dt.date(1900, 5, 5)))
+    odd = src.__class__(src.postings.unionByName(stray), src.balances, src.accounts, src.currencies, src.rates, src.ledger)
+    months = close_months(odd, wh, f"{scratch}/out").select("from_date").sort("from_date").collect()
+    assert [r.from_date for r in months] == [dt.date(1900, 5, 1), dt.date(2018, 1, 1)]
+    assert wh.audit_log().where("message = 'insert'").count() == 31 + 31 + 2
