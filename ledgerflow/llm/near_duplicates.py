@@ -32,6 +32,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,11 @@ class Similarity:
     shingle_words: int = 5
     percent: int = 80
 
+    @property
+    def slices(self) -> int:
+        """Parts in which the join keys are matched one after another; looser similarity needs more keys, so more disk at a time."""
+        return 1 if self.percent >= 85 else 4
+
     def edges(self, largest: int) -> np.ndarray:
         """Sizes at which the bands start, well past ``largest``; similar sets are in the same or in neighbouring bands."""
         edges = [1]
@@ -154,14 +160,17 @@ def _each_batch(docs: DataFrame, similar: Similarity, last: str, describe: Calla
         sketch, f"doc_id long, n_shingles long, node long, {last}")
 
 
-def sketch_documents(docs: DataFrame, similar: Similarity) -> DataFrame:
+def sketch_documents(docs: DataFrame, similar: Similarity, part: int | None = None) -> DataFrame:
     """``doc_id, n_shingles, node, needed, keys``: the join keys of every text and how many it shares with a similar one.
 
-    ``node`` names the set of n-grams: equal sets have equal nodes.
+    ``node`` names the set of n-grams: equal sets have equal nodes.  ``keys`` has
+    those of one of the ``similar.slices`` parts, or none.
     """
 
     def describe(row: np.ndarray, shingles: np.ndarray, size: np.ndarray) -> dict[str, pa.Array]:
         owner, keys, needed = _sketch_keys(row, shingles, size, similar)
+        own = keys % np.uint64(similar.slices) == part if part is not None else slice(0)
+        owner, keys = owner[own], keys[own]
         return {"needed": pa.array(needed), "keys": _per_row(keys, owner, len(size))}
 
     return _each_batch(docs, similar, "needed long, keys array<long>", describe)
@@ -259,10 +268,10 @@ def near_duplicates(docs: DataFrame, similar: Similarity = Similarity(), count_l
     equal sets count as one.  A NULL or empty text, or one without words, has no
     n-grams and is linked with nothing.
     """
-    sketches = sketch_documents(docs, similar)  # made twice, as the keys are larger than the texts' own share of the disk
-    members = stored(sketches.drop("keys"), "members")
-    keys = sketches.select("node", F.explode("keys").alias("key"))
-    in_groups = stored(_in_groups(keys), "shared-words")
+    members = stored(sketch_documents(docs, similar).drop("keys"), "members")
+    # the keys are made anew for each part, as all of them together would take more disk than the texts
+    parts = [sketch_documents(docs, similar, k).select("node", F.explode("keys").alias("key")) for k in range(similar.slices)]
+    in_groups = reduce(DataFrame.unionByName, [stored(_in_groups(keys), "shared-words") for keys in parts])
     agreeing = in_groups.groupBy("node").agg(F.count("*").alias("n"))
     asked = stored(members.join(agreeing, "node").filter("n >= needed")
                    .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("needed").alias("needed")), "asked")
