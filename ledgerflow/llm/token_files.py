@@ -37,6 +37,9 @@ _HAS_CHECKSUMS = 0x80
 #: Stands for a NULL document id inside a frame.
 _NO_ID = -(1 << 63)
 
+#: Frames that a task reads one after another.
+FRAMES_PER_TASK = 2048
+
 INDEX_SCHEMA = "file string, frame int, first_id long, last_id long, n_docs long, n_tokens long, file_offset long"
 
 
@@ -99,10 +102,11 @@ class SeekableReader:
         return content
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 2, frame_bytes: int = 1 << 20) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 2, frame_bytes: int = 1 << 15) -> DataFrame:
     """Encode every whole text and write the ids in ascending ``doc_id`` order; returns the index.
 
-    The index has one row per frame (``INDEX_SCHEMA``); ``file_offset`` counts
+    A frame is closed once it holds ``frame_bytes`` of ids, so that reading a
+    document unpacks few others.  The index has one row per frame (``INDEX_SCHEMA``); ``file_offset`` counts
     the ids before the frame in its file.  Every document ends with ``end_id``;
     a NULL or empty text is just that id.  Rows without a ``doc_id`` come first
     and repeated rows are all kept.  An empty table gives an empty index.
@@ -172,10 +176,18 @@ def read_token_files(index: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])
 
-    frames = index.select("file", "frame", "start").repartition("file").sortWithinPartitions("file", "frame")
+    run = F.floor(F.col("frame") / FRAMES_PER_TASK)
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, 2 * index.count() // FRAMES_PER_TASK)
+    frames = index.select("file", "frame", "start").repartition(tasks, "file", run).sortWithinPartitions("file", "frame")
     return frames.mapInArrow(read, "doc_id long, start long, ids binary")
 
 
+def read_document(index: DataFrame, doc_id: int) -> DataFrame:
+    """``doc_id, start, ids`` of one document, from the frames that may hold it; no row if there is none."""
+    frames = with_frame_starts(index).filter((F.col("last_id") >= doc_id) & (F.col("first_id").isNull() | (F.col("first_id") <= doc_id)))
+    return read_token_files(frames).filter(F.col("doc_id") == doc_id)
+
+
 def with_frame_starts(index: DataFrame) -> DataFrame:
     """Add ``start``: the ids before each frame over all files, which follow one another by their first ``doc_id``.
 

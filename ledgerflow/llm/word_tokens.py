@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
+import string
 import unicodedata
 
 from pyspark import SparkFiles
 
 from ledgerflow.llm.token_cache import PieceCache
 
-#: Punctuation that often follows a word, and is never one pre-token with it.
-_TAIL = ".,;:!?\n"
-_PROBES = (" Word,", " étude.\n", " straßE", " ǅungla?!")
+#: What often follows a word, and is never one pre-token with it.
+_TAIL = string.punctuation.replace("'", "") + "\n"
+_PROBES = (" Word,", " étude.\n", " straßE", " ǅungla?!", " one.\nTwo***", " a\nb\nc")
 
 
 #: Stands for a letter that normalisation takes apart, so that the word may no longer be one.
@@ -39,10 +40,11 @@ class WordEncoder:
 
     A piece that is a word with perhaps some punctuation after it goes straight
     to the library's merge model, several times as fast as its full pipeline,
-    which encodes all other pieces.
+    which encodes all other pieces.  The word's ids are kept apart from what
+    follows it and from its capitals, where the vocabulary has none, for up to ``max_words`` words.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, max_words: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -53,6 +55,8 @@ class WordEncoder:
         self._lower = self._shown[ord("A")] == "a"
         self._space = "Ġ" if self._tokenizer.encode(" a").tokens[0].startswith("Ġ") else ""
         self._tails: dict[str, list[int]] = {"": []}
+        self._words: dict[str, tuple[int, ...]] = {}
+        self._max_words = max_words
         if any(self(p) != self.full(p) for p in _PROBES):
             self._merge = None
 
@@ -60,24 +64,34 @@ class WordEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def __call__(self, piece: str) -> list[int]:
+        """Ids of a piece, which starts with a space."""
+        cut = piece.rfind("\n", 2, -1) + 1
+        if self._merge and cut and piece[cut].isalpha() and not piece[cut - 2].isspace():
+            return self(piece[:cut]) + self._word(piece[cut:], "")  # a single line feed stands between two pre-tokens
+        return self._word(piece[1:], " ") if piece[:1] == " " else self.full(piece)
+
+    def _word(self, piece: str, space: str) -> list[int]:
         word = piece.rstrip(_TAIL)
-        bare = word[1:]
-        if not (self._merge and word[:1] == " " and bare.isalpha()):
-            return self.full(piece)
-        if bare.isascii():
-            shown = bare.lower() if self._lower else bare
-        elif unicodedata.is_normalized("NFC", bare):
-            shown = bare.translate(self._shown)
+        tail = piece[len(word):]
+        if not (self._merge and word.isalpha()) or len(tail) > 8:
+            return self.full(space + piece)
+        if word.isascii():
+            shown = word.lower() if self._lower else word
+        elif unicodedata.is_normalized("NFC", word):
+            shown = word.translate(self._shown)
         else:
-            return self.full(piece)
+            return self.full(space + piece)
         if _SPLITS in shown:
-            return self.full(piece)
-        tail = piece[len(word):]
+            return self.full(space + piece)
         if tail not in self._tails:
-            if len(tail) > 8:
-                return self.full(piece)
             self._tails[tail] = self.full(tail)
-        return [t.id for t in self._merge(self._space + shown)] + self._tails[tail]
+        shown = (self._space if space else "") + shown
+        ids = self._words.get(shown)
+        if ids is None:
+            if len(self._words) >= self._max_words:
+                self._words.clear()
+            ids = self._words[shown] = tuple(t.id for t in self._merge(shown))
+        return [*ids, *self._tails[tail]]
 
 
 _ENCODERS: dict[str, PieceCache] = {}
