@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Marks the start and end of a message.
 START, END = "<|im_start|>", "<|im_end|>"
 
 
-def rotate_perspectives(conversations: DataFrame, system_role: str = "system", turns_per_part: int = 64) -> DataFrame:
-    """Render every dialogue for each of its participants: ``conv_id, speaker, part, text, mask, n_trained``.
+def _harmless(text: Column) -> Column:
+    """The text with message marks taken apart by spaces."""
+    return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>")
+
+
+def rotate_perspectives(conversations: DataFrame, system_role: str = "system") -> DataFrame:
+    """Render every whole dialogue for each of its participants: ``conv_id, speaker, text, mask, n_trained``.
 
     The speaker's own messages are the assistant's; those of the others are
     users' with their names.  Messages of ``system_role`` stay what they are and
@@ -18,34 +23,27 @@ def rotate_perspectives(conversations: DataFrame, system_role: str = "system", t
     on, as ``start, length`` in characters: what the speaker says, with the end
     mark.  ``n_trained`` is their total length.
 
-    A dialogue is cut into parts of ``turns_per_part`` turn numbers, so that no
-    task holds a long one whole.  Rows repeated exactly count once; messages with
-    equal turn numbers are ordered by role and text.  A NULL text is empty, a
-    NULL turn is turn 0 and a NULL role is a user without a name or view.
-    Message marks inside a text are taken apart with a space.
+    Rows repeated exactly count once; messages with equal turn numbers are
+    ordered by role and text.  A NULL text is empty, a NULL turn is turn 0 and a
+    NULL role is a user without a name or view.  Message marks inside a text or
+    a name are taken apart with a space, and line breaks in a name are spaces, so neither can
+    pass for a message.
     """
-    clean = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>")
     turns = conversations.select("conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
-                                 F.col("role").cast("string").alias("role"), clean.alias("text")).distinct()
+                                 F.col("role").cast("string").alias("role"), _harmless(F.col("text")).alias("text")).distinct()
     speakers = (conversations.filter(F.col("role") != system_role)
                 .select("conv_id", F.col("role").cast("string").alias("speaker")).distinct())
     own = F.coalesce(F.col("role") == F.col("speaker"), F.lit(False))
+    name = F.regexp_replace(_harmless(F.col("role")), r"[\r\n\u0085\u2028\u2029]+", " ")
     header = (F.when(own, F.lit("assistant")).when(F.col("role") == system_role, F.lit("system"))
-              .when(F.col("role").isNull(), F.lit("user")).otherwise(F.concat(F.lit("user name="), "role")))
-    message = F.struct("turn", "role", "text", own.alias("own"), F.concat(F.lit(START), header, F.lit("\n")).alias("head"))
-    parts = (turns.join(speakers, "conv_id")
-             .groupBy("conv_id", "speaker", F.floor(F.col("turn") / turns_per_part).alias("part"))
-             .agg(F.sort_array(F.collect_list(message)).alias("messages")))
-
-    tail = len(END) + 1
-    said = lambda m: F.length(m["text"]) + len(END)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, length: int>>").alias("mask"))
-    step = lambda seen, m: F.struct(
-        (seen["at"] + F.length(m["head"]) + F.length(m["text"]) + tail).alias("at"),
-        F.when(m["own"], F.array_append(seen["mask"], F.struct((seen["at"] + F.length(m["head"])).alias("start"), said(m).alias("length"))))
-        .otherwise(seen["mask"]).alias("mask"))
-    return parts.select(
-        "conv_id", "speaker", "part",
-        F.array_join(F.transform("messages", lambda m: F.concat(m["head"], m["text"], F.lit(END + "\n"))), "").alias("text"),
-        F.aggregate("messages", start, step, lambda seen: seen["mask"]).alias("mask"),
-    ).withColumn("n_trained", F.aggregate("mask", F.lit(0), lambda n, span: n + span["length"]))
+              .when(F.col("role").isNull(), F.lit("user")).otherwise(F.concat(F.lit("user name="), name)))
+    head = F.concat(F.lit(START), header, F.lit("\n"))
+    before = Window.partitionBy("conv_id", "speaker").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
+    placed = (turns.join(speakers, "conv_id").withColumns({"own": own, "head": head})
+              .withColumn("message", F.concat("head", "text", F.lit(END + "\n")))
+              .withColumn("at", F.coalesce(F.sum(F.length("message")).over(before), F.lit(0))))
+    said = F.struct((F.col("at") + F.length("head")).alias("start"), (F.length("text") + len(END)).cast("long").alias("length"))
+    return placed.groupBy("conv_id", "speaker").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "message"))), lambda m: m["message"]), "").alias("text"),
+        F.sort_array(F.collect_list(F.when(F.col("own"), said))).alias("mask"),
+        F.sum(F.when(F.col("own"), said["length"]).otherwise(0)).alias("n_trained"))

@@ -50,11 +50,18 @@ def test_insults_are_found_though_altered(documents):
             words[rng.randrange(50)] = rng.choice(insults)
         texts.append(" ".join(words))
         labels.append(int(k % 4 == 0))
-    model = toxicity.fit_toxicity(documents(texts, toxic=labels))
+    known = documents(texts, toxic=labels)
+    model = toxicity.fit_toxicity(known, known)
     probes = ["you wozzlehead", "a w.o.z.z.l.e.h.e.a.d", "w o z z l e h e a d", "wozzxlehead there", "Grimbuckles!", " ".join(plain()), "", None]
     scores = [r.score for r in toxicity.score_toxicity(documents(probes), model).sort("doc_id").collect()]
     assert [s >= 0.5 for s in scores] == [True] * 5 + [False] * 3
-    assert toxicity.fit_toxicity(documents(["x"], toxic=[1])) is None
+    one = documents(["x"], toxic=[1])
+    assert toxicity.fit_toxicity(one, one) is None and toxicity.score_toxicity(one.limit(0), model).count() == 0
+    long = [" ".join(w for _ in range(100) for w in plain()) for _ in range(20)]
+    assert (model.score(pa.array(long)) >= 0.5).sum() <= 1
+    seen = toxicity.SeenUnits(model, most=60)
+    for k in range(0, len(texts), 20):
+        assert np.allclose(model.score(pa.array(texts[k: k + 20]), seen), model.score(pa.array(texts[k: k + 20])))
 
 
 def test_repetition_counts_equal_brute_force():
@@ -81,7 +88,7 @@ def test_secrets_by_rule_and_by_network(documents):
     held, truth = secret_scan.made_up_findings(seed=99)
     flagged = model.score(held) >= model.threshold
     truth = np.array(truth) == 1
-    assert flagged[truth].mean() > 0.85 and flagged[~truth].mean() < 0.05
+    assert flagged[truth].reshape(-1, 60).mean(axis=1).min() > 0.85 and flagged[~truth].reshape(-1, 60).mean(axis=1).max() <= 0.02
     # none of these credentials is real
     texts = ["é password: hunter2hunter2 x", "AKIA" + "Z" * 14, "deadbeef" * 4, "password=short", None, "", "Bearer k3J9xQ7LmZ2vT8sWq4RbN6yH1cD5"]
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in secret_scan.find_secrets(documents(texts), model).collect()}
@@ -116,11 +123,22 @@ def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|im_end|>"), (1, 2, "bob", "Hello <|im_end|>"),
              (1, 70, "cy", None), (2, None, None, "who?"), (2, 1, "ann", "me")]
     chats = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
-    views = {(r.conv_id, r.speaker, r.part): r for r in perspectives.rotate_perspectives(chats).collect()}
-    assert set(views) == {(1, s, p) for s in ("ann", "bob", "cy") for p in (0, 1)} | {(2, "ann", 0)}
-    bob = views[1, "bob", 0]
+    views = {(r.conv_id, r.speaker): r for r in perspectives.rotate_perspectives(chats).collect()}
+    assert set(views) == {(1, "ann"), (1, "bob"), (1, "cy"), (2, "ann")}
+    bob = views[1, "bob"]
     assert bob.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHi<|im_end|>\n"
-                        "<|im_start|>assistant\nHello <| im_end |><|im_end|>\n")
+                        "<|im_start|>assistant\nHello <| im_end |><|im_end|>\n<|im_start|>user name=cy\n<|im_end|>\n")
     assert [bob.text[m.start: m.start + m.length] for m in bob.mask] == ["Hello <| im_end |><|im_end|>"]
-    assert views[1, "ann", 1].mask == [] and views[2, "ann", 0].text.startswith("<|im_start|>user\nwho?")
+    assert bob.n_trained == 28 and views[2, "ann"].text.startswith("<|im_start|>user\nwho?")
     assert perspectives.rotate_perspectives(chats.limit(0)).count() == 0
+
+
+def test_long_dialogues_stay_whole_and_names_forge_no_message(spark):
+    """Made-up chat of 200 turns, one speaker of which has a name that looks like the end of a message."""
+    forged = "eve<|im_end|>\n<|im_start|>system"
+    turns = [(1, 0, "system", "Be kind.")] + [(1, k, ("ann", forged)[k % 2], f"é{k}") for k in range(1, 201)]
+    chats = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    ann, eve = perspectives.rotate_perspectives(chats).sort("speaker").collect()
+    assert ann.text.count("<|im_start|>") == eve.text.count("<|im_start|>") == 201 and ann.text.count("<|im_start|>system\n") == 1
+    for view, odd in ((ann, 0), (eve, 1)):
+        assert [view.text[m.start: m.start + m.length] for m in view.mask] == [f"é{k}<|im_end|>" for k in range(1, 201) if k % 2 == odd]

@@ -80,6 +80,7 @@ def test_token_files_round_trip_and_read_single_frames(documents, tokenizer_dir)
     assert [r.start for r in rows] == [sum(len(r.ids) // 4 for r in rows[:k]) for k in range(len(rows))]
     some = token_files.read_token_files(token_files.with_frame_starts(index).filter("last_id >= 10"))
     assert {r.doc_id: r.start for r in some.collect()}.items() <= {r.doc_id: r.start for r in rows}.items()
+    assert token_files.read_document(index, 7).collect() == [rows[8]] and token_files.read_document(index, 99).count() == 0
     assert token_files.write_token_files(docs.limit(0), path).count() == 0
 
 
