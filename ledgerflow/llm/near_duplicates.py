@@ -146,7 +146,7 @@ def _each_batch(docs: DataFrame, similar: Similarity, last: str, describe: Calla
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch, max_bytes=2 << 20):
+            for rows in text_slices(batch, max_bytes=1 << 20):
                 texts = Texts(rows.column("text"))
                 row, shingles = _row_shingles(texts, similar.shingle_words)
                 size = np.bincount(row, minlength=texts.rows)

@@ -44,7 +44,7 @@ class WordEncoder:
     follows it and from its capitals, where the vocabulary has none, for up to ``max_words`` words.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
