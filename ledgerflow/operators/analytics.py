@@ -379,8 +379,8 @@ def posting_anomaly_scores(postings: DataFrame, accounts: DataFrame) -> DataFram
     ``score = |amount_z| + -ln(pair_share) + 3 * unknown_accounts``.  Every
     feature is a property of the posting's ``(oper_date, credit, debit)`` key,
     so they are computed on the distinct keys (mergeable sums reduce heavy
-    accounts map-side) and joined back to the postings once, with hot keys
-    split off into a bounded broadcast.
+    accounts map-side) and joined back to the postings once, the rows of hot
+    keys being dealt to several tasks.
     """
     amount = F.log1p(F.abs(F.col("credit_amount").cast("double")))
     base = postings.withColumn("_amount", amount)
