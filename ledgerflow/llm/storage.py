@@ -10,6 +10,8 @@ from ledgerflow.session import checkpoint_root
 
 #: Spark's setting that removes the shuffle files of a query as soon as it ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Spark's limit in bytes of the batches that it sends to Python workers.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -22,14 +24,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: whatever follows survives the loss of an executor
     without computing ``df`` again.  Nothing reads the shuffle files of the write
-    after it, so they are removed at once.
+    after it, so they are removed at once.  Python workers get batches of a few MB,
+    as long texts would otherwise make them large.
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    for_write = {SHUFFLE_CLEANUP: "true", BATCH_BYTES: str(4 << 20)}
+    before = {setting: spark.conf.get(setting) for setting in for_write}
+    for setting, value in for_write.items():
+        spark.conf.set(setting, value)
     try:
         df.write.option("compression", "zstd").parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
     return spark.read.schema(df.schema).parquet(path)

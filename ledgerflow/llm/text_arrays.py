@@ -26,7 +26,11 @@ _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 4 << 20, max_rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with at most ``max_bytes`` of text; one longer text stays whole."""
+    """Cut a batch into runs of rows with at most ``max_bytes`` of text; one longer text stays whole.
+
+    After the last one, memory that Arrow keeps for later goes back to the system:
+    an idle worker would hold it while other tasks of the executor need it.
+    """
     ends = Texts(batch.column(column)).bounds
     row = 0
     while row < batch.num_rows:
@@ -34,6 +38,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 4
         stop = min(max(stop, row + 1), batch.num_rows, row + max_rows)
         yield batch.slice(row, stop - row)
         row = stop
+    pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=1)
