@@ -23,7 +23,7 @@ def _growth(char_type: Column, debits: Column, credits: Column) -> Column:
     return F.when(char_type == "A", debits - credits).when(char_type == "P", credits - debits)
 
 
-def _sole_type(accounts: DataFrame, wanted: DataFrame, day: Column, *, one_version: bool) -> DataFrame:
+def sole_type(accounts: DataFrame, wanted: DataFrame, day: Column, *, one_version: bool) -> DataFrame:
     """``wanted`` with the ``char_type`` that the account's versions in force on ``day`` agree on, ``A`` or ``P``.
 
     Rows without such a type are left out; ``one_version`` also asks for a single version.
@@ -57,7 +57,7 @@ def account_statements(src: LedgerSources) -> DataFrame:
     opening = (src.balances.where(F.col("on_date") == F.last_day("on_date"))
                .groupBy("account_rk", F.date_add("on_date", 1).alias("month_start"))
                .agg(F.count("*").alias("n"), F.max("balance_out").alias("opening")).where("n = 1 and opening is not null").drop("n"))
-    eligible = _sole_type(src.accounts, opening, F.last_day("month_start"), one_version=True)
+    eligible = sole_type(src.accounts, opening, F.last_day("month_start"), one_version=True)
     before = Window.partitionBy("account_rk", "month_start").orderBy("oper_date").rowsBetween(Window.unboundedPreceding, -1)
     starts = days.join(eligible, ["account_rk", "month_start"]).select(
         "account_rk", "oper_date", "month_start", "char_type", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("lines_before"),
@@ -99,7 +99,7 @@ def rebuild_missing_balances(src: LedgerSources) -> DataFrame:
               .where("month_end and least is null and base is not null")
               .select("account_rk", "on_date", F.col("base.on_date").alias("base_date"), F.col("base.balance").alias("balance"),
                       (F.col("moved") - F.col("base.moved")).alias("since")))
-    typed = _sole_type(src.accounts, wanted, F.col("on_date"), one_version=False)
+    typed = sole_type(src.accounts, wanted, F.col("on_date"), one_version=False)
     return typed.select("account_rk", "on_date", "base_date",
                         money(F.col("balance") + _growth(F.col("char_type"), F.col("since"), F.lit(0))).alias("balance_out"))
 

@@ -32,6 +32,9 @@ from ledgerflow.functions.validity import overlapping, valid_on
 from ledgerflow.sources.schemas import REPORT_COLUMNS, REPORT_VALUE_COLUMNS
 from ledgerflow.sources.tables import LedgerSources
 
+#: What tells the lines of one month's report apart.
+LINE_KEYS = ["chapter", "ledger_account", "characteristic"]
+
 
 def ledger_prefix(number: Column) -> Column:
     """The five-character ledger prefix of an account number."""
@@ -168,6 +171,19 @@ def trial_balance_on(
     turnover and the day before its month for opening balances, exactly as a
     report run alone; months are told apart by ``from_date`` and ``to_date``.
     """
+    return to_report_layout(_report_lines_on(src, turnover, dates, opening_once=opening_once))
+
+
+def account_parts_on(src: LedgerSources, turnover: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """``from_date, chapter, ledger_account, characteristic, account_rk, part``: what each account adds to the closing total of a line."""
+    parts = _report_lines_on(src, turnover, dates, "account_rk")
+    return parts.select("from_date", *LINE_KEYS, "account_rk", F.col("balance_out_total").alias("part"))
+
+
+def _report_lines_on(
+    src: LedgerSources, turnover: DataFrame, dates: list[dt.date], *also_by: str, opening_once: bool = False
+) -> DataFrame:
+    """Opening, turnover and closing sums of each month and line, or of finer groups if ``also_by`` names more columns."""
     if len({month_start(d) for d in dates}) != len(dates):
         raise ValueError("give at most one report date per month")
     rates = _versions_on(src.rates, dates, "data_actual_date", "data_actual_end_date").select(
@@ -207,13 +223,13 @@ def trial_balance_on(
         "turn_cre_val": F.when(val, cre).otherwise(zero),
         "turn_cre_total": F.coalesce(cre, zero),
     }
-    report = facts.groupBy("report_date", "chapter", "ledger_account", "characteristic").agg(
+    report = facts.groupBy("report_date", *LINE_KEYS, *also_by).agg(
         *[money(F.sum(expr)).alias(name) for name, expr in sums.items()]
     )
     report = report.withColumns(
         {"from_date": F.trunc("report_date", "month"), "to_date": F.last_day("report_date")}
     )
-    return to_report_layout(closing_columns(report))
+    return closing_columns(report)
 
 
 def trial_balance(src: LedgerSources, turnover: DataFrame, d: dt.date, *, opening_once: bool = False) -> DataFrame:

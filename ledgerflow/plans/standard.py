@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import month_end, month_start, next_month_start
 from ledgerflow.operators import accounts as acc
+from ledgerflow.operators import ageing
 from ledgerflow.operators import analytics as an
 from ledgerflow.operators import audit as au
 from ledgerflow.operators import extremes as ex
 from ledgerflow.operators import quality as qa
 from ledgerflow.operators import rates as rt
+from ledgerflow.operators import report_changes
 from ledgerflow.operators import statements as st
 from ledgerflow.operators import trial_balance as tb
 from ledgerflow.operators import turnover as to
@@ -552,3 +554,13 @@ def ledger_correspondence(spark: SparkSession, source_dir: str) -> DataFrame:
 def account_versions_merged(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account versions with those merged that changed nothing."""
     return acc.merge_account_versions(_src(spark, source_dir).accounts)
+
+
+def balance_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every month-end balance, split by the age of the postings that it consists of."""
+    return ageing.balance_ageing(_src(spark, source_dir))
+
+
+def report_line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which accounts moved each Form 101 line's closing balance since the month before."""
+    return report_changes.report_line_changes(_src(spark, source_dir))
