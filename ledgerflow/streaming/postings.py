@@ -10,8 +10,8 @@ idempotently keyed by its batch id, so a replayed batch changes nothing.
   days in the turnover mart.  No posting is read twice.
 * ``start_report_refresh``: the same, then recomputes those lines of the report
   month of ``d`` whose accounts the batch touched.
-* ``start_extremes_stream``: daily extremes kept in Spark's state store and
-  written per updated day.
+* ``start_extremes_stream``: daily extremes kept in Spark's state store, one row
+  per day, and written as a whole after each batch.
 * ``start_late_alerts``: a stateless filter into an exactly-once file sink.
 * ``start_posting_dedup``: keeps the earliest arrival of each posting, with
   state for every posting seen.
@@ -183,19 +183,16 @@ def start_extremes_stream(
     available_now: bool = False,
     interval: str = "60 seconds",
 ) -> StreamingQuery:
-    """Daily extremes kept in the state store; each batch rewrites the days it updated."""
+    """Daily extremes kept in the state store; each batch rewrites the table, which has one row per day."""
     path = extremes_path(warehouse)
-    warehouse.create_table(path, schemas.EXTREMES, "transaction_date")
+    warehouse.create_table(path, schemas.EXTREMES)
 
-    def handle(updated: DataFrame, batch_id: int) -> None:
-        staged = warehouse.stage(updated.select(*schemas.EXTREMES.names), "extremes")  # the state is computed once
-        days = [r[0] for r in staged.select("transaction_date").collect()]
-        warehouse.replace_partitions(staged, path, schemas.EXTREMES, "transaction_date", days)
-        warehouse.release(staged)
+    def handle(days: DataFrame, batch_id: int) -> None:
+        days.select(*schemas.EXTREMES.names).write.mode("overwrite").parquet(path)
 
     writer = (
         extremes_all_dates(postings)
-        .writeStream.outputMode("update")
+        .writeStream.outputMode("complete")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
     )
