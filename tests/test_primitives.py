@@ -63,3 +63,14 @@ def test_replace_rejects_rows_outside_the_periods(spark, scratch):
         wh.replace_days(df, [dt.date(2018, 1, 1)])
     assert wh.replace_days(df, [dt.date(2018, 1, 1), dt.date(2018, 1, 2)]) == {dt.date(2018, 1, 1): 0, dt.date(2018, 1, 2): 1}
     assert [tuple(r) for r in wh.turnover().collect()] == [row]
+
+
+def test_only_days_without_new_rows_are_cleared(spark, scratch, monkeypatch):
+    wh, days = Warehouse(spark, scratch), [dt.date(2018, 1, d) for d in (1, 2, 3)]
+    row = lambda day, account: (day, account, *[D(1)] * 4)
+    wh.replace_days(spark.createDataFrame([row(d, 1) for d in days], schemas.TURNOVER), days)
+    cleared, clear = [], wh.clear_partitions
+    monkeypatch.setattr(wh, "clear_partitions", lambda *args: (cleared.extend(args[-1]), clear(*args)))
+    counts = wh.replace_days(spark.createDataFrame([row(d, 2) for d in days[:2]], schemas.TURNOVER), days)
+    assert counts == {days[0]: 1, days[1]: 1, days[2]: 0} and cleared == days[2:]
+    assert sorted((r.on_date, r.account_rk) for r in wh.turnover().collect()) == [(d, 2) for d in days[:2]]
