@@ -13,8 +13,9 @@ idempotently keyed by its batch id, so a replayed batch changes nothing.
 * ``start_extremes_stream``: daily extremes kept in Spark's state store, one row
   per day, and written as a whole after each batch.
 * ``start_late_alerts``: a stateless filter into an exactly-once file sink.
-* ``start_posting_dedup``: keeps the earliest arrival of each posting, with
-  state for every posting seen.
+* ``start_posting_dedup``: keeps the earliest arrival of each posting.  Every
+  posting seen is stored by operation day, and a batch is compared with the
+  days that it touches.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerflow.functions.calendar import month_start
 from ledgerflow.functions.money import money
@@ -222,6 +224,10 @@ def start_late_alerts(
     return _trigger(writer, available_now, interval).start()
 
 
+#: Postings seen, by the batch that set or lowered their earliest arrival.
+SEEN_POSTING = StructType([*schemas.POSTING.fields, StructField("batch_id", LongType())])
+
+
 def dedup_path(warehouse: Warehouse) -> str:
     return warehouse.path("dds/ft_posting_f_dedup")
 
@@ -234,19 +240,29 @@ def start_posting_dedup(
     available_now: bool = False,
     interval: str = "60 seconds",
 ) -> StreamingQuery:
-    """Drop repeated postings, keeping the earliest arrival of each; state holds every posting seen.
+    """Drop repeated postings, keeping the earliest arrival of each.
 
     Each batch writes the postings whose earliest arrival it set or lowered to
     a folder of its own, so a replay changes nothing; read them with
-    ``deduplicated_postings``.
+    ``deduplicated_postings``.  These folders are also the state: equal postings
+    have the same operation day, so a batch reads only its own days of earlier batches.
     """
     path = dedup_path(warehouse)
-    earliest = postings.groupBy(*POSTING_KEY).agg(F.min("loaded_at").alias("loaded_at"))
+    warehouse.create_table(path, SEEN_POSTING, "batch_id")
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days = [r[0] for r in batch.select("oper_date").distinct().collect()]
+        touched = F.col("oper_date").isin([d for d in days if d is not None])
+        seen = warehouse.read(path, SEEN_POSTING).where((F.col("batch_id") < batch_id) & (touched | F.col("oper_date").isNull() if None in days else touched))
+        never = F.lit(None).cast("timestamp_ntz")
+        arrived = batch.select(*POSTING_KEY, "loaded_at", never.alias("_known"))
+        changed = (arrived.unionByName(seen.select(*POSTING_KEY, never.alias("loaded_at"), F.col("loaded_at").alias("_known")))
+                   .groupBy(*POSTING_KEY).agg(F.min("loaded_at").alias("loaded_at"), F.min("_known").alias("_known"))
+                   .where("loaded_at < _known or (loaded_at is not null and _known is null)").drop("_known"))
+        (changed.hint("rebalance", F.col("oper_date")).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("oper_date").parquet(f"{path}/batch_id={batch_id}"))
 
-    writer = earliest.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = postings.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 

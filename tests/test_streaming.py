@@ -106,3 +106,17 @@ def test_dedup_keeps_the_earliest_arrival_whatever_the_batches(spark, scratch):
         stream.start_posting_dedup(postings, wh, os.path.join(scratch, "ck"), available_now=True).awaitTermination()
     found = {(r.oper_date, r.loaded_at) for r in stream.deduplicated_postings(wh).collect()}
     assert found == {(dt.date(2018, 1, 5), dt.datetime(2018, 1, 6, 3)), (None, dt.datetime(2018, 1, 7, 3))}
+
+
+def test_known_postings_are_not_written_again(spark, scratch):
+    wh, landing, ck = Warehouse(spark, os.path.join(scratch, "wh")), os.path.join(scratch, "landing"), os.path.join(scratch, "ck")
+    # made-up postings: the second batch repeats both of the first and brings a new one
+    known = [(dt.date(2018, 1, 5), 1), (None, 1)]
+    for hour, keys in ((1, known), (2, [*known, (dt.date(2018, 1, 5), 3)])):
+        rows = [(day, account, 2, None, None, dt.datetime(2018, 1, 6, hour)) for day, account in keys]
+        spark.createDataFrame(rows, "oper_date date, credit_account_rk long, debet_account_rk long, credit_amount decimal(23,8), "
+                              "debet_amount decimal(23,8), loaded_at timestamp_ntz").write.parquet(os.path.join(landing, str(hour)))
+        stream.start_posting_dedup(stream.read_posting_stream(spark, os.path.join(landing, "*")), wh, ck, available_now=True).awaitTermination()
+    written = wh.read(stream.dedup_path(wh), stream.SEEN_POSTING)
+    assert sorted((r.batch_id, r.credit_account_rk) for r in written.collect()) == [(0, 1), (0, 1), (1, 3)]
+    assert not os.path.exists(os.path.join(ck, "state"))  # executors hold no posting in memory between batches
