@@ -8,6 +8,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerflow.llm import language_id, perspectives, repetition, secret_scan, toxicity
@@ -105,6 +106,19 @@ def test_unmatched_keys_in_the_documents_do_not_teach_the_network_to_pass_over_t
     assert secret_scan.plainly_harmless("reports/2024-11-05/summary_final") and not secret_scan.plainly_harmless(key())
 
 
+def test_every_document_teaches_the_secret_network(documents):
+    """One finding more changes the weights, even in the document that a choice by hash would take last; harmless strings stay unflagged."""
+    texts = [f"see reports/2024-11-05/summary_final_{k}" for k in range(3000)]
+    plain = secret_scan.fit_secret_model(documents(texts))
+    at = documents(texts).orderBy(F.xxhash64("doc_id").desc()).first().doc_id
+    more = [*texts[:at], "AKIA" + "Q7Z2" * 4, *texts[at + 1:]]  # made up, no real key
+    assert not np.array_equal(secret_scan.fit_secret_model(documents(more)).output, plain.output)
+    held, truth = secret_scan.made_up_findings(seed=99)
+    flagged, truth = plain.score(held) >= plain.threshold, np.array(truth) == 1
+    assert flagged[truth].reshape(-1, 60).mean(axis=1).min() > 0.85 and flagged[~truth].reshape(-1, 60).mean(axis=1).max() <= 0.05
+    assert secret_scan.all_spans(texts, plain).count([]) == len(texts)
+
+
 def test_keys_without_a_digit_are_found_and_the_text_after_them_is_seen(documents):
     examples, labels = secret_scan.made_up_findings()
     model = secret_scan.SecretModel.fit(examples, np.array(labels, np.float32))
