@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.calendar import month_end, month_start, previous_month_end
 from ledgerflow.functions.money import MONEY, ROUBLE_CODES, money, rate_or_one, times_rate
 from ledgerflow.functions.validity import valid_on, valid_on_col
-from ledgerflow.operators.joins import skew_split_join
+from ledgerflow.operators.joins import count_keys, skew_split_join
 from ledgerflow.operators.trial_balance import ledger_digits, ledger_prefix
 from ledgerflow.operators.turnover import posting_legs
 from ledgerflow.sources.tables import LedgerSources
@@ -376,67 +376,44 @@ def posting_anomaly_scores(postings: DataFrame, accounts: DataFrame) -> DataFram
     * ``unknown_accounts``: legs (0 to 2) whose account has no version in force
       on the operation day.
 
-    ``score = |amount_z| + -ln(pair_share) + 3 * unknown_accounts``.  Every
-    feature is a property of the posting's ``(oper_date, credit, debit)`` key,
-    so they are computed on the distinct keys (mergeable sums reduce heavy
-    accounts map-side) and joined back to the postings once, the rows of hot
-    keys being dealt to several tasks.
+    ``score = |amount_z| + -ln(pair_share) + 3 * unknown_accounts``.  Statistics
+    and version periods belong to an account, so they are put together for each
+    distinct account pair, and the postings are shuffled once, to meet their
+    pair; the rows of hot pairs are dealt to several tasks.
     """
     amount = F.log1p(F.abs(F.col("credit_amount").cast("double")))
     base = postings.withColumn("_amount", amount)
-    per_account = base.groupBy(F.col("credit_account_rk").alias("s_account")).agg(
-        F.count(F.lit(1)).alias("_n"), F.avg("_amount").alias("_mean"), F.stddev_pop("_amount").alias("_sd")
-    )
-    per_pair = base.groupBy(
-        F.col("credit_account_rk").alias("p_credit"), F.col("debet_account_rk").alias("p_debit")
-    ).agg(F.count(F.lit(1)).alias("_pair_n"))
-    pair_stats = per_pair.join(per_account, F.col("p_credit").eqNullSafe(F.col("s_account")), "left").drop("s_account")
-    keys = base.select(
-        F.col("oper_date").alias("k_day"),
-        F.col("credit_account_rk").alias("k_credit"),
-        F.col("debet_account_rk").alias("k_debit"),
-    ).distinct()
-    versions = accounts.select(F.col("account_rk").alias("v_account"), "data_actual_date", "data_actual_end_date")
-
-    def known(side: str, flag: str) -> DataFrame:
-        in_force = (F.col(side) == F.col("v_account")) & valid_on_col(
-            F.col("k_day"), "data_actual_date", "data_actual_end_date"
-        )
-        hits = keys.join(versions, in_force, "left_semi")
-        return hits.withColumn(flag, F.lit(1)).select(
-            F.col("k_day").alias(f"{flag}_day"),
-            F.col("k_credit").alias(f"{flag}_credit"),
-            F.col("k_debit").alias(f"{flag}_debit"),
-            flag,
-        )
-
-    def same_key(prefix: str) -> Column:
-        return (
-            F.col("k_day").eqNullSafe(F.col(f"{prefix}_day"))
-            & F.col("k_credit").eqNullSafe(F.col(f"{prefix}_credit"))
-            & F.col("k_debit").eqNullSafe(F.col(f"{prefix}_debit"))
-        )
-
+    pairs = count_keys(postings, ["credit_account_rk", "debet_account_rk"])
+    periods = (
+        accounts.where("data_actual_date is not null and data_actual_end_date is not null")
+        .groupBy(F.col("account_rk").alias("v_account"))
+        .agg(F.collect_set(F.struct("data_actual_date", "data_actual_end_date")).alias("_periods"))
+    )
+    per_account = (
+        base.groupBy(F.col("credit_account_rk").alias("s_account"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.avg("_amount").alias("_mean"), F.stddev_pop("_amount").alias("_sd"))
+        .join(periods.withColumnRenamed("_periods", "_c_periods"), F.col("s_account") == F.col("v_account"), "left")
+        .drop("v_account")
+    )
     features = (
-        keys.join(
-            pair_stats,
-            F.col("k_credit").eqNullSafe(F.col("p_credit")) & F.col("k_debit").eqNullSafe(F.col("p_debit")),
-            "left",
-        )
-        .join(known("k_credit", "_c_known"), same_key("_c_known"), "left")
-        .join(known("k_debit", "_d_known"), same_key("_d_known"), "left")
-        .select("k_day", "k_credit", "k_debit", "_n", "_mean", "_sd", "_pair_n", "_c_known", "_d_known")
+        pairs.select(F.col("credit_account_rk").alias("p_credit"), F.col("debet_account_rk").alias("p_debit"), F.col("n").alias("_pair_n"))
+        .join(per_account, F.col("p_credit").eqNullSafe(F.col("s_account")), "left")
+        .join(periods.withColumnRenamed("_periods", "_d_periods"), F.col("p_debit") == F.col("v_account"), "left")
+        .drop("s_account", "v_account")
     )
     scored = skew_split_join(
-        base, features, ["oper_date", "credit_account_rk", "debet_account_rk"], ["k_day", "k_credit", "k_debit"]
+        base, features, ["credit_account_rk", "debet_account_rk"], ["p_credit", "p_debit"], counts=pairs
     )
+
+    def unknown_on_day(periods: str) -> Column:
+        in_force = F.exists(periods, lambda p: F.col("oper_date").between(p["data_actual_date"], p["data_actual_end_date"]))
+        return F.when(in_force, 0).otherwise(1)
+
     z = F.when((F.col("_sd") > 0) & F.col("_amount").isNotNull(), (F.col("_amount") - F.col("_mean")) / F.col("_sd")).otherwise(
         F.lit(0.0)
     )
     share = (F.col("_pair_n") / F.col("_n")).cast("double")
-    unknown = (F.when(F.col("_c_known").isNull(), 1).otherwise(0) + F.when(F.col("_d_known").isNull(), 1).otherwise(0)).cast(
-        "int"
-    )
+    unknown = (unknown_on_day("_c_periods") + unknown_on_day("_d_periods")).cast("int")
     return scored.select(
         "oper_date",
         "credit_account_rk",

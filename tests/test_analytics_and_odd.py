@@ -137,3 +137,5 @@ def test_anomaly_scores_match_brute_force(spark):
     assert math.isclose(big.pair_share, 1 / 6) and big.unknown_accounts == 1
     assert math.isclose(big.score, abs(big.amount_z) - math.log(1 / 6) + 3)
     assert max(got.values(), key=lambda r: r.score) is big
+    plan = analytics.posting_anomaly_scores(postings, accounts)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") <= 6  # three for the pairs, and one of the postings with them, split by hot pairs
