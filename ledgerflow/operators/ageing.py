@@ -1,14 +1,15 @@
 """How old the money in each account's month-end balance is.
 
 Decreases use up the oldest money first, so a balance consists of the latest
-increases.  Only increases of the last 180 days have to be told apart, and each
-day's total counts for the at most seven month ends within that time: both sides
-meet on account and month end, and no task reads an account's whole history.
+increases.  What was added within an age band is the difference of two running
+totals of the account's increases.  Postings are reduced to one row per account
+and day first; these are read once in order, so that a task sorts
+few narrow rows and keeps no table of sums in memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import MONEY, money
@@ -35,24 +36,33 @@ def balance_ageing(src: LedgerSources) -> DataFrame:
         .where("balance_out = _most and balance_out > 0")
         .drop("_most")
     )
-    zero, oldest = F.lit(0).cast(MONEY), BANDS[-1][1]
+    typed = sole_type(src.accounts, ends, F.col("on_date"), one_version=False)
+    nothing, zero = F.lit(None).cast(MONEY), F.lit(0).cast(MONEY)
     days = (
         posting_legs(src.postings)
         .where("account_rk is not null and oper_date is not null")
-        .groupBy("account_rk", "oper_date")
+        .groupBy("account_rk", F.col("oper_date").alias("day"))
         .agg(*[money(F.sum(F.greatest(amount, zero))).alias(kind) for kind, amount in (("A", "debet_amount"), ("P", "credit_amount"))])
         .where("A > 0 or P > 0")
     )
-    months = F.sequence(F.trunc("oper_date", "month"), F.trunc(F.date_add("oper_date", oldest), "month"), F.expr("interval 1 month"))
-    counted = days.withColumn("on_date", F.explode(F.transform(months, lambda m: F.last_day(m)))).withColumn("_age", F.datediff("on_date", "oper_date"))
-    added = counted.where(F.col("_age") <= oldest).groupBy("account_rk", "on_date").agg(
-        *[money(F.sum(F.when(F.col("_age").between(*band), F.col(kind)))).alias(f"{kind}_{band[0]}") for kind in "AP" for band in BANDS])
+    # the totals wanted for each balance: up to its day, and up to the day before each band
+    limits = [BANDS[0][0], *[last + 1 for _, last in BANDS]]
+    marks = typed.withColumn("limit", F.explode(F.array(*map(F.lit, limits)))).withColumn("day", F.expr("date_sub(on_date, `limit`)"))
+    timeline = days.unionByName(marks.withColumns({"A": nothing, "P": nothing}), allowMissingColumns=True)
+    so_far = Window.partitionBy("account_rk").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.when(F.col("char_type") == "A", F.col("_A")).otherwise(F.col("_P"))
+    totals = (
+        timeline.withColumns({f"_{kind}": F.sum(kind).over(so_far) for kind in "AP"})
+        .where("on_date is not null")
+        .groupBy("account_rk", "on_date", "balance_out")
+        .agg(*[F.coalesce(F.max(F.when(F.col("limit") == limit, total)), zero).alias(f"_to_{limit}") for limit in limits])
+    )
 
-    def increase(first: int) -> Column:
-        return F.coalesce(F.when(F.col("char_type") == "A", F.col(f"A_{first}")).otherwise(F.col(f"P_{first}")), zero)
+    def increase(first: int, last: int) -> Column:
+        return money(F.col(f"_to_{first}") - F.col(f"_to_{last + 1}"))
 
-    aged = sole_type(src.accounts, ends, F.col("on_date"), one_version=False).join(added, ["account_rk", "on_date"], "left").withColumn("_left", F.col("balance_out"))
+    aged = totals.withColumn("_left", F.col("balance_out"))
     for first, last in BANDS:
         part = f"age_{first}_{last}"
-        aged = aged.withColumn(part, F.least("_left", increase(first))).withColumn("_left", money(F.col("_left") - F.col(part)))
+        aged = aged.withColumn(part, F.least("_left", increase(first, last))).withColumn("_left", money(F.col("_left") - F.col(part)))
     return aged.select("account_rk", "on_date", "balance_out", *[f"age_{first}_{last}" for first, last in BANDS], F.col("_left").alias("age_over_180"))

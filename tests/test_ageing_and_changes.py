@@ -36,6 +36,12 @@ def _latest_increases(balance, increases, end):
     return parts
 
 
+def test_ages_come_from_running_totals(spark):
+    """No day is repeated for each month end that it counts for, which would be summed in memory."""
+    plan = balance_ageing(ledger_fixture(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "sequence(" not in plan
+
+
 def test_ages_equal_a_plain_first_in_first_out_ledger(spark):
     rng, src = random.Random(5), ledger_fixture(spark)
     day = lambda: dt.date(2018, 1, 1) + dt.timedelta(days=rng.randrange(330))
