@@ -75,7 +75,8 @@ def rebuild_missing_balances(src: LedgerSources) -> DataFrame:
 
     A snapshot is sure if its day has one distinct balance.  Snapshots, day
     totals of legs and wanted month ends form one timeline per account, at most
-    one row per day, that is read once in order.
+    one row of each per day, that is read once in order.  Rows of a day count
+    together without being merged, which would keep them all in memory.
     """
     last = src.balances.agg(F.max("on_date")).first()[0]
     snapshots = src.balances.groupBy("account_rk", "on_date").agg(F.min("balance_out").alias("least"), F.max("balance_out").alias("most"))
@@ -90,13 +91,13 @@ def rebuild_missing_balances(src: LedgerSources) -> DataFrame:
     timeline = (
         snapshots.select("account_rk", "on_date", zero.alias("net"), "least", "most", F.lit(False).alias("month_end"))
         .unionByName(movements.select("account_rk", "on_date", "net", nothing.alias("least"), nothing.alias("most"), F.lit(False).alias("month_end")))
-        .unionByName(month_ends.select("account_rk", "on_date", zero.alias("net"), nothing.alias("least"), nothing.alias("most"), F.lit(True).alias("month_end")))
-        .groupBy("account_rk", "on_date")
-        .agg(money(F.sum("net")).alias("net"), F.max("least").alias("least"), F.max("most").alias("most"), F.max("month_end").alias("month_end")))
-    so_far = Window.partitionBy("account_rk").orderBy("on_date").rowsBetween(Window.unboundedPreceding, 0)
+        .unionByName(month_ends.select("account_rk", "on_date", zero.alias("net"), nothing.alias("least"), nothing.alias("most"), F.lit(True).alias("month_end"))))
+    so_far = Window.partitionBy("account_rk").orderBy("on_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     sure = F.when(F.col("least") == F.col("most"), F.struct("on_date", F.col("least").alias("balance"), "moved"))
-    wanted = (timeline.withColumn("moved", money(F.sum("net").over(so_far))).withColumn("base", F.last(sure, ignorenulls=True).over(so_far))
-              .where("month_end and least is null and base is not null")
+    known = F.when(F.col("least").isNotNull(), F.col("on_date"))
+    wanted = (timeline.withColumn("moved", money(F.sum("net").over(so_far)))
+              .withColumns({"base": F.last(sure, ignorenulls=True).over(so_far), "known": F.max(known).over(so_far)})
+              .where("month_end and known < on_date and base is not null")
               .select("account_rk", "on_date", F.col("base.on_date").alias("base_date"), F.col("base.balance").alias("balance"),
                       (F.col("moved") - F.col("base.moved")).alias("since")))
     typed = sole_type(src.accounts, wanted, F.col("on_date"), one_version=False)

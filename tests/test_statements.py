@@ -59,6 +59,11 @@ def test_missing_month_ends_are_rebuilt_from_the_last_sure_snapshot(spark):
         (1, end, dt.date(2018, 1, 9), D(58)), (2, end, old, D(-1)), (3, end, old, D(2))]
 
 
+def test_the_timeline_is_sorted_and_not_merged_in_memory(spark):
+    plan = rebuild_missing_balances(ledger_fixture(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan[: plan.index("Union")].count("Aggregate") == 1  # that of the account types
+
+
 def test_ledger_correspondence_converts_at_the_credited_currency(spark):
     src = ledger_fixture(spark)
     assert _rows(ledger_correspondence(src)) == [(JAN, "10001", "10002", 1, D(8)), (JAN, "10002", "10001", 1, D(30))]
