@@ -67,12 +67,12 @@ class LegSumStore:
 
     def land(self, batch: DataFrame, batch_id: int) -> list[dt.date]:
         """Store the sums of a batch; returns the operation days that it touches, in order."""
-        sums = leg_sums(batch.where("oper_date is not null")).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-        days = sorted(r[0] for r in sums.select("oper_date").distinct().collect())
+        legs = batch.where("oper_date is not null and (credit_account_rk is not null or debet_account_rk is not null)")
+        days = sorted(r[0] for r in legs.select("oper_date").distinct().collect())
         if days:
+            sums = leg_sums(legs).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             (sums.hint("rebalance", F.col("oper_date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("oper_date", "batch_id").parquet(self.path))
-        sums.unpersist()
         return days
 
     def rows(self, days: list[dt.date]) -> DataFrame:

@@ -38,6 +38,13 @@ def test_turnover_batch_replay_changes_nothing(spark, sf0001, scratch):
     assert _same(wh.turnover(), expected)
 
 
+def test_the_sums_of_a_batch_are_not_kept_in_memory(spark, sf0001, scratch, monkeypatch):
+    postings = read_sources(spark, sf0001).postings
+    monkeypatch.setattr(type(postings), "persist", lambda *_: (_ for _ in ()).throw(AssertionError("kept in memory")))
+    days = stream.LegSumStore(Warehouse(spark, scratch)).land(postings, 0)
+    assert len(days) == postings.where("oper_date is not null").select("oper_date").distinct().count()
+
+
 def test_turnover_and_report_streams_equal_one_fill(spark, sf0001, scratch):
     """Arrivals in three parts, with a restart before each, against filling the month from all postings."""
     src, d = read_sources(spark, sf0001), dt.date(2018, 1, 15)
